@@ -10,7 +10,7 @@ from riskgrove.boosting.trees import Model, leaves_reached, tree_output
 
 
 def contributions(model: Model, matrix: np.ndarray) -> np.ndarray:
-    """By row and feature: the change in output over all steps of the row's walks that split on it."""
+    """By row and feature: how much the row's steps through splits on it change the output."""
     total = np.zeros((matrix.shape[1], len(model.features)))
     for tree in model.trees:
         on_the_way = np.zeros((max(tree) + 1, len(model.features)))

@@ -13,6 +13,7 @@ from riskgrove.boosting.trees import Tree
 
 MAX_BINS = 256
 MAX_BUCKETS = 16 * MAX_BINS
+MAX_COUNTS_BYTES = 16 * MAX_BUCKETS
 
 
 class ValueCounts(NamedTuple):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskgrove.boosting.bins import Bins, ValueCounts, count_values, merge_counts
+from riskgrove.boosting.bins import MAX_COUNTS_BYTES, Bins, ValueCounts, count_values, merge_counts
 from riskgrove.boosting.partials import merge_partitions
 from riskgrove.boosting.trees import (
     Model,
@@ -26,6 +26,7 @@ from riskgrove.boosting.trees import (
     leaves_reached,
     total_loss,
 )
+from riskgrove.functions.tasks import Batches, map_batches
 from riskgrove.sources.scratch import checkpoint
 
 # The working arrays of a block this size stay in the processor's cache.
@@ -80,6 +81,18 @@ class Stage:
     def _encoded_trees(self) -> list[Tree]:
         return [self.bins.encode_tree(tree) for tree in self.model.trees]
 
+    @property
+    def cell_counts(self) -> list[int]:
+        return [math.prod(len(leaves_of(tree)) for tree in trees) for trees in self.growing]
+
+    @property
+    def histogram_bytes(self) -> int:
+        return 8 * self._planes * sum(self.cell_counts) * len(self.bins)
+
+    @property
+    def _planes(self) -> int:
+        return 4 if self.exact else 3
+
     def leaf_sums(self, block: Block) -> np.ndarray:
         if block.values.size:
             return add_trees(block.leaf_sums, self.model.trees, block.values)
@@ -104,7 +117,7 @@ class Stage:
                     reached = leaves_reached(self.bins.encode_tree(tree), block.codes)
                 leaves = leaves_of(tree)
                 places = np.searchsorted(leaves, np.arange(leaves[-1] + 1))
-                cells = cells * len(leaves) + places.take(reached)
+                cells = cells * len(leaves) + places.take(reached, mode="wrap")
             p = probabilities[class_no]
             yield cells, (block.targets == class_no) - p, p * (1 - p)
 
@@ -114,8 +127,8 @@ class Stage:
         if block.held_out:
             return Totals(0.0, loss, [])
         histograms = [
-            self._histogram(block, math.prod(len(leaves_of(tree)) for tree in trees), *gradients)
-            for trees, gradients in zip(self.growing, self.gradients(block, probabilities))
+            self._histogram(block, cell_count, *gradients)
+            for cell_count, gradients in zip(self.cell_counts, self.gradients(block, probabilities))
         ]
         return Totals(loss, 0.0, histograms)
 
@@ -128,7 +141,7 @@ class Stage:
         weights: np.ndarray,
     ) -> np.ndarray:
         """Sums by plane, cell and bin."""
-        histogram = np.empty((4 if self.exact else 3, cell_count, len(self.bins)))
+        histogram = np.empty((self._planes, cell_count, len(self.bins)))
         # As one complex number, residual and weight are summed in a single sweep.
         paired = residuals + 1j * weights
         first_slots = cells << 8
@@ -155,7 +168,7 @@ class Blocks:
         task_rows = math.ceil(row_count / tasks)
         block_rows = math.ceil(task_rows / math.ceil(task_rows / MAX_BLOCK_ROWS))
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack(batches: Batches) -> Batches:
             chunks = enumerate(_chunks(batches, block_rows), TaskContext.get().partitionId())
             for number, (fit_no, held_out, targets, values) in chunks:
                 stage, matrix = stages[fit_no], values.astype(np.float64)
@@ -166,7 +179,7 @@ class Blocks:
                 yield _to_batch(Block(number % tasks, fit_no, held_out, targets, sums, codes, kept))
 
         self._tasks = tasks
-        packed = rows.mapInArrow(pack, _SCHEMA).repartitionById(tasks, "task")
+        packed = map_batches(rows, pack, _SCHEMA).repartitionById(tasks, "task")
         self.table = checkpoint(packed).persist()
 
     def __enter__(self) -> "Blocks":
@@ -178,40 +191,44 @@ class Blocks:
     def scan(self, stages: Mapping[int, Stage]) -> dict[int, Totals]:
         """One pass over the rows of the given fits. No row is shuffled."""
 
-        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Totals]]:
+        def summarize(batches: Batches) -> Iterator[tuple[int, Totals]]:
             for block in read_blocks(batches):
                 if block.fit_no in stages:
                     yield block.fit_no, stages[block.fit_no].totals(block)
 
-        return merge_partitions(self.table, self._tasks, summarize, _add_totals)
+        size = sum(stage.histogram_bytes for stage in stages.values())
+        return merge_partitions(self.table, self._tasks, size, summarize, _add_totals)
 
     def advance(self, stages: Mapping[int, Stage]) -> None:
         """Add the stages' trees to the stored leaf sums, and let go of all other fits' rows."""
 
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def update(batches: Batches) -> Batches:
             for block in read_blocks(batches):
                 if block.fit_no in stages:
                     yield _to_batch(block._replace(leaf_sums=stages[block.fit_no].leaf_sums(block)))
 
-        updated = checkpoint(self.table.mapInArrow(update, _SCHEMA))
+        updated = checkpoint(map_batches(self.table, update, _SCHEMA))
         self.table.unpersist()
         self.table = updated.persist()
 
 
-def count_feature_values(rows: DataFrame, partitions: int) -> dict[int, list[ValueCounts]]:
+def count_feature_values(
+    rows: DataFrame, partitions: int, fits: int
+) -> dict[int, list[ValueCounts]]:
     """Per fit and feature, the counts that its bins are cut from. `rows` are as for `Blocks`."""
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[ValueCounts]]]:
+    def summarize(batches: Batches) -> Iterator[tuple[int, list[ValueCounts]]]:
         for fit_no, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
             yield fit_no, [count_values(feature) for feature in values]
 
     def merge(first: list[ValueCounts], second: list[ValueCounts]) -> list[ValueCounts]:
         return list(map(merge_counts, first, second))
 
-    return merge_partitions(rows.where("NOT held_out"), partitions, summarize, merge)
+    size = fits * len(rows.columns) * MAX_COUNTS_BYTES
+    return merge_partitions(rows.where("NOT held_out"), partitions, size, summarize, merge)
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def read_blocks(batches: Batches) -> Iterator[Block]:
     for batch in batches:
         for row in zip(*batch.columns):
             targets, sums, codes, values = (cell.as_buffer() for cell in row[3:])
@@ -245,7 +262,7 @@ def _add_totals(first: Totals, second: Totals) -> Totals:
 
 
 def _chunks(
-    batches: Iterator[pa.RecordBatch], size: int
+    batches: Batches, size: int
 ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
     """Regroup a partition into chunks of up to `size` rows that share `fit_no` and `held_out`."""
     largest = np.finfo(np.float32).max

@@ -145,7 +145,9 @@ class Booster:
         for number in sorted(tree.keys() - sums.keys(), reverse=True):
             sums[number] = sums[2 * number] + sums[2 * number + 1]
         return {
-            number: node._replace(value=self._newton_step(sums[number]), rows=int(sums[number][ROWS]))
+            number: node._replace(
+                value=self._newton_step(sums[number]), rows=int(sums[number][ROWS])
+            )
             for number, node in sorted(tree.items())
         }
 

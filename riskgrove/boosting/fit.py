@@ -15,7 +15,7 @@ from riskgrove.boosting.booster import Booster
 from riskgrove.boosting.params import Fit, FitRequest, Params
 from riskgrove.boosting.splits import binned_splits, exact_splits
 from riskgrove.boosting.trees import Model
-from riskgrove.functions.columns import all_finite, as_floats, column
+from riskgrove.functions.columns import all_finite, as_floats, column, constant_array
 from riskgrove.operators.features import require_trainable
 from riskgrove.sources.tables import collect_bounded
 
@@ -74,13 +74,13 @@ def fit_many(
     widest = max((len(start.model.base_margins) for start in starts), default=1)
     while len(fits) < len(requests):
         wave = range(len(requests))[len(fits) :][: max(1, MAX_WAVE_MARGINS // widest)]
-        labels = F.lit([sorted(class_rows[no]) for no in wave]).cast(f"array<array<{label_type}>>")
+        labels = constant_array((sorted(class_rows[no]) for no in wave), f"array<{label_type}>")
         target = F.array_position(labels[F.col("fit_no") - wave[0]], F.col("target")) - 1
         wave_rows = rows.where(F.col("fit_no").between(wave[0], wave[-1])).drop("usable")
         # A held-out label that training never saw gets a position that no class has.
         wave_rows = wave_rows.withColumn("target", F.pmod(target, MAX_CLASSES + 1))
 
-        counts = count_feature_values(wave_rows, partitions)
+        counts = count_feature_values(wave_rows, partitions, len(wave))
         boosters, stages = {}, {}
         for no in wave:
             params = requests[no].params

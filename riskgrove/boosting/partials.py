@@ -1,16 +1,20 @@
 """Merge fixed-size NumPy summaries of a table's partitions."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No process merges the summaries of more tasks than this. Beyond it, merging forms a tree.
-FAN_IN = 16
+from riskgrove.functions.tasks import Batches, map_batches
+
+# No process merges more summaries than this, in number or in size. Beyond it, merging forms a tree.
+MAX_FAN_IN = 64
+MAX_MERGED_BYTES = 128 << 20
 
 _SCHEMA = "key bigint, task bigint, summary binary"
 
@@ -20,7 +24,8 @@ Summaries = Iterable[tuple[int, Any]]
 def merge_partitions(
     table: DataFrame,
     partitions: int,
-    summarize: Callable[[Iterator[pa.RecordBatch]], Summaries],
+    bytes_per_partition: int,
+    summarize: Callable[[Batches], Summaries],
     merge: Callable[[Any, Any], Any],
 ) -> dict[int, Any]:
     """Run `summarize` over each partition and merge the summaries that it yields, key by key.
@@ -34,25 +39,26 @@ def merge_partitions(
             merged[key] = merge(merged[key], summary) if key in merged else summary
         return merged
 
-    def pack(merged: dict[int, Any], task: int) -> Iterator[pa.RecordBatch]:
+    def pack(merged: dict[int, Any], task: int) -> Batches:
         for key, summary in merged.items():
-            row = {"key": [key], "task": [task], "summary": [cloudpickle.dumps(summary)]}
+            row = {"key": [key], "task": [task], "summary": [pickle.dumps(summary)]}
             yield pa.record_batch(row)
 
     def unpack(packed: pa.Table) -> Summaries:
         # A fixed order keeps floating-point sums the same from run to run.
         for row in packed["task"].to_numpy().argsort():
-            yield packed["key"][row].as_py(), cloudpickle.loads(packed["summary"][row].as_buffer())
+            yield packed["key"][row].as_py(), pickle.loads(packed["summary"][row].as_buffer())
 
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize_partition(batches: Batches) -> Batches:
         return pack(fold(summarize(batches)), TaskContext.get().partitionId())
 
     def merge_group(key: tuple, packed: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(pack(fold(unpack(packed)), key[1].as_py())))
 
-    packed = table.mapInArrow(summarize_partition, _SCHEMA)
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        groups = packed.withColumn("group", F.floor(F.col("task") / FAN_IN))
+    fan_in = max(2, min(MAX_FAN_IN, MAX_MERGED_BYTES // max(bytes_per_partition, 1)))
+    packed = map_batches(table, summarize_partition, _SCHEMA)
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        groups = packed.withColumn("group", F.floor(F.col("task") / fan_in))
         packed = groups.groupBy("key", "group").applyInArrow(merge_group, _SCHEMA)
     return fold(unpack(packed.toArrow()))

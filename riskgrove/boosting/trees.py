@@ -50,14 +50,15 @@ def leaves_reached(tree: Tree, matrix: np.ndarray) -> np.ndarray:
         # Choosing by arithmetic is several times faster than np.where on unpredictable rows.
         return left ^ (goes_right * (left ^ right))
 
-    return np.broadcast_to(below(1), matrix.shape[1])
+    return below(1) if len(tree) > 1 else np.ones(matrix.shape[1], np.uint8)
 
 
 def tree_output(tree: Tree, matrix: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row ends in."""
     values = np.zeros(max(tree) + 1)
     values[list(tree)] = [node.value for node in tree.values()]
-    return values.take(leaves_reached(tree, matrix))
+    # Every number is in range; `wrap` only spares the slower bounds check.
+    return values.take(leaves_reached(tree, matrix), mode="wrap")
 
 
 def add_trees(leaf_sums: np.ndarray, trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:

@@ -15,9 +15,24 @@ from riskgrove.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from riskgrove.session import get_session
 from riskgrove.sources.batch_table import BatchTable
 from riskgrove.sources.csv_read import read_exports, read_lines
+from riskgrove.streaming.base import parquet_stream
+from riskgrove.streaming.evaluation import OutcomeMatching, RunScores
+from riskgrove.streaming.ingest import AccountSplit, ExportIngest, export_stream
+from riskgrove.streaming.scoring import DailyScores, LatestScores, RequestScoring
 
 Arguments = argparse.Namespace
 
+# Each streaming job with the schemas of its Parquet sources. None stands for CSV exports.
+STREAMS = {
+    "ingest": (ExportIngest, [None]),
+    "split": (AccountSplit, [schema.ACCOUNTS_SCHEMA]),
+    "score": (RequestScoring, [schema.REQUESTS_SCHEMA]),
+    "latest": (LatestScores, [schema.REQUESTS_SCHEMA]),
+    "daily": (DailyScores, [schema.REQUESTS_SCHEMA]),
+    "outcomes": (OutcomeMatching, [schema.REQUESTS_SCHEMA, schema.OUTCOMES_SCHEMA]),
+    "runs": (RunScores, [schema.HOLDOUT_SCHEMA]),
+}
+
 OPTIONS = {
     "workspace": {"required": True, "help": "folder of dataset versions, models and run records"},
     "data": {"required": True, "help": "an account export, or a folder of them"},
@@ -29,17 +44,20 @@ OPTIONS = {
     "exports": {"help": "exports from which to create the dataset version unless it exists"},
     "requests": {"required": True, "help": "Parquet folder of scoring requests"},
     "output": {"required": True, "help": "folder that receives the job's tables"},
-    "test_train_ratio": {"type": float, "default": 0.25, "help": "test rows as a share of all rows"},
+    "job": {"required": True, "choices": STREAMS},
+    "sources": {"required": True, "nargs": "+", "help": "folders in which the input files land"},
+    "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and end"},
+    "test_train_ratio": {"type": float, "default": 0.25, "help": "share of the rows to hold out"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random split"},
     "n_estimators": {"type": int, "default": Params.n_estimators, "help": "trees per margin"},
-    "learning_rate": {"type": float, "default": Params.learning_rate, "help": "weight of each tree"},
+    "learning_rate": {"type": float, "default": Params.learning_rate, "help": "weight of a tree"},
     "max_depth": {"type": int, "default": Params.max_depth, "help": "splits from root to leaf"},
     "method": {"choices": METHODS, "default": Params.method, "help": "how splits are chosen"},
     "registered_model_name": {"default": schema.DEFAULTS_MODEL, "help": "name in the registry"},
     "features": {"nargs": "+", "help": "CSV headers of the features, if not the account columns"},
     "label": {"default": schema.ACCOUNT_COLUMNS.headers[schema.LABEL], "help": "its CSV header"},
     "experiment": {"default": DEFAULT_EXPERIMENT, "help": "name under which the run is recorded"},
-    "run_id": {"type": int, "help": "run to restart; by default derived from the command and input"},
+    "run_id": {"type": int, "help": "run to restart; else derived from the command and its input"},
 }
 FIT_OPTIONS = ["n_estimators", "learning_rate", "max_depth", "method"]
 CSV_OPTIONS = ["features", "label", "experiment"]
@@ -108,15 +126,31 @@ def prep_then_train(workspace: Workspace, args: Arguments) -> None:
         _columns(args),
         args.experiment,
     )
-    print(f"train_data: {outputs.train_data}\ntest_data: {outputs.test_data}\nmodel: {outputs.model}")
+    print(f"train_data: {outputs.train_data}")
+    print(f"test_data: {outputs.test_data}")
+    print(f"model: {outputs.model}")
     outputs.summary.show()
 
 
 def score(workspace: Workspace, args: Arguments) -> None:
     """Answer scoring requests with the registered models, replacing earlier answers."""
-    requests, table = workspace.spark.read.parquet(args.requests), BatchTable(workspace.spark, args.output)
-    table.replace(score_requests(requests, workspace.registry.catalog()))
-    table.read().groupBy("status").count().show()
+    requests = workspace.spark.read.parquet(args.requests)
+    answers = BatchTable(workspace.spark, args.output)
+    answers.replace(score_requests(requests, workspace.registry.catalog()))
+    answers.read().groupBy("status").count().show()
+
+
+def stream(workspace: Workspace, args: Arguments) -> None:
+    """Run a streaming job over the files that land in its source folders."""
+    spark, (job_class, schemas) = workspace.spark, STREAMS[args.job]
+    if len(args.sources) != len(schemas):
+        raise SystemExit(f"{args.job} reads {len(schemas)} source folder(s)")
+    sources = [
+        parquet_stream(spark, folder, columns) if columns else export_stream(spark, folder)
+        for folder, columns in zip(args.sources, schemas)
+    ]
+    models = [workspace.registry.catalog()] if schema.REQUESTS_SCHEMA in schemas else []
+    job_class(spark, args.output, *models).start(*sources, every=args.every).awaitTermination()
 
 
 COMMANDS: dict[Callable[[Workspace, Arguments], None], list[str]] = {
@@ -138,6 +172,7 @@ COMMANDS: dict[Callable[[Workspace, Arguments], None], list[str]] = {
         *CSV_OPTIONS,
     ],
     score: ["requests", "output"],
+    stream: ["job", "sources", "output", "every"],
 }
 
 

@@ -1,5 +1,6 @@
 """General helpers for naming, testing and hashing columns."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
@@ -17,6 +18,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant_array(values: Iterable, element_type: str = "string") -> Column:
+    """An array literal. Unlike `lit`, it takes one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     """Fail, naming them, if the table lacks any of the columns."""
     present = set(table.columns)
@@ -46,6 +52,12 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def approx_quantiles(name: str, shares: Sequence[float], accuracy: int) -> Column:
+    """Aggregates a column to its values at `shares`, with ranks right to within 1/`accuracy`."""
+    listed = ", ".join(f"{share}D" for share in shares)
+    return F.percentile_approx(quoted(name), F.expr(f"array({listed})"), accuracy)
+
+
 def fingerprint(names: Sequence[str], *salt: Column) -> Column:
     """A 64-bit hash of the named columns.
 
@@ -68,7 +80,7 @@ def with_interval(table: DataFrame, name: str, value: Column, bounds: Sequence[f
     """
     halvings = len(bounds).bit_length()
     padded = [*bounds, *[math.inf] * (2**halvings - len(bounds))]
-    ladder = F.split(F.lit(" ".join(repr(float(b)) for b in padded)), " ").cast("array<double>")
+    ladder = constant_array(padded, "double")
     table = table.withColumn(name, F.lit(0))
     for step in (2**power for power in reversed(range(halvings))):
         climb = F.when(value > ladder[F.col(name) + (step - 1)], step).otherwise(0)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 # Field contents that stand for a missing value.
 MISSING = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-# How a CSV file spells the two infinities.
-INFINITY, NEGATIVE_INFINITY = "inf", "-inf"
+# How a CSV file spells infinity.
+INFINITY = "inf"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
-_NUMBER = r"\A(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?inf)\z"
+_NUMBER = r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?inf)"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
@@ -44,6 +44,25 @@ def split_fields(text: Column) -> Column:
     )
 
 
+def bare_fields(text: Column) -> Column:
+    """A line's content without quotes, for reading numbers from; null if it is wrongly quoted.
+
+    A field that needs its quotes is no number, and is emptied.
+    """
+    unquoted = F.regexp_replace(text, r'"([^",]*+)"(?!")|"(?:[^"]++|"")*+"', "$1")
+    return F.when(~text.contains('"'), text).when(text.rlike(_WELL_QUOTED), unquoted)
+
+
+def split_numbers(bare: Column) -> Column:
+    """A placeholder and then each of the `bare_fields` as a double, NaN if it is no number.
+
+    One pattern over the line and one cast of the array cost less than a test per field.
+    """
+    not_a_number = rf",(?![0-9]++,| *+{_NUMBER} *+(?![^,]))[^,]*+"
+    numbers = F.regexp_replace(F.concat(F.lit("NaN,"), bare), not_a_number, ",NaN")
+    return F.split(numbers, ",").cast("array<double>")
+
+
 def is_missing(field: Column) -> Column:
     """Whether the field, less its outer spaces, stands for no value."""
     return F.trim(field).isin(*MISSING)
@@ -51,7 +70,7 @@ def is_missing(field: Column) -> Column:
 
 def is_number(field: Column) -> Column:
     """Whether the field is a decimal number, with or without an exponent, or an infinity."""
-    return F.trim(field).rlike(_NUMBER)
+    return F.trim(field).rlike(rf"\A{_NUMBER}\z")
 
 
 def to_double(field: Column) -> Column:

@@ -1,8 +1,8 @@
 """Models as column expressions. Features bind by name, and scoring never shuffles.
 
-The trees are walked with NumPy over Arrow batches. As nested CASE expressions, a few hundred
-trees take Spark far longer to compile than to run. Callers must pass finite features only, or
-discard the results of other rows.
+The trees are walked with NumPy over Arrow batches. As nested CASE expressions, a hundred trees
+make one generated method that is too large for the JVM to compile, which is several times slower.
+Callers must pass finite features only, or discard the results of other rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskgrove.boosting.attribution import contributions
 from riskgrove.boosting.trees import Model, class_probabilities, feature_matrix, predicted_classes
 from riskgrove.functions.columns import as_floats
+from riskgrove.functions.tasks import batch_column
 
 
 def features_of(models: Sequence[Model]) -> list[str]:
@@ -97,7 +98,6 @@ def _scoring_column(
     """Call `compute(inputs, model_nos)` per batch. `inputs(model, rows)` is that model's matrix."""
     names = features_of(models)
 
-    @F.arrow_udf(kind)
     def score(*columns: pa.Array) -> pa.Array:
         matrix = feature_matrix(columns[1:])
 
@@ -109,7 +109,7 @@ def _scoring_column(
 
         return compute(inputs, columns[0].fill_null(-1).to_numpy())
 
-    return score(F.lit(0) if model_no is None else model_no, *as_floats(names))
+    return batch_column(score, kind, F.lit(0) if model_no is None else model_no, *as_floats(names))
 
 
 def _lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:

@@ -1,0 +1,56 @@
+"""Run this package's NumPy helpers in Spark tasks, even on executors that lack the package."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
+from weakref import WeakSet
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskgrove.sources.files import Files
+from riskgrove.sources.scratch import scratch_folder
+
+_PACKAGE = "riskgrove"
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for a function that uses this package."""
+    _supply_package(table.sparkSession)
+    return table.mapInArrow(function, schema)
+
+
+def batch_column(function: Callable[..., pa.Array], kind: str, *inputs: Column) -> Column:
+    """The column that `function`, which may use this package, computes from Arrow arrays."""
+    _supply_package(SparkSession.active())
+    return F.arrow_udf(function, kind)(*inputs)
+
+
+def _supply_package(spark: SparkSession) -> None:
+    """Do once per application what `spark-submit --py-files` would."""
+    if spark.sparkContext in _supplied:
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for name, module in _modules(resources.files(_PACKAGE), _PACKAGE):
+            zipped.writestr(name, module.read_bytes())
+    folder = scratch_folder(spark, _PACKAGE)
+    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    Files(spark, folder).create(path, archive.getvalue())
+    spark.sparkContext.addPyFile(Files(spark, folder).absolute(path))
+    _supplied.add(spark.sparkContext)
+
+
+def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry

@@ -70,6 +70,8 @@ def full_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell of each group's matrix, empty ones too, with its share of the true class."""
     classes = F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("classes")
+    # Reading `row_count` in both branches lets them share one scan of the scored rows.
+    counts = counts.where(F.col("row_count") > 0)
     empty_cells = (
         counts.groupBy(*by)
         .agg(classes)
@@ -95,7 +97,8 @@ def log_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     probability = label_probability(label, F.when(score.between(0, 1), score))
     if "class_probs" in scored.columns:
         listed = F.get("class_probs", label)
-        probability = F.when(F.isnull("class_probs"), probability).when(listed.between(0, 1), listed)
+        from_list = F.when(listed.between(0, 1), listed)
+        probability = F.when(F.isnull("class_probs"), probability).otherwise(from_list)
     return (
         scored.select(*by, probability.alias("probability"))
         .groupBy(*by)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.columns import column, quoted
+from riskgrove.functions.columns import column, constant_array, quoted, with_computed_once
 from riskgrove.schema import ACCOUNT_COLUMNS, TrainingColumns
 from riskgrove.sources.csv_read import CsvFiles
 
@@ -18,16 +18,20 @@ def judge_lines(
     The reasons are `bad_quotes`, `too_many_fields`, `bad_feature` and `bad_label`. For
     `bad_feature`, `feature` names the first one that is not a finite number.
     """
-    finite = ", ".join(f"(abs({quoted(name)}) < double('inf')) <=> true" for name in columns.features)
-    first_bad = F.expr(f"int(array_position(array({finite}), false)) - 1")
-    feature = F.when(F.isnull("fault"), F.get(F.lit(list(columns.features)), first_bad))
+    # Times zero, a finite number gives zero and any other gives NaN.
+    tests = (
+        f"WHEN NOT {quoted(name)} * 0 <=> 0 THEN {position}"
+        for position, name in enumerate(columns.features)
+    )
+    first_bad = F.expr(f"CASE WHEN fault IS NOT NULL THEN NULL {' '.join(tests)} END")
     reason = (
         F.when(F.isnotnull("fault"), F.col("fault"))
         .when(F.isnotnull("feature"), "bad_feature")
         .when(~column(columns.label).isin(0, 1).eqNullSafe(True), "bad_label")
     )
     lines = files.numeric_lines(columns.headers, key)
-    return lines.withColumn("feature", feature).withColumn("reason", reason).drop("fault")
+    lines = with_computed_once(lines, feature=F.get(constant_array(columns.features), first_bad))
+    return lines.withColumn("reason", reason).drop("fault")
 
 
 def file_profile(files: CsvFiles) -> DataFrame:
@@ -47,7 +51,7 @@ def header_check(files: CsvFiles, expected: Sequence[str]) -> DataFrame:
     A tool that binds features by position would score a file that does not match without noticing.
     """
     names = F.coalesce("names", F.array())
-    places = F.transform(F.lit(list(expected)), lambda name: F.array_position(names, name))
+    places = F.transform(constant_array(expected), lambda name: F.array_position(names, name))
     found = F.size(F.filter(places, lambda place: place > 0))
     moved = F.size(F.filter(places, lambda place, index: (place > 0) & (place != index + 1)))
     checked = files.line_counts().select(
@@ -58,4 +62,5 @@ def header_check(files: CsvFiles, expected: Sequence[str]) -> DataFrame:
         (F.size(names) - found).alias("extra_columns"),
         moved.alias("moved_columns"),
     )
-    return checked.withColumn("matches", F.expr("missing_columns + extra_columns + moved_columns = 0"))
+    differences = F.expr("missing_columns + extra_columns + moved_columns")
+    return checked.withColumn("matches", differences == 0)

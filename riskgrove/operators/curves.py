@@ -10,7 +10,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.functions.columns import ratio_or_zero
+from riskgrove.functions.columns import approx_quantiles, ratio_or_zero
 from riskgrove.functions.probability import score_band
 from riskgrove.operators.ordered import range_bounds, running_totals
 
@@ -55,14 +55,18 @@ def roc_curve(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def thinned_roc_curve(steps: DataFrame, by: Sequence[str] = (), spacing: float = 0.009) -> DataFrame:
+def thinned_roc_curve(
+    steps: DataFrame, by: Sequence[str] = (), spacing: float = 0.009
+) -> DataFrame:
     """At most `2/spacing + 2` exact points, such that every point is within `spacing` of one.
 
     `tpr + fpr` rises along the curve. The first point in each stretch of that sum is kept, and so
     are both ends. Groups with only one label have no curve.
     """
+
     def stretch(positives: str, negatives: str) -> str:
-        return f"floor(({positives} / total_positives + {negatives} / total_negatives) / {spacing}D)"
+        rates = f"{positives} / total_positives + {negatives} / total_negatives"
+        return f"floor(({rates}) / {spacing}D)"
 
     here = stretch("running_positives", "running_negatives")
     before = stretch("(running_positives - positives)", "(running_negatives - negatives)")
@@ -144,10 +148,10 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each label's scores are replaced by evenly spaced quantiles. These follow the scores wherever
     they crowd or tie, which fixed bands would not.
     """
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_POINTS}D' for i in range(SKETCH_POINTS))})")
+    shares = [(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)]
     sketches = scored.groupBy(*by, "label").agg(
         F.count("*").alias("rows"),
-        F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("scores"),
+        approx_quantiles("score", shares, SKETCH_ACCURACY).alias("scores"),
     )
     is_positive = F.col("label") == 1
     counts = (
@@ -206,14 +210,15 @@ def decile_gains(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Tied scores stay together in the tenth in which they begin, so a tenth may be empty.
     """
     rows_above = "running_positives + running_negatives - positives - negatives"
-    decile = F.expr(f"int(1 + 10 * ({rows_above}) DIV (total_positives + total_negatives)) AS decile")
+    all_rows = "total_positives + total_negatives"
+    decile = F.expr(f"int(1 + 10 * ({rows_above}) DIV ({all_rows})) AS decile")
     deciles = steps.groupBy(*by, decile, "total_positives", "total_negatives").agg(
         F.expr("sum(positives + negatives) AS row_count"),
         F.sum("positives").alias("defaults"),
         F.min("score").alias("min_score"),
         F.max("running_positives").alias("captured"),
     )
-    overall_rate = "total_positives / (total_positives + total_negatives)"
+    overall_rate = f"total_positives / ({all_rows})"
     return deciles.selectExpr(
         *by,
         "decile",

@@ -18,6 +18,7 @@ from riskgrove.boosting.trees import (
 from riskgrove.functions import scoring
 from riskgrove.functions.columns import as_floats, column, quoted
 from riskgrove.functions.probability import clipped_loss, sigmoid
+from riskgrove.functions.tasks import Batches, map_batches
 from riskgrove.operators import curves
 from riskgrove.operators.classification import MEASURES, class_measures
 from riskgrove.operators.ordered import range_bounds, top_per_group
@@ -115,7 +116,7 @@ def staged_scores(table: DataFrame, catalog: Catalog, label: str) -> DataFrame:
                 hits = np.count_nonzero(predicted_classes(margins) == labels)
                 yield len(labels), total_loss(class_probabilities(margins), labels), hits
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Batches) -> Batches:
         sums = np.zeros((len(stages), 3))
         for batch in batches:
             found = stage_sums(feature_matrix(batch.columns[1:]), batch.column(0).to_numpy())
@@ -126,7 +127,7 @@ def staged_scores(table: DataFrame, catalog: Catalog, label: str) -> DataFrame:
     scores = (
         _labelled(table, models, label)
         .select(column(label).cast("int"), *as_floats(names))
-        .mapInArrow(summarize, "stage bigint, rows double, loss double, hits double")
+        .transform(map_batches, summarize, "stage bigint, rows double, loss double, hits double")
         .groupBy("stage")
         .agg(
             F.try_divide(F.sum("loss"), F.sum("rows")).alias("log_loss"),
@@ -138,7 +139,9 @@ def staged_scores(table: DataFrame, catalog: Catalog, label: str) -> DataFrame:
     return grid.join(scores, "stage", "left").drop("stage")
 
 
-def segment_report(table: DataFrame, model: Model, label: str, segments: Sequence[str]) -> DataFrame:
+def segment_report(
+    table: DataFrame, model: Model, label: str, segments: Sequence[str]
+) -> DataFrame:
     """The model's results within each `code` of each of the columns `segments`."""
     scored = _labelled(table, [model], label).select(
         *map(quoted, segments),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from riskgrove.boosting.attribution import margins_by_interval, trees_by_threshold
 from riskgrove.boosting.trees import Model, class_probabilities, feature_matrix, total_loss
-from riskgrove.functions.columns import as_floats, column
+from riskgrove.functions.columns import as_floats, column, constant_array
+from riskgrove.functions.tasks import Batches, map_batches
 from riskgrove.operators.predict import scorable
 from riskgrove.operators.profiling import finite_values
 from riskgrove.sources.tables import local_table
@@ -30,7 +31,8 @@ def permutation_importance(table: DataFrame, model: Model, label: str) -> DataFr
         (F.max("actual") / row_count).alias("base_log_loss"),
         (rise / row_count / row_count).alias("loss_increase"),
     )
-    names = local_table(table.sparkSession, enumerate(model.features), "position int, feature string")
+    numbered = enumerate(model.features)
+    names = local_table(table.sparkSession, numbered, "position int, feature string")
     return names.join(scores, "position", "left").drop("position")
 
 
@@ -41,7 +43,7 @@ def partial_dependence(table: DataFrame, model: Model, features: Sequence[str])
     means = sums.selectExpr("position", "interval", "replaced / rows_tried AS mean_probability")
 
     thresholds = [list(trees_by_threshold(model, model.features.index(name))) for name in features]
-    own_thresholds = F.lit(thresholds).cast("array<array<double>>")[F.col("position")]
+    own_thresholds = constant_array(thresholds, "array<double>")[F.col("position")]
     passed = F.filter(own_thresholds, lambda threshold: threshold < F.col("value").cast("float"))
     values = (
         finite_values(rows, features)
@@ -51,7 +53,7 @@ def partial_dependence(table: DataFrame, model: Model, features: Sequence[str])
     )
     # There is one mean per threshold of the model, however large the table is.
     return values.join(F.broadcast(means), ["position", "interval"]).select(
-        F.lit(list(features))[F.col("position")].alias("feature"),
+        constant_array(features)[F.col("position")].alias("feature"),
         F.col("value").alias("feature_value"),
         "rows_with_value",
         "mean_probability",
@@ -85,10 +87,11 @@ def _interval_sums(
             replaced = measure(class_probabilities(margins), labels)
             yield len(labels), inside[index][interval], actual, replaced
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Batches) -> Batches:
         totals = np.zeros((len(slots), len(sums)))
         for batch in batches:
-            totals += list(batch_sums(feature_matrix(batch.columns[1:]), batch.column(0).to_numpy()))
+            labels, *columns = batch.columns
+            totals += list(batch_sums(feature_matrix(columns), labels.to_numpy()))
         if totals.any():
             columns = map(pa.array, [*np.array(slots, np.int32).T, *totals.T])
             yield pa.record_batch(list(columns), ["position", "interval", *sums])
@@ -96,7 +99,7 @@ def _interval_sums(
     schema = "position int, interval int, " + ", ".join(f"{name} double" for name in sums)
     return (
         rows.select(label.cast("int"), *as_floats(model.features))
-        .mapInArrow(summarize, schema)
+        .transform(map_batches, summarize, schema)
         .groupBy("position", "interval")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )

@@ -13,7 +13,14 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from riskgrove.functions.columns import all_finite, as_floats, column, quoted, require_columns
+from riskgrove.functions.columns import (
+    all_finite,
+    as_floats,
+    column,
+    constant_array,
+    quoted,
+    require_columns,
+)
 
 _FEATURE_TYPES = (NumericType, BooleanType)
 _LABEL_TYPES = (IntegralType, FloatType, DoubleType, BooleanType, StringType)
@@ -104,4 +111,5 @@ def validate(
         *(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in counts),
     )
     listed = totals.selectExpr(*by, "row_count", f"posexplode(array({', '.join(reports)}))")
-    return listed.select(*by, F.lit(names)[F.col("pos")].alias("column_name"), "row_count", "col.*")
+    column_name = constant_array(names)[F.col("pos")].alias("column_name")
+    return listed.select(*by, column_name, "row_count", "col.*")

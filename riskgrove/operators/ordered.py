@@ -9,6 +9,7 @@ from riskgrove.functions.columns import with_interval
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 1 << 14
+BOUNDS_FRACTION = 0.05
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,12 +34,13 @@ def top_per_group(
 def range_bounds(rows: DataFrame, position: Column) -> list[float]:
     """Values that cut `position` into ranges of about equal row counts, several per partition.
 
-    They only balance the work: any bounds give `running_totals` the same result.
+    They only balance the work: any bounds give `running_totals` the same result. Like those of
+    Spark's own sort, they are therefore estimated from a fraction of the rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
     shares = [step / ranges for step in range(1, ranges)]
-    positions = rows.select(position.cast("double").alias("position"))
+    positions = rows.select(position.cast("double").alias("position")).sample(BOUNDS_FRACTION, 0)
     return sorted(set(positions.approxQuantile("position", shares, 0.25 / ranges)))
 
 

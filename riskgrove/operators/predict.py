@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from riskgrove.boosting.trees import Model
 from riskgrove.functions import scoring
-from riskgrove.functions.columns import all_finite, require_columns
+from riskgrove.functions.columns import all_finite, constant_array, require_columns
 from riskgrove.sources.catalog import Catalog
 from riskgrove.sources.tables import local_table
 
 
 def class_names(model: Model) -> Column:
     """The model's classes as an array, in the type of the label that it was fitted on."""
-    return F.lit(list(model.classes)).cast(f"array<{model.class_type}>")
+    return constant_array(model.classes, model.class_type)
 
 
 def scorable(table: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -25,11 +25,11 @@ def scorable(table: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 
 def predict(table: DataFrame, model: Model) -> DataFrame:
-    """Add the `prediction` and all classes' `probabilities`; null unless the features are finite."""
+    """Add `prediction` and all classes' `probabilities`; null unless the features are finite."""
     require_columns(table, model.features)
     scored = F.when(all_finite(model.features), scoring.predictions([model])[0])
     outputs = {
-        "prediction": class_names(model)[F.col("_scored.class_no")],
+        "prediction": F.get(class_names(model), "_scored.class_no"),
         "probabilities": F.col("_scored.probabilities"),
     }
     return table.withColumn("_scored", scored).withColumns(outputs).drop("_scored")
@@ -38,7 +38,8 @@ def predict(table: DataFrame, model: Model) -> DataFrame:
 def predict_per_class(table: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """One row per scorable row and class, with its `probability` and whether it `is_predicted`."""
     scored = scorable(table, [model]).select(*keep, F.inline(scoring.predictions([model])))
-    return scored.select("*", F.posexplode("probabilities").alias("position", "probability")).select(
+    each_class = F.posexplode("probabilities").alias("position", "probability")
+    return scored.select("*", each_class).select(
         *keep,
         class_names(model)[F.col("position")].alias("class_name"),
         "probability",
@@ -80,7 +81,7 @@ def prediction_shift(table: DataFrame, catalog: Catalog) -> DataFrame:
     moves = (
         scorable(table, models)
         .select(scoring.predictions(models)["class_no"].alias("classes"))
-        .withColumn("pair_no", F.explode(F.lit(list(range(len(pairs)))).cast("array<int>")))
+        .withColumn("pair_no", F.explode(constant_array(range(len(pairs)), "int")))
         .groupBy(
             "pair_no",
             F.expr("classes[2 * pair_no] AS old_class"),

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.functions.columns import fingerprint, is_finite, quoted
+from riskgrove.functions.columns import (
+    approx_quantiles,
+    constant_array,
+    fingerprint,
+    is_finite,
+    quoted,
+)
 
 # Ranks are right to within one part in this many.
 QUANTILE_ACCURACY = 5_000
@@ -45,7 +51,7 @@ def feature_quantiles(table: DataFrame, features: Sequence[str]) -> DataFrame:
         finite_values(table, features)
         .groupBy("position")
         .agg(
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
+            approx_quantiles("value", shares, QUANTILE_ACCURACY).alias("values"),
             F.count("*").alias("value_count"),
         )
     )
@@ -118,4 +124,4 @@ def split_balance(table: DataFrame, names: Sequence[str], side: str = "split") -
 
 
 def _name_at_position(names: Sequence[str]) -> Column:
-    return F.lit(list(names))[F.col("position")]
+    return constant_array(names)[F.col("position")]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.functions import scoring
-from riskgrove.functions.columns import all_finite, quoted
+from riskgrove.functions.columns import all_finite, constant_array, quoted
 from riskgrove.sources.catalog import Catalog, RegisteredModel
 from riskgrove.sources.tables import local_table
 
@@ -42,7 +42,7 @@ def with_model_no(requests: DataFrame, catalog: Catalog, as_of: str | None = Non
 
 def model_field(catalog: Catalog, read: Callable[[RegisteredModel], Any], kind: str) -> Column:
     """A property of the model at the row's `model_no`."""
-    return F.lit([read(entry) for entry in catalog]).cast(f"array<{kind}>")[F.col("model_no")]
+    return F.get(constant_array(map(read, catalog), kind), "model_no")
 
 
 def model_id(catalog: Catalog) -> Column:
@@ -53,9 +53,10 @@ def score_deliveries(requests: DataFrame, catalog: Catalog, as_of: str | None =
     """Every delivery's result in a compact form, which `answers` spells out."""
     is_scorable = all_finite(scoring.features_of(catalog.models)).eqNullSafe(True)
     resolved = with_model_no(requests, catalog, as_of).withColumn("is_scorable", is_scorable)
-    scored = scoring.routed_prediction(catalog.models, F.when(F.col("is_scorable"), F.col("model_no")))
+    model_to_ask = F.when(F.col("is_scorable"), F.col("model_no"))
+    scored = scoring.routed_prediction(catalog.models, model_to_ask)
     return resolved.withColumn("scored", scored).select(
-        "request_id", "requested_at", "model_no", "is_scorable", "scored.class_no", "scored.confidence"
+        "request_id", "requested_at", "model_no", "is_scorable", "scored.*"
     )
 
 
@@ -66,13 +67,14 @@ def answers(results: DataFrame, catalog: Catalog) -> DataFrame:
     """
     is_known = F.isnotnull("model_no")
     is_ok = is_known & F.col("is_scorable")
+    refusal = F.when(is_known, "bad_features").otherwise("unknown_model")
     classes = model_field(catalog, lambda e: list(map(str, e.model.classes)), "array<string>")
     return results.select(
         "request_id",
         "requested_at",
-        F.when(is_ok, "ok").when(is_known, "bad_features").otherwise("unknown_model").alias("status"),
+        F.when(is_ok, "ok").otherwise(refusal).alias("status"),
         model_id(catalog),
-        F.when(is_ok, classes[F.col("class_no")]).alias("prediction"),
+        F.when(is_ok, F.get(classes, "class_no")).alias("prediction"),
         F.when(is_ok, F.col("confidence")).alias("confidence"),
     )
 
@@ -109,12 +111,12 @@ def prediction_reasons(requests: DataFrame, catalog: Catalog, count: int = 3) ->
     )
     raising = F.filter(credits, lambda credit: -credit["negated"] > MIN_CONTRIBUTION)
     return (
-        flagged.select("request_id", scoring.routed_contributions(models, model_no).alias("credits"))
+        flagged.withColumn("credits", scoring.routed_contributions(models, model_no))
         .select("request_id", F.posexplode(F.slice(F.sort_array(raising), 1, count)))
         .select(
             "request_id",
             (F.col("pos") + 1).alias("reason_no"),
-            F.lit(names).cast("array<string>")[F.col("col.position")].alias("feature"),
+            constant_array(names)[F.col("col.position")].alias("feature"),
             (-F.col("col.negated")).alias("contribution"),
         )
     )

@@ -41,7 +41,8 @@ def version_diff(
             F.lead("upload_id").over(history).alias("next_upload_id"),
         )
     )
-    hashed = rows.where(F.isnotnull(key)).select("upload_id", key, fingerprint(compared).alias("row"))
+    keyed = rows.where(F.isnotnull(key))
+    hashed = keyed.select("upload_id", key, fingerprint(compared).alias("row"))
     both_roles = f"stack(2, upload_id, {_IN_THIS}, next_upload_id, {_IN_PREVIOUS})"
     counts = (
         join_lookup(hashed, versions.select("upload_id", "next_upload_id"), ["upload_id"])

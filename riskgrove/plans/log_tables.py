@@ -29,7 +29,8 @@ class PublishedVersions:
         self._table = BatchTable(spark, path, cluster_by=["model_name", "model_version"])
         if not self._table.exists():
             no_run = F.lit(None).cast("bigint").alias("run_id")
-            self._table.merge(existing.select("model_name", "model_version", no_run, "registered_at"))
+            inherited = existing.select("model_name", "model_version", no_run, "registered_at")
+            self._table.merge(inherited)
 
     def apply(self, events: DataFrame) -> None:
         """Give each new publication the next version of its name. A replay adds nothing."""

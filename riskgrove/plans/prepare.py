@@ -36,7 +36,8 @@ def prepare(
     write_csv(split.test, test_data, columns.headers)
 
     malformed = data.data_lines().where(F.isnotnull("fault")).withColumnRenamed("fault", "reason")
-    workspace.quarantine(run_id).replace(malformed.select(*data.file_key, "line_no", "reason", "line"))
+    set_aside = malformed.select(*data.file_key, "line_no", "reason", "line")
+    workspace.quarantine(run_id).replace(set_aside)
 
     metrics = {
         "num_samples": split.train_rows + split.test_rows,

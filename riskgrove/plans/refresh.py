@@ -60,10 +60,11 @@ def retrain_and_promote(
     current = _serving_before(workspace.registry, name, run_id)
     split = train_test_split(table, test_size, seed)
     progress = f"{workspace.run_folder(run_id)}/progress"
-    candidate = fit_resumable(split.train, current.model.features, label, params, progress).fit.model
+    features = current.model.features
+    candidate = fit_resumable(split.train, features, label, params, progress).fit.model
 
-    scored = collect_bounded(score_models(split.test, [current.model, candidate], label), 2, "models")
-    old, new = sorted(scored, key=lambda scores: scores["model_no"])
+    scored = score_models(split.test, [current.model, candidate], label)
+    old, new = collect_bounded(scored.orderBy("model_no"), 2, "models")
     promoted = new["log_loss"] < old["log_loss"]
     version = current.version + 1
     if promoted:

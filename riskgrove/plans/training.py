@@ -37,7 +37,7 @@ class Trained(NamedTuple):
 
     def report_with(self, **counts: str) -> DataFrame:
         """The report with further columns, each holding the recorded count of the given name."""
-        values = {name: F.lit(self.metrics[metric]).cast("bigint") for name, metric in counts.items()}
+        values = {name: F.lit(self.metrics[key]).cast("bigint") for name, key in counts.items()}
         return self.report.withColumns(values)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskgrove.boosting.fit import fit, fit_many
 from riskgrove.boosting.params import FitRequest, Params
 from riskgrove.functions import scoring
-from riskgrove.functions.columns import column
+from riskgrove.functions.columns import column, constant_array
 from riskgrove.operators.evaluation import binary_scores, score_models
 from riskgrove.operators.split import DEFAULT_SEED, assign_folds, train_test_split
 from riskgrove.plans.training import named_scores
@@ -98,7 +98,8 @@ def search_learning_rate(
         metrics = {"training_log_loss": train_loss, **named_scores("test", test)}
         records.append(RunRecord(stable_id(run_id, tried.learning_rate), asdict(tried), metrics))
         measures = (train_loss, test["log_loss"], test["accuracy"], test["roc_auc"])
-        rows.append((tried.learning_rate, split.train_rows, split.test_rows, *measures, trial == best))
+        sizes = (split.train_rows, split.test_rows)
+        rows.append((tried.learning_rate, *sizes, *measures, trial == best))
     workspace.runs.log_runs(experiment, records)
     return local_table(
         workspace.spark,
@@ -124,7 +125,7 @@ def cross_validate(
 
     margin = scoring.routed_prediction([fitted.model for fitted in fits], own_model)["margin"]
     scored = rows.select("fold", column(label).alias("label"), margin.alias("margin"))
-    train_rows = F.lit([fitted.train_rows for fitted in fits]).cast("array<bigint>")
+    train_rows = constant_array((fitted.train_rows for fitted in fits), "bigint")
     return binary_scores(scored, ["fold"]).select(
         "fold",
         train_rows[own_model].alias("train_rows"),

@@ -11,7 +11,8 @@ from riskgrove.sources.tables import read_table
 
 def dataset_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store each requested dataset version once, and count what the store then holds."""
-    uploads, store = read_table(spark, folder, "dataset_uploads"), inputs.empty_workspace(spark).datasets
+    uploads = read_table(spark, folder, "dataset_uploads")
+    store = inputs.empty_workspace(spark).datasets
     store.register_uploads(uploads, inputs.accounts(spark, folder))
     counts = (
         store.read_uploads(f"upload_id bigint, {LABEL} int")
@@ -27,7 +28,8 @@ def dataset_read_version(
     spark: SparkSession, folder: str, name: str = "credit-card", version: str = "initial"
 ) -> DataFrame:
     """Store all requested dataset versions, then read one of them by name and version."""
-    uploads, store = read_table(spark, folder, "dataset_uploads"), inputs.empty_workspace(spark).datasets
+    uploads = read_table(spark, folder, "dataset_uploads")
+    store = inputs.empty_workspace(spark).datasets
     store.register_uploads(uploads, inputs.accounts(spark, folder))
     return store.read(name, version)
 

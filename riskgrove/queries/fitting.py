@@ -33,7 +33,8 @@ def gbt_fit(spark: SparkSession, folder: str) -> DataFrame:
 def gbt_fit_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds in which every threshold is considered, so that the trees can be audited."""
     params = Params(n_estimators=10, method="exact")
-    return _node_table(spark, fit(inputs.training_rows(spark, folder), FEATURES, LABEL, params).model)
+    model = fit(inputs.training_rows(spark, folder), FEATURES, LABEL, params).model
+    return _node_table(spark, model)
 
 
 def gbt_fit_multiclass(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,8 @@ def gbt_fit_multiclass(spark: SparkSession, folder: str) -> DataFrame:
     model = fit(split.train, FEATURES, STATUS).model
     save_model(spark, model, scratch_folder(spark, "model"))
     confidence = F.array_max("probabilities").alias("confidence")
-    return predict(split.rows, model).select("upload_id", KEY, STATUS, "split", "prediction", confidence)
+    scored = predict(split.rows, model)
+    return scored.select("upload_id", KEY, STATUS, "split", "prediction", confidence)
 
 
 def training_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +116,8 @@ def fit_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save one default model for each dataset, on the rows of all its uploads."""
     uploads = read_table(spark, folder, "dataset_uploads").select("upload_id", "dataset_name")
     rows = join_lookup(inputs.training_rows(spark, folder, "upload_id"), uploads, ["upload_id"])
-    fits = refresh.fit_per_group(rows, "dataset_name", FEATURES, LABEL, scratch_folder(spark, "models"))
+    models = scratch_folder(spark, "models")
+    fits = refresh.fit_per_group(rows, "dataset_name", FEATURES, LABEL, models)
     datasets = uploads.select("dataset_name").distinct().join(fits, "dataset_name", "left")
     return datasets.fillna({"status": "skipped", "train_rows": 0, "defaults": 0})
 

@@ -23,7 +23,8 @@ def best_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
     """Record every run's held-out scores and parameters in a run table, and return that table."""
-    runs, scored = RunTable(spark, scratch_folder(spark, "runs")), read_table(spark, folder, "holdout_scores")
+    scored = read_table(spark, folder, "holdout_scores")
+    runs = RunTable(spark, scratch_folder(spark, "runs"))
     runs.log(tracking.run_records(scored, _events(spark, folder)))
     return runs.read()
 

@@ -3,7 +3,8 @@
 WITH all_lines AS (
     SELECT '/' AS folder, file_name, line_no, line FROM raw_csv_lines
     UNION ALL
-    SELECT folder, file_name, line_no, line FROM split_csv_lines WHERE file_name[1] NOT IN ('_', '.')
+    SELECT folder, file_name, line_no, line FROM split_csv_lines
+    WHERE file_name[1] NOT IN ('_', '.')
 ), cleaned AS (
     SELECT *, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') || ',' AS closed
     FROM all_lines

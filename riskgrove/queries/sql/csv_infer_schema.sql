@@ -10,7 +10,8 @@ WITH header_columns AS (
     FROM header_columns
 ), cells AS (
     SELECT named.*, line_no,
-           if(fields[position] IN ('', 'NA', 'N/A', 'NaN', 'null', 'NULL'), NULL, fields[position]) AS v
+           CASE WHEN fields[position] NOT IN ('', 'NA', 'N/A', 'NaN', 'null', 'NULL')
+                THEN fields[position] END AS v
     FROM named
     LEFT JOIN (FROM csv_data_lines WHERE folder = '/' AND fault IS NULL) USING (file_name)
 )

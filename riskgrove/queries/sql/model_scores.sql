@@ -5,7 +5,8 @@ WITH per_margin AS (
     FROM tree_walks GROUP BY ALL
 ), per_model AS (
     SELECT row_no, model_id, classes,
-           list(base_margins[margin_no + 1] + learning_rate * leaf_sum ORDER BY margin_no) AS margins
+           list(base_margins[margin_no + 1] + learning_rate * leaf_sum ORDER BY margin_no)
+               AS margins
     FROM per_margin JOIN model_versions USING (model_id) GROUP BY ALL
 ), weighed AS (
     SELECT *, if(len(classes) = 2, [0, margins[1]], margins) AS logits,

@@ -2,7 +2,8 @@
 -- uses: csv_filled_lines, csv_data_lines, feature_names
 WITH files AS (
     SELECT folder, file_name, coalesce(h.fields, []) AS header, count(d.line_no) AS row_count
-    FROM (SELECT DISTINCT folder, file_name FROM split_csv_lines WHERE file_name[1] NOT IN ('_', '.'))
+    FROM (SELECT DISTINCT folder, file_name FROM split_csv_lines
+          WHERE file_name[1] NOT IN ('_', '.'))
     LEFT JOIN (FROM csv_filled_lines WHERE place = 0) AS h USING (folder, file_name)
     LEFT JOIN (FROM csv_data_lines WHERE fault IS NULL) AS d USING (folder, file_name)
     GROUP BY ALL

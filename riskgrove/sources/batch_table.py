@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskgrove.sources.files import Files, unique_name
+from riskgrove.sources.files import Files
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -42,7 +42,7 @@ class BatchTable:
         cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._reduce = reduce or (lambda rows: rows)
         self._cluster_by = list(cluster_by)
         self._files = Files(spark, path)
@@ -99,10 +99,13 @@ class BatchTable:
         return self.spark.read.schema(schema).parquet(*(part.folder for part in parts))
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = f"{self.path}/{unique_name(f'{batch_id:012d}-{kind}')}"
+        if kind == "snapshot":
+            # What the previous snapshot superseded has by now had time to lose its readers.
+            self._files.discard_own_folders(keep=[part.folder for part in self._live_parts()])
+        folder = self._files.new_folder(self.path, f"{batch_id:012d}-{kind}")
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
-        rows.write.parquet(folder)
+        rows.write.mode("append").parquet(folder)
         self._files.create(f"{folder}/{COMMIT_MARKER}", rows.schema.json().encode())
 
     def _compact_if_due(self) -> None:

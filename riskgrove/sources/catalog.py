@@ -51,7 +51,11 @@ class Catalog:
                 trees=trees_from_records(records[row["model_id"]], features),
             )
             return RegisteredModel(
-                row["model_id"], row["model_name"], row["model_version"], row["registered_at"], model
+                model_id=row["model_id"],
+                name=row["model_name"],
+                version=row["model_version"],
+                registered_at=row["registered_at"],
+                model=model,
             )
 
         return cls(map(entry, listed))

@@ -1,6 +1,7 @@
 """Small files and folder listings, on whichever file systems the cluster is set up for."""
 
 import uuid
+from collections.abc import Collection
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,8 @@ class Files:
     """The Hadoop file system that holds `path`, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._own_folders: set[str] = set()
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -75,9 +77,17 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new folder in `parent`, to be removed when the application ends."""
+    def new_folder(self, parent: str, prefix: str, temporary: bool = False) -> str:
+        """Make a folder of a new name. A temporary one is removed when the application ends."""
         folder = f"{parent.rstrip('/')}/{unique_name(prefix)}"
         self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
+        self._own_folders.add(folder)
+        if temporary:
+            self._system.deleteOnExit(self._path(folder))
         return folder
+
+    def discard_own_folders(self, keep: Collection[str]) -> None:
+        """Remove the folders that this very object has made, except `keep`."""
+        for folder in self._own_folders.difference(keep):
+            self._system.delete(self._path(folder), True)
+            self._own_folders.remove(folder)

@@ -1,4 +1,4 @@
-"""A model on disk: a `trained_model` folder with a JSON description and a Parquet table of nodes."""
+"""A model on disk: a `trained_model` folder with a JSON description and its nodes in Parquet."""
 
 import json
 

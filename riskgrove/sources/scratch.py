@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
     parent = shared_folder(spark)
-    return Files(spark, parent).temporary_folder(parent, purpose)
+    return Files(spark, parent).new_folder(parent, purpose, temporary=True)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class ExportIngest(StreamJob):
         return exports.writeStream.foreachBatch(self._load)
 
     def result(self) -> DataFrame:
-        """Per file: the rows loaded and lines rejected, the defaults and the summed credit limit."""
+        """Per file: the rows loaded, the lines rejected, the defaults and the summed limits."""
         loaded = self.accounts.read().select("file_path", LABEL, "limit_bal")
         rejected = self.quarantine.read().select("file_path", "reason")
         return (
@@ -75,13 +75,15 @@ class AccountSplit(StreamJob):
         self.test_size, self.seed = test_size, seed
 
     def writer(self, accounts: DataFrame) -> DataStreamWriter:
-        routed = split_by_key(accounts, KEY, self.test_size, self.seed).fillna({"split": "quarantine"})
+        sided = split_by_key(accounts, KEY, self.test_size, self.seed)
+        routed = sided.fillna({"split": "quarantine"})
         sink = routed.writeStream.format("parquet").partitionBy("split")
         return sink.option("path", f"{self.folder}/accounts")
 
     def table(self, *splits: str) -> DataFrame:
         """The rows written to the given ones of `train`, `test` and `quarantine`."""
-        return self.spark.read.parquet(f"{self.folder}/accounts").where(F.col("split").isin(*splits))
+        written = self.spark.read.parquet(f"{self.folder}/accounts")
+        return written.where(F.col("split").isin(*splits))
 
     def result(self) -> DataFrame:
         """Every account's side and its number of rows."""

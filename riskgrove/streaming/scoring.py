@@ -19,11 +19,13 @@ class RequestLog(BatchTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, cluster_by=["requested_at"])
 
-    def add_unseen(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Copies of a request share its time, so only that stretch of the table is searched."""
+    def add_unseen(self, requests: DataFrame, batch_id: int) -> None:
+        """Append those of the distinct `requests` that the table lacks.
+
+        Copies of a request share its time, so only that stretch of the table is searched.
+        """
         if batch_id < self.next_batch_id():
             return
-        requests = scoring.once_per_request(deliveries)
         if self.exists():
             requests = checkpoint(requests)
             keys = requests.select("request_id", "requested_at")
@@ -42,11 +44,15 @@ class RequestScoring(StreamJob):
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         results = scoring.score_deliveries(requests, self.catalog, as_of="requested_at")
-        return scoring.answers(results, self.catalog).writeStream.foreachBatch(self.answers.add_unseen)
+        return results.writeStream.foreachBatch(self._answer)
 
     def result(self) -> DataFrame:
         return self.answers.read().drop("requested_at")
 
+    def _answer(self, batch: DataFrame, batch_id: int) -> None:
+        answers = scoring.answers(scoring.once_per_request(batch), self.catalog)
+        self.answers.add_unseen(answers, batch_id)
+
 
 class LatestScores(StreamJob):
     """Keeps each account's default probability from its newest request to each model name."""
@@ -96,7 +102,7 @@ class DailyScores(StreamJob):
         return self.days.read().withColumn("mean_probability", mean).drop("summed_probability")
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        self.counted.add_unseen(batch, batch_id)
+        self.counted.add_unseen(scoring.once_per_request(batch), batch_id)
         additions = self.counted.last_batch().select(
             "model_id",
             F.to_date("requested_at").alias("request_day"),

@@ -72,8 +72,18 @@ def _export_lines() -> list[dict]:
             "bad_header.csv": ["title", f'I"D,{HEADER}', row],
             "one_column.csv": ["title", "ID", "1", "1,2"],
             "key_named_like_a_feature.csv": ["title", f"AGE,{HEADER}", row],
-            "types.csv": ["t", 'a,a,a, b,,"c""",a.1', "TRUE,1,1,x,,1,", f"fAlse,2,{2**63},1,NA,true"],
-            "long.csv": ["title", f"ID,{HEADER},remark", f"{row},{long_remark}", f"{row},x{long_remark}"],
+            "types.csv": [
+                "title",
+                'a,a,a, b,,"c""",a.1',
+                "TRUE,1,1,x,,1,",
+                f"fAlse,2,{2**63},1,NA,true",
+            ],
+            "long.csv": [
+                "title",
+                f"ID,{HEADER},remark",
+                f"{row},{long_remark}",
+                f"{row},x{long_remark}",
+            ],
         }
     )
 
@@ -97,7 +107,8 @@ def _features(**changes) -> dict:
 
 def _accounts() -> list[dict]:
     def account(account_id, upload_id=1, label=1, **changes) -> dict:
-        return {"account_id": account_id, "upload_id": upload_id, LABEL: label, **_features(**changes)}
+        ids = {"account_id": account_id, "upload_id": upload_id}
+        return {**ids, LABEL: label, **_features(**changes)}
 
     return [
         *[account(1)] * 400,
@@ -116,7 +127,7 @@ def _accounts() -> list[dict]:
 
 
 def _uploads() -> list[dict]:
-    requests = [(1, "../a", ".."), (2, "../a", ""), (3, "../a", "_x"), (4, "../a", ""), (5, "", "1")]
+    requests = zip(range(1, 6), ["../a"] * 4 + [""], ["..", "", "_x", "", "1"])
     return [
         {"upload_id": i, "dataset_name": name, "dataset_version": v, "submitted_at": SKIPPED_HOUR}
         for i, name, v in requests
@@ -125,7 +136,7 @@ def _uploads() -> list[dict]:
 
 def _model_versions() -> list[dict]:
     """The higher version of this name was registered first."""
-    model = {"model_name": "stump", "classes": ["a", "b"], "base_margins": [0.0], "learning_rate": 1}
+    model = {"model_name": "stump", "classes": ["a", "b"], "base_margins": [0], "learning_rate": 1}
     return [
         {**model, "model_id": 1, "model_version": 5, "registered_at": SKIPPED_HOUR},
         {**model, "model_id": 2, "model_version": 3, "registered_at": datetime(2025, 4, 1)},
@@ -184,7 +195,8 @@ def _run_events() -> list[dict]:
 
 
 def _requests() -> list[dict]:
-    moments = [SKIPPED_HOUR - timedelta(microseconds=1), SKIPPED_HOUR, datetime(2025, 12, 31, 23, 59)]
+    year_end = datetime(2025, 12, 31, 23, 59)
+    moments = [SKIPPED_HOUR - timedelta(microseconds=1), SKIPPED_HOUR, year_end]
     variants = [
         {"model_version": version, "requested_at": moment, **_features(limit_bal=limit)}
         for version in (None, 3, 4, 5)

@@ -27,7 +27,8 @@ def best_split(x: np.ndarray, residuals: np.ndarray) -> tuple[int, float] | None
         left = np.flatnonzero(values[:-1] < values[1:]) + 1
         mean_gap = sums[left - 1] / left - (sums[-1] - sums[left - 1]) / (n - left)
         thresholds = (values[left - 1] + values[left]) / 2
-        tried.append(np.c_[left * (n - left) / n * mean_gap**2, np.full(len(left), feature), thresholds])
+        gains = left * (n - left) / n * mean_gap**2
+        tried.append(np.c_[gains, np.full(len(left), feature), thresholds])
     gains, features, thresholds = np.concatenate(tried).T
     if gains.max(initial=0) <= 1e-12:
         return None

@@ -62,7 +62,8 @@ def test_staggered_trees_have_exact_counts_steps_and_losses(spark, depth):
     assert fitted.model.rounds == 22
     for index, tree in enumerate(fitted.model.trees):
         margin = brute_force.margin(fitted.model.first_rounds(index), x)
-        assert fitted.train_loss[index] == pytest.approx(brute_force.row_losses(margin, labels).mean())
+        loss = brute_force.row_losses(margin, labels).mean()
+        assert fitted.train_loss[index] == pytest.approx(loss)
         p = brute_force.sigmoid(margin)
         for number, rows in brute_force.rows_by_node(tree, x).items():
             assert tree[number].rows == len(rows) > 0 and number < 2 ** (depth + 1)
@@ -75,7 +76,7 @@ def test_staggered_trees_have_exact_counts_steps_and_losses(spark, depth):
 def test_partitioning_and_merge_tree_do_not_change_the_model(spark, monkeypatch):
     table = frame_of(spark, *made_up_rows(12_000))
     whole = fit(table.coalesce(1), NAMES, "label", Params(4)).model
-    monkeypatch.setattr(partials, "FAN_IN", 2)
+    monkeypatch.setattr(partials, "MAX_FAN_IN", 2)
     monkeypatch.setattr("riskgrove.boosting.blocks.MAX_TASK_SIZE", 2_500)
     scattered = fit(table.repartition(7), NAMES, "label", Params(4)).model
     assert_same_rows(brute_force.nodes_of(scattered), brute_force.nodes_of(whole))
@@ -112,7 +113,7 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
 
 
 def test_extreme_constant_and_boolean_features(spark):
-    rows = [(-1e300, 7, True, False), (-0.0, 7, True, False), (0.0, 7, True, False), (1e300, 7, True, True)]
+    rows = [(x, 7, True, x > 0) for x in (-1e300, -0.0, 0.0, 1e300)]
     table = spark.createDataFrame(rows, "x double, constant int, flag boolean, label boolean")
     model = fit(table, ["constant", "flag", "x"], "label", Params(3, 1.0)).model
     assert predict(table, model).where("prediction != label").count() == 0

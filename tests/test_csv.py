@@ -16,7 +16,12 @@ from riskgrove.sources.csv_write import write_csv
 from riskgrove.sources.tables import local_table
 from tests.support import assert_same_rows, rows_of
 
-EXPORT = ",X1,X2,Y\nID,LIMIT_BAL,AGE,default payment next month\n1,1000,30,1\n2,2500,41,0\n3,5e+05,52,0\n"
+EXPORT = """,X1,X2,Y
+ID,LIMIT_BAL,AGE,default payment next month
+1,1000,30,1
+2,2500,41,0
+3,5e+05,52,0
+"""
 
 
 @pytest.mark.parametrize("lead", ["", "\n \t\n", "\N{BYTE ORDER MARK}\r\n"])
@@ -32,7 +37,8 @@ def test_files_split_over_many_tasks_lose_only_title_and_header(spark, tmp_path,
     configure("spark.sql.files.maxPartitionBytes", "4096")
     configure("spark.sql.files.openCostInBytes", "1")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
-    for number, (title, header) in enumerate([("x", "a,b"), ('"odd', "b,a"), ("\n" * 9_000 + "1,2", "a,b")]):
+    heads = [("x", "a,b"), ('"odd', "b,a"), ("\n" * 9_000 + "1,2", "a,b")]
+    for number, (title, header) in enumerate(heads):
         pairs = ({"a": number, "b": row} for row in range(1_000))
         lines = [",".join(str(pair[name]) for name in header.split(",")) for pair in pairs]
         (tmp_path / f"{number}.csv").write_text("\n".join([title, header, *lines]))
@@ -62,7 +68,11 @@ def test_missing_values_repeated_names_and_types_across_files(spark, tmp_path):
     assert table.dtypes == list(kinds.items())
     assert_same_rows(
         table,
-        [(1.0, None, True, 'x, "y"', None), (2.0, None, False, None, None), (2.5, 7, None, None, None)],
+        [
+            (1.0, None, True, 'x, "y"', None),
+            (2.0, None, False, None, None),
+            (2.5, 7, None, None, None),
+        ],
     )
 
 
@@ -86,7 +96,8 @@ def test_written_values_come_back(spark, tmp_path):
     rows = [(7, number, 'a, "b"') for number in numbers] + [(8, math.nan, None)]
     table = spark.createDataFrame(rows, "id int, number double, text string")
     write_csv(table, str(tmp_path / "out"), {"number": "the number", "text": "text"})
-    assert {p.read_text().splitlines()[0] for p in tmp_path.glob("out/part-*")} == {"the number,text"}
+    headers = {part.read_text().splitlines()[0] for part in tmp_path.glob("out/part-*")}
+    assert headers == {"the number,text"}
     expected = [(number, 'a, "b"') for number in numbers] + [(None, None)]
     assert_same_rows(read_csv(spark, str(tmp_path / "out")), expected)
 

@@ -23,7 +23,8 @@ def test_importance_is_the_mean_over_all_pairs_of_rows(spark, sample_tables, mod
     for index, name in enumerate(FEATURES):
         paired = np.repeat(x, len(x), axis=0)
         paired[:, index] = np.tile(x[:, index], len(x))
-        losses = brute_force.row_losses(brute_force.margin(model, paired), np.repeat(labels, len(x)))
+        margins = brute_force.margin(model, paired)
+        losses = brute_force.row_losses(margins, np.repeat(labels, len(x)))
         expected.append((name, base, losses.mean() - base))
     table = spark.createDataFrame(few).repartition(3)
     assert_same_rows(explain.permutation_importance(table, model, LABEL), expected)

@@ -112,7 +112,8 @@ def test_cross_validation(spark, sample_tables, accounts):
 
 
 def test_one_model_per_dataset(spark, awkward_tables):
-    fits = {row.dataset_name: row for row in fitting.fit_per_dataset(spark, awkward_tables).collect()}
+    rows = fitting.fit_per_dataset(spark, awkward_tables).collect()
+    fits = {row.dataset_name: row for row in rows}
     assert fits.pop("")[1:] == ("skipped", 0, 0, None, None)
     assert {"credit-card", "Credit-Card", "../a"} < fits.keys()
     for row in fits.values():

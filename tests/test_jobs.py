@@ -1,4 +1,4 @@
-"""The jobs over real files, with stops and restarts. All file contents are made up for the tests."""
+"""The jobs over real files, with stops and restarts. The files are made up for the tests."""
 
 from pathlib import Path
 
@@ -60,10 +60,12 @@ def test_prepare_then_train_with_a_restart(spark, workspace, exports, tmp_path):
     trained = run(2)
     assert workspace.registry.versions("m") == [trained.version] == [1]
     assert load_model(spark, str(tmp_path / "model")) == workspace.registry.get("m").model
-    assert rows_of(workspace.quarantine(2).read().select("reason")) == [("bad_feature",), ("bad_label",)]
+    reasons = workspace.quarantine(2).read().select("reason")
+    assert rows_of(reasons) == [("bad_feature",), ("bad_label",)]
     recorded = metrics_of(workspace, 2)
     assert recorded["training_samples"] + recorded["test_samples"] == 400
-    assert trained.report.where("row_name = 'accuracy'").first().f1 == recorded["test_accuracy"] > 0.7
+    accuracy = trained.report.where("row_name = 'accuracy'").first().f1
+    assert accuracy == recorded["test_accuracy"] > 0.7
     with pytest.raises(FileExistsError, match="another run"):
         run(3)
 
@@ -164,11 +166,13 @@ def test_refreshing_publishes_once_and_only_improvements(spark, workspace):
 
 def test_tuning_saves_the_best_model(spark, workspace, tmp_path):
     table, folder = frame_of(spark, *made_up_rows(600)), str(tmp_path / "stopped")
-    losses = tuning.fit_with_early_stopping(table, NAMES, "label", folder, Params(30, 1.0), patience=3)
+    hasty = Params(n_estimators=30, learning_rate=1.0)
+    losses = tuning.fit_with_early_stopping(table, NAMES, "label", folder, hasty, patience=3)
     assert load_model(spark, folder).rounds == losses.where("is_best").first().round_no
     assert losses.count() < 31
 
-    trials = tuning.search_learning_rate(workspace, 1, table, NAMES, "label", [0.01, 0.4], Params(3))
+    rates = [0.01, 0.4]
+    trials = tuning.search_learning_rate(workspace, 1, table, NAMES, "label", rates, Params(3))
     assert trials.where("is_best").first().learning_rate == 0.4
     assert load_model(spark, workspace.run_folder(1)).learning_rate == 0.4
     rates = workspace.runs.read().where("name = 'learning_rate'").select("text_value")

@@ -29,7 +29,8 @@ def assert_close_to_bootstrap(row, scores: np.ndarray, labels: np.ndarray) -> No
 
 def test_report_with_a_class_never_predicted_and_one_never_true(spark):
     pairs = zip([0, 0, 0, 0, 0, 1, 1, 1, 2, 2], [0, 0, 0, 0, 1, 1, 1, 0, 0, 3])
-    counts = classification.confusion_counts(spark.createDataFrame(pairs, "label int, prediction int"))
+    scored = spark.createDataFrame(pairs, "label int, prediction int")
+    counts = classification.confusion_counts(scored)
     assert_same_rows(
         classification.full_report(counts),
         [
@@ -62,7 +63,8 @@ def test_binary_scores_agree_with_the_general_measures(spark):
     margins = (random.normal(size=500) + labels - 0.7).round(1)
     scored = spark.createDataFrame(pa.table({"label": labels, "margin": margins}))
     scores = binary_scores(scored).first()
-    counts = classification.confusion_counts(scored.selectExpr("*", "bigint(margin > 0) AS prediction"))
+    predicted = scored.selectExpr("label", "bigint(margin > 0) AS prediction")
+    counts = classification.confusion_counts(predicted)
     general = classification.overall_scores(counts).first()
     for name in classification.MEASURES:
         assert scores[name] == pytest.approx(general[f"weighted_{name}"])
@@ -97,7 +99,7 @@ def test_thinned_curve_is_short_and_stays_near_every_point(spark, sample_tables)
 def test_interval_is_close_to_a_real_bootstrap(spark, sample_tables):
     runs = runs_of(sample_tables)
     intervals = holdout.roc_auc_interval(spark, sample_tables).collect()
-    large = {run for run, (_, labels) in runs.items() if min(labels.sum(), (1 - labels).sum()) >= 30}
+    large = {run for run, (_, y) in runs.items() if min(y.sum(), (1 - y).sum()) >= 30}
     assert {row.run_id for row in intervals} == large
     for row in intervals:
         assert_close_to_bootstrap(row, *runs[row.run_id])
@@ -114,6 +116,7 @@ def test_interval_where_single_rows_decide_the_area(spark):
         "one row either side of a tie": np.r_[np.zeros(58), -1, 1],
     }
     rows = [(run, int(y), float(s)) for run, scores in runs.items() for y, s in zip(labels, scores)]
-    steps = curves.score_steps(spark.createDataFrame(rows, "run string, label int, score double"), ["run"])
+    scored = spark.createDataFrame(rows, "run string, label int, score double")
+    steps = curves.score_steps(scored, ["run"])
     for row in curves.roc_auc_interval(steps, ["run"]).collect():
         assert_close_to_bootstrap(row, runs[row.run], labels)

@@ -22,7 +22,8 @@ def test_percentiles_have_the_right_ranks(spark, data_dir):
         assert (rows.value_count == len(values)).all() and rows.feature_value.isin(values).all()
         assert rows.feature_value.is_monotonic_increasing
         assert (values.searchsorted(rows.feature_value) <= (shares + 0.001) * len(values)).all()
-        assert (values.searchsorted(rows.feature_value, "right") >= (shares - 0.001) * len(values)).all()
+        at_or_below = values.searchsorted(rows.feature_value, "right")
+        assert (at_or_below >= (shares - 0.001) * len(values)).all()
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
@@ -39,7 +40,7 @@ def test_column_profile(spark, request, tables):
 
 
 def test_key_and_label_are_never_features(spark):
-    table = spark.createDataFrame([(1, 2.0, 0, 3)], "`row.id` int, a double, `the label` int, b int")
+    table = spark.createDataFrame([(1, 2.0, 0, 3)], ["row.id", "a", "the label", "b"])
     assert features.feature_names(features.without_key(table), "the label") == ["a", "b"]
     assert features.assemble(table, ["b", "a"], "the label").first() == (0, [3.0, 2.0])
 

@@ -65,13 +65,16 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_tables, query):
 
 def test_curves_read_three_columns_and_sort_no_whole_run(spark, awkward_tables):
     plan = plan_of(holdout.roc_curve(spark, awkward_tables))
-    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<run_id:bigint,label:int,score:double>"}
+    read = set(re.findall(r"ReadSchema: (.*)", plan))
+    assert read == {"struct<run_id:bigint,label:int,score:double>"}
     assert all("_range" in window for window in re.findall(r"Window .*", plan))
 
 
 def test_lines_are_split_into_fields_once(spark, awkward_tables, configure):
     configure("spark.sql.debug.maxToStringFields", "1000")
-    assert plan_of(csv_files.split_balance(spark, awkward_tables)).count("regexp_replace(") == 1
+    plan = plan_of(csv_files.split_balance(spark, awkward_tables))
+    unquoting, splitting = "regexp_replace(content", "split("
+    assert plan.count(unquoting) == plan.count(splitting) == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -28,7 +28,8 @@ def summed(rows):
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
-    table, batch = BatchTable(spark, str(tmp_path), summed), spark.range(2).withColumn("n", F.lit(1))
+    table = BatchTable(spark, str(tmp_path), summed)
+    batch = spark.range(2).withColumn("n", F.lit(1))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.merge(batch, 0)
@@ -120,7 +121,8 @@ def test_logging_a_run_again_replaces_only_its_rows(workspace):
 
 
 def test_older_and_repeated_metric_events_change_nothing(spark, tmp_path, awkward_tables):
-    events, table = read_table(spark, awkward_tables, "run_events"), CurrentMetrics(spark, str(tmp_path))
+    events = read_table(spark, awkward_tables, "run_events")
+    table = CurrentMetrics(spark, str(tmp_path))
     late = F.hash("event_id") < 0
     for batch in (events.where(~late), events.where(late), events.where(~late), events.limit(0)):
         table.apply(batch)
@@ -128,7 +130,8 @@ def test_older_and_repeated_metric_events_change_nothing(spark, tmp_path, awkwar
 
 
 def test_publications_are_numbered_alike_in_batches_and_on_replay(spark, tmp_path, awkward_tables):
-    events, existing = (read_table(spark, awkward_tables, n) for n in ("run_events", "model_versions"))
+    events = read_table(spark, awkward_tables, "run_events")
+    existing = read_table(spark, awkward_tables, "model_versions")
     at_once, stepwise = (PublishedVersions(spark, str(tmp_path / name), existing) for name in "ab")
     at_once.apply(events)
     for batch in (events.where("logged_at < '2025-03-09 02:40'"), events, events):

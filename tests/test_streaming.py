@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove import schema
+from riskgrove import cli, schema
 from riskgrove.functions.probability import sigmoid
 from riskgrove.operators import classification, monitoring, requests
 from riskgrove.operators.split import split_by_key
@@ -115,7 +115,8 @@ def test_either_side_of_a_match_may_come_first(spark, awkward_tables, catalog, s
 def test_run_scores_count_every_row_once(spark, awkward_tables, feed):
     scores = feed(lambda folder: RunScores(spark, folder), "holdout_scores")
     table = read_table(spark, awkward_tables, "holdout_scores")
-    expected = classification.overall_scores(classification.confusion_counts(table, ["run_id"]), ["run_id"])
+    counts = classification.confusion_counts(table, ["run_id"])
+    expected = classification.overall_scores(counts, ["run_id"])
     assert_same_rows(
         scores.where("row_count > 0").select("run_id", "row_count", "accuracy", "macro_f1"),
         expected.select("run_id", "support", "accuracy", "macro_f1").collect(),
@@ -125,12 +126,23 @@ def test_run_scores_count_every_row_once(spark, awkward_tables, feed):
 
 def test_accounts_land_on_the_side_that_their_key_decides(spark, awkward_tables, tmp_path, feed):
     feed(lambda folder: AccountSplit(spark, folder), "credit_accounts", crash=False)
-    job, accounts = AccountSplit(spark, str(tmp_path / "job")), inputs.accounts(spark, awkward_tables)
+    job = AccountSplit(spark, str(tmp_path / "job"))
+    accounts = inputs.accounts(spark, awkward_tables)
     expected = split_by_key(accounts.where("account_id IS NOT NULL"), "account_id")
     assert_same_rows(job.table("train", "test"), expected.collect())
     assert job.table("quarantine").count() == accounts.where("account_id IS NULL").count() > 0
 
 
+def test_stream_command(spark, awkward_tables, catalog, scored, workspace, tmp_path):
+    workspace.registry.adopt(catalog)
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "daily")
+    read_table(spark, awkward_tables, "score_requests").write.parquet(landing)
+    folders = ["--workspace", workspace.root, "--sources", landing, "--output", output]
+    cli.main(["stream", "--job", "daily", *folders])
+    days = DailyScores(spark, output, catalog).result()
+    assert days.selectExpr("sum(requests)").first()[0] == scored.count()
+
+
 def test_each_export_is_loaded_once(spark, tmp_path):
     # Made-up exports, each with two equal usable rows, a short row and a wrongly quoted line.
     row = "7,100" + ",2" * 22 + ",1"
