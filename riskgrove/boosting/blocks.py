@@ -179,8 +179,10 @@ class Blocks:
                 yield _to_batch(Block(number % tasks, fit_no, held_out, targets, sums, codes, kept))
 
         self._tasks = tasks
-        packed = map_batches(rows, pack, _SCHEMA).repartitionById(tasks, "task")
-        self.table = checkpoint(packed).persist()
+        # Which block a row joins depends on the order of the rows. The blocks are therefore stored
+        # before they are dealt out, or a task that is redone could send rows twice or not at all.
+        packed = checkpoint(map_batches(rows, pack, _SCHEMA))
+        self.table = checkpoint(packed.repartitionById(tasks, "task")).persist()
 
     def __enter__(self) -> "Blocks":
         return self

@@ -15,8 +15,8 @@ from riskgrove.boosting.trees import Node, Tree, leaves_of
 # After this many rounds no tree is left growing, and the rows' leaf sums are stored anew.
 SEGMENT_ROUNDS = 20
 
-# Trees grow side by side only while their leaves combine into at most this many cells.
-MAX_SHARED_CELLS = 8
+# The leaves of trees that grow side by side combine into 8 cells at this depth, but 64 at the next.
+MAX_STAGGERED_DEPTH = 3
 
 # A node whose weights sum to less than this outputs 0.
 MIN_WEIGHT = 1e-150
@@ -77,12 +77,8 @@ class Booster:
             self.fit = replace(self.fit, model=replace(self.fit.model, trees=trees))
 
     def _has_room(self) -> bool:
-        if not self._growing:
-            return True
-        # The cells peak in the oldest tree's last pass.
-        wait = self._params.max_depth - 1 - self._growing[0].depth
-        cells = math.prod(2 ** (growing.depth + wait) for growing in self._growing) * 2**wait
-        return self._params.method == "staggered" and cells <= MAX_SHARED_CELLS
+        staggered = self._params.method == "staggered"
+        return not self._growing or (staggered and self._params.max_depth <= MAX_STAGGERED_DEPTH)
 
     def _growing_by_margin(self) -> list[tuple[Tree, ...]]:
         return list(zip(*(growing.trees for growing in self._growing)))

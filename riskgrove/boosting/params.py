@@ -20,8 +20,8 @@ class Params:
     - `greedy` takes the best cut between bins: one pass per level. It equals `exact` where no
       feature has more than `max_bins` values.
     - `staggered` starts a round's trees while the last two rounds' trees are still growing. Their
-      upper splits are chosen from residuals that anticipate the unfinished trees. At depth 3 it
-      takes one pass per round and reaches about the loss of `greedy`.
+      upper splits are chosen from residuals that anticipate the unfinished trees. It takes one
+      pass per round and reaches about the loss of `greedy`, which it becomes beyond depth 3.
     """
 
     n_estimators: int = 100

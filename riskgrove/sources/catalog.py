@@ -43,12 +43,15 @@ class Catalog:
             records[record["model_id"]].append(record)
 
         def entry(row: dict) -> RegisteredModel:
+            trees = trees_from_records(records[row["model_id"]], features)
+            rounds = len(trees) // len(row["base_margins"])
             model = Model(
                 features=tuple(features),
                 classes=tuple(row["classes"]),
                 base_margins=tuple(row["base_margins"]),
                 learning_rate=row["learning_rate"],
-                trees=trees_from_records(records[row["model_id"]], features),
+                trees=trees,
+                params={"n_estimators": rounds, "learning_rate": row["learning_rate"]},
             )
             return RegisteredModel(
                 model_id=row["model_id"],
