@@ -5,6 +5,7 @@ in the shared folder, so a lost executor costs one read of its blocks and no ear
 """
 
 import math
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,16 +39,10 @@ MIN_TASK_SIZE, MAX_TASK_SIZE = 40_000, 4_000_000
 # The planes of a histogram. Only the exact search asks for the last.
 ROWS, RESIDUAL, WEIGHT, POSITIVE_RESIDUAL = range(4)
 
-_SCHEMA = (
-    "task int, fit_no int, held_out boolean, targets binary, leaf_sums binary, "
-    "codes binary, values binary"
-)
-
 
 class Block(NamedTuple):
     """Rows of one fit. Held-out rows have no `codes`, and most training rows need no `values`."""
 
-    task: int
     fit_no: int
     held_out: bool
     targets: np.ndarray
@@ -176,13 +171,14 @@ class Blocks:
                 sums = add_trees(zeros, stage.model.trees, matrix)
                 codes = stage.bins.encode(values[:0] if held_out else values)
                 kept = matrix if held_out or stage.exact else matrix[:0]
-                yield _to_batch(Block(number % tasks, fit_no, held_out, targets, sums, codes, kept))
+                batch = _to_batch(Block(fit_no, held_out, targets, sums, codes, kept))
+                yield batch.append_column("task", pa.array([number % tasks], pa.int32()))
 
         self._tasks = tasks
         # Which block a row joins depends on the order of the rows. The blocks are therefore stored
         # before they are dealt out, or a task that is redone could send rows twice or not at all.
-        packed = checkpoint(map_batches(rows, pack, _SCHEMA))
-        self.table = checkpoint(packed.repartitionById(tasks, "task")).persist()
+        packed = checkpoint(map_batches(rows, pack, "block binary, task int"))
+        self.table = checkpoint(packed.repartitionById(tasks, "task").drop("task")).persist()
 
     def __enter__(self) -> "Blocks":
         return self
@@ -209,7 +205,7 @@ class Blocks:
                 if block.fit_no in stages:
                     yield _to_batch(block._replace(leaf_sums=stages[block.fit_no].leaf_sums(block)))
 
-        updated = checkpoint(map_batches(self.table, update, _SCHEMA))
+        updated = checkpoint(map_batches(self.table, update, "block binary"))
         self.table.unpersist()
         self.table = updated.persist()
 
@@ -232,26 +228,14 @@ def count_feature_values(
 
 def read_blocks(batches: Batches) -> Iterator[Block]:
     for batch in batches:
-        for row in zip(*batch.columns):
-            targets, sums, codes, values = (cell.as_buffer() for cell in row[3:])
-            yield Block(
-                *(cell.as_py() for cell in row[:3]),
-                np.frombuffer(targets, np.uint8),
-                np.frombuffer(sums, np.float64).reshape(-1, len(targets)),
-                np.frombuffer(codes, np.uint8).reshape(-1, len(targets)),
-                np.frombuffer(values, np.float32).reshape(-1, len(targets)).astype(np.float64),
-            )
+        for packed in batch["block"]:
+            block = pickle.loads(packed.as_buffer())
+            yield block._replace(values=block.values.astype(np.float64))
 
 
 def _to_batch(block: Block) -> pa.RecordBatch:
-    arrays = (block.targets, block.leaf_sums, block.codes, block.values.astype(np.float32))
-    columns = [
-        pa.array([block.task], pa.int32()),
-        pa.array([block.fit_no], pa.int32()),
-        pa.array([block.held_out]),
-        *(pa.array([array.tobytes()], pa.binary()) for array in arrays),
-    ]
-    return pa.record_batch(columns, names=Block._fields)
+    narrow = block._replace(values=block.values.astype(np.float32))
+    return pa.record_batch({"block": [pickle.dumps(narrow, pickle.HIGHEST_PROTOCOL)]})
 
 
 def _add_totals(first: Totals, second: Totals) -> Totals:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskgrove.functions.tasks import Batches, map_batches
 
@@ -16,7 +17,7 @@ from riskgrove.functions.tasks import Batches, map_batches
 MAX_FAN_IN = 64
 MAX_MERGED_BYTES = 128 << 20
 
-_SCHEMA = "key bigint, task bigint, summary binary"
+_SCHEMA = StructType().add("key", "long").add("task", "long").add("summary", "binary")
 
 Summaries = Iterable[tuple[int, Any]]
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskgrove.sources.files import Files
 from riskgrove.sources.scratch import scratch_folder
@@ -21,7 +22,9 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    table: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
     _supply_package(table.sparkSession)
     return table.mapInArrow(function, schema)

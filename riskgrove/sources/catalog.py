@@ -12,7 +12,7 @@ from riskgrove.boosting.trees import Model, trees_from_records
 from riskgrove.sources.tables import collect_bounded
 
 MAX_MODELS = 5_000
-MAX_NODES = 2_000_000
+MAX_NODES = 1_000_000
 
 
 class RegisteredModel(NamedTuple):

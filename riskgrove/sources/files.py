@@ -45,10 +45,6 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def modified_at(self, path: str) -> int:
-        """The time of the last change, in milliseconds."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
-
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 

@@ -27,9 +27,9 @@ def parquet_stream(
 def rows_with_keys(stored: DataFrame, keys: DataFrame, period: str) -> DataFrame:
     """The stored rows that match one of the distinct, checkpointed `keys`.
 
-    `period` is the time column among the keys. Stored files outside its range are skipped.
+    `period` is the date column among the keys. Stored files outside its range are skipped.
     """
-    first, last = keys.select(F.min(period).cast("string"), F.max(period).cast("string")).first()
+    first, last = keys.select(F.min(period), F.max(period)).first()
     in_period = stored.where(F.col(period).between(first, last))
     return join_lookup(in_period, keys, keys.columns).select(stored.columns)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskgrove.functions.columns import column
 from riskgrove.operators.csv_checks import judge_lines
 from riskgrove.operators.split import DEFAULT_SEED, split_by_key
-from riskgrove.schema import EXPORT_HEADER_ROW, FEATURES, KEY, LABEL
+from riskgrove.schema import ACCOUNTS_SCHEMA, EXPORT_HEADER_ROW, FEATURES, KEY, LABEL
 from riskgrove.sources.batch_table import BatchTable
 from riskgrove.sources.csv_read import TEXT_OPTIONS, CsvFiles, number_lines, with_origin
 from riskgrove.streaming.base import FILES_PER_BATCH, StreamJob
@@ -82,8 +82,8 @@ class AccountSplit(StreamJob):
 
     def table(self, *splits: str) -> DataFrame:
         """The rows written to the given ones of `train`, `test` and `quarantine`."""
-        written = self.spark.read.parquet(f"{self.folder}/accounts")
-        return written.where(F.col("split").isin(*splits))
+        reader = self.spark.read.schema(f"{ACCOUNTS_SCHEMA}, split string")
+        return reader.parquet(f"{self.folder}/accounts").where(F.col("split").isin(*splits))
 
     def result(self) -> DataFrame:
         """Every account's side and its number of rows."""

@@ -17,21 +17,23 @@ class RequestLog(BatchTable):
     """A table that takes each request once, however late or often it is delivered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, cluster_by=["requested_at"])
+        super().__init__(spark, path, cluster_by=["request_day"])
 
     def add_unseen(self, requests: DataFrame, batch_id: int) -> None:
         """Append those of the distinct `requests` that the table lacks.
 
-        Copies of a request share its time, so only that stretch of the table is searched.
+        `requested_at` is stored as `request_day`. Copies of a request share their day, so only
+        the batch's span of days is searched.
         """
         if batch_id < self.next_batch_id():
             return
+        requests = requests.withColumn("request_day", F.to_date("requested_at"))
         if self.exists():
             requests = checkpoint(requests)
-            keys = requests.select("request_id", "requested_at")
-            seen = rows_with_keys(self.read().select(keys.columns), keys, "requested_at")
+            keys = requests.select("request_id", "request_day")
+            seen = rows_with_keys(self.read().select(keys.columns), keys, "request_day")
             requests = requests.join(seen, "request_id", "left_anti")
-        self.merge(requests, batch_id)
+        self.merge(requests.drop("requested_at"), batch_id)
 
 
 class RequestScoring(StreamJob):
@@ -47,7 +49,7 @@ class RequestScoring(StreamJob):
         return results.writeStream.foreachBatch(self._answer)
 
     def result(self) -> DataFrame:
-        return self.answers.read().drop("requested_at")
+        return self.answers.read().drop("request_day")
 
     def _answer(self, batch: DataFrame, batch_id: int) -> None:
         answers = scoring.answers(scoring.once_per_request(batch), self.catalog)
@@ -105,7 +107,7 @@ class DailyScores(StreamJob):
         self.counted.add_unseen(scoring.once_per_request(batch), batch_id)
         additions = self.counted.last_batch().select(
             "model_id",
-            F.to_date("requested_at").alias("request_day"),
+            "request_day",
             F.lit(1).alias("requests"),
             (F.col("margin") > 0).cast("int").alias("flagged"),
             sigmoid(F.col("margin")).alias("summed_probability"),

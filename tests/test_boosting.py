@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskgrove.boosting import fit as fitting
@@ -112,6 +113,24 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
     assert disturbed == fit(table, NAMES, "label", Params(3))
 
 
+def test_a_fit_survives_tasks_that_fail_after_their_work(spark, monkeypatch):
+    table = frame_of(spark, *made_up_rows(500))
+    undisturbed = fit(table, NAMES, "label", Params(2, method="exact"))
+    map_in_arrow = type(table).mapInArrow
+
+    def failing_once(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(table), "mapInArrow", failing_once)
+    retried = fit(table, NAMES, "label", Params(2, method="exact"))
+    assert_same_rows(brute_force.nodes_of(retried.model), brute_force.nodes_of(undisturbed.model))
+
+
 def test_extreme_constant_and_boolean_features(spark):
     rows = [(x, 7, True, x > 0) for x in (-1e300, -0.0, 0.0, 1e300)]
     table = spark.createDataFrame(rows, "x double, constant int, flag boolean, label boolean")
