@@ -1,3 +1,11 @@
 """Prepare account data, then train, register, score and monitor boosted trees on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few NumPy helpers that run inside tasks travel with the task, so that executors need no copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskgrove.boosting.bins import MAX_COUNTS_BYTES, Bins, ValueCounts, count_values, merge_counts
+from riskgrove.boosting.bins import (
+    MAX_BINS,
+    MAX_COUNTS_BYTES,
+    Bins,
+    ValueCounts,
+    count_values,
+    merge_counts,
+)
 from riskgrove.boosting.partials import merge_partitions
 from riskgrove.boosting.trees import (
     Model,
@@ -27,7 +34,6 @@ from riskgrove.boosting.trees import (
     leaves_reached,
     total_loss,
 )
-from riskgrove.functions.tasks import Batches, map_batches
 from riskgrove.sources.scratch import checkpoint
 
 # The working arrays of a block this size stay in the processor's cache.
@@ -103,7 +109,8 @@ class Stage:
 
         A cell is a combination of one leaf from each growing tree.
         """
-        for class_no, trees in enumerate(self.growing, start=int(self.model.is_binary)):
+        first_class = 1 if self.model.is_binary else 0
+        for class_no, trees in enumerate(self.growing, first_class):
             cells = np.zeros(len(block.targets), np.intp)
             for tree in trees:
                 if block.values.size:
@@ -139,10 +146,10 @@ class Stage:
         histogram = np.empty((self._planes, cell_count, len(self.bins)))
         # As one complex number, residual and weight are summed in a single sweep.
         paired = residuals + 1j * weights
-        first_slots = cells << 8
+        first_slots = cells * MAX_BINS
         for feature, codes in enumerate(block.codes):
             slots = first_slots + codes
-            sums = np.zeros(cell_count << 8, complex)
+            sums = np.zeros(cell_count * MAX_BINS, complex)
             np.add.at(sums, slots, paired)
             planes = [np.bincount(slots, minlength=len(sums)), sums.real, sums.imag]
             if self.exact:
@@ -155,7 +162,9 @@ class Stage:
 class Blocks:
     """The cached table of blocks. As a context manager it frees the cache at the end."""
 
-    def __init__(self, rows: DataFrame, stages: Mapping[int, Stage], row_count: int):
+    def __init__(
+        self, rows: DataFrame, partitions: int, row_count: int, stages: Mapping[int, Stage]
+    ):
         """Pack `rows`, which hold `fit_no`, `held_out`, `target` and then the features."""
         size = row_count * max(len(stage.model.base_margins) for stage in stages.values())
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -163,8 +172,9 @@ class Blocks:
         task_rows = math.ceil(row_count / tasks)
         block_rows = math.ceil(task_rows / math.ceil(task_rows / MAX_BLOCK_ROWS))
 
-        def pack(batches: Batches) -> Batches:
-            chunks = enumerate(_chunks(batches, block_rows), TaskContext.get().partitionId())
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first_task = TaskContext.get().partitionId() * math.ceil(tasks / partitions)
+            chunks = enumerate(_chunks(batches, block_rows), first_task)
             for number, (fit_no, held_out, targets, values) in chunks:
                 stage, matrix = stages[fit_no], values.astype(np.float64)
                 zeros = np.zeros((len(stage.model.base_margins), len(targets)))
@@ -177,7 +187,7 @@ class Blocks:
         self._tasks = tasks
         # Which block a row joins depends on the order of the rows. The blocks are therefore stored
         # before they are dealt out, or a task that is redone could send rows twice or not at all.
-        packed = checkpoint(map_batches(rows, pack, "block binary, task int"))
+        packed = checkpoint(rows.mapInArrow(pack, "block binary, task int"))
         self.table = checkpoint(packed.repartitionById(tasks, "task").drop("task")).persist()
 
     def __enter__(self) -> "Blocks":
@@ -189,7 +199,7 @@ class Blocks:
     def scan(self, stages: Mapping[int, Stage]) -> dict[int, Totals]:
         """One pass over the rows of the given fits. No row is shuffled."""
 
-        def summarize(batches: Batches) -> Iterator[tuple[int, Totals]]:
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Totals]]:
             for block in read_blocks(batches):
                 if block.fit_no in stages:
                     yield block.fit_no, stages[block.fit_no].totals(block)
@@ -200,12 +210,12 @@ class Blocks:
     def advance(self, stages: Mapping[int, Stage]) -> None:
         """Add the stages' trees to the stored leaf sums, and let go of all other fits' rows."""
 
-        def update(batches: Batches) -> Batches:
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in read_blocks(batches):
                 if block.fit_no in stages:
                     yield _to_batch(block._replace(leaf_sums=stages[block.fit_no].leaf_sums(block)))
 
-        updated = checkpoint(map_batches(self.table, update, "block binary"))
+        updated = checkpoint(self.table.mapInArrow(update, "block binary"))
         self.table.unpersist()
         self.table = updated.persist()
 
@@ -215,7 +225,7 @@ def count_feature_values(
 ) -> dict[int, list[ValueCounts]]:
     """Per fit and feature, the counts that its bins are cut from. `rows` are as for `Blocks`."""
 
-    def summarize(batches: Batches) -> Iterator[tuple[int, list[ValueCounts]]]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[ValueCounts]]]:
         for fit_no, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
             yield fit_no, [count_values(feature) for feature in values]
 
@@ -226,16 +236,16 @@ def count_feature_values(
     return merge_partitions(rows.where("NOT held_out"), partitions, size, summarize, merge)
 
 
-def read_blocks(batches: Batches) -> Iterator[Block]:
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for packed in batch["block"]:
-            block = pickle.loads(packed.as_buffer())
+            block = Block(*pickle.loads(packed.as_buffer()))
             yield block._replace(values=block.values.astype(np.float64))
 
 
 def _to_batch(block: Block) -> pa.RecordBatch:
     narrow = block._replace(values=block.values.astype(np.float32))
-    return pa.record_batch({"block": [pickle.dumps(narrow, pickle.HIGHEST_PROTOCOL)]})
+    return pa.record_batch({"block": [pickle.dumps(tuple(narrow), pickle.HIGHEST_PROTOCOL)]})
 
 
 def _add_totals(first: Totals, second: Totals) -> Totals:
@@ -248,7 +258,7 @@ def _add_totals(first: Totals, second: Totals) -> Totals:
 
 
 def _chunks(
-    batches: Batches, size: int
+    batches: Iterator[pa.RecordBatch], size: int
 ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
     """Regroup a partition into chunks of up to `size` rows that share `fit_no` and `held_out`."""
     largest = np.finfo(np.float32).max

@@ -1,6 +1,5 @@
 """The state of one fit between two passes over its rows (Friedman's TreeBoost for log loss)."""
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 

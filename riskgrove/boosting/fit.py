@@ -88,7 +88,7 @@ def fit_many(
             boosters[no] = Booster(requests[no], starts[no], bins, held_out_rows[no])
             stages[no] = Stage(starts[no].model, bins, params.method == "exact")
         row_count = sum(starts[no].train_rows + held_out_rows[no] for no in wave)
-        with Blocks(wave_rows, stages, row_count) as blocks:
+        with Blocks(wave_rows, partitions, row_count, stages) as blocks:
             _boost(blocks, boosters)
         fits += [booster.fit for booster in boosters.values()]
     return fits

@@ -1,6 +1,6 @@
 """Choose a node's least-squares split, either among the bin borders or among all thresholds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,6 @@ from riskgrove.boosting.blocks import (
     Stage,
     read_blocks,
 )
-from riskgrove.functions.tasks import Batches, map_batches
 
 # A split must gain more than MIN_GAIN. Gains above TIED times the greatest count as equal to it,
 # and the first feature and then the lowest threshold wins, so rounding noise decides nothing.
@@ -162,7 +161,7 @@ def _rows_in_slots(
     features = np.unique(stage.bins.feature[[bin_no for _, bin_no in slots]])
     doubles = ["value", "residual", "weight", "node_rows", "mean", "rows_before", "excess_before"]
 
-    def pick(batches: Batches) -> Batches:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             if block.fit_no != fit_no or block.held_out:
                 continue
@@ -176,7 +175,7 @@ def _rows_in_slots(
                 yield pa.record_batch(columns, names=["slot", *doubles])
 
     schema = "slot int, " + ", ".join(f"{name} double" for name in doubles)
-    return map_batches(blocks.table, pick, schema)
+    return blocks.table.mapInArrow(pick, schema)
 
 
 def _rank_values(rows: DataFrame) -> list[dict]:

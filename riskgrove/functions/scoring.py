@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from riskgrove.boosting.attribution import contributions
 from riskgrove.boosting.trees import Model, class_probabilities, feature_matrix, predicted_classes
 from riskgrove.functions.columns import as_floats
-from riskgrove.functions.tasks import batch_column
 
 
 def features_of(models: Sequence[Model]) -> list[str]:
@@ -98,6 +97,7 @@ def _scoring_column(
     """Call `compute(inputs, model_nos)` per batch. `inputs(model, rows)` is that model's matrix."""
     names = features_of(models)
 
+    @F.arrow_udf(kind)
     def score(*columns: pa.Array) -> pa.Array:
         matrix = feature_matrix(columns[1:])
 
@@ -109,7 +109,7 @@ def _scoring_column(
 
         return compute(inputs, columns[0].fill_null(-1).to_numpy())
 
-    return batch_column(score, kind, F.lit(0) if model_no is None else model_no, *as_floats(names))
+    return score(F.lit(0) if model_no is None else model_no, *as_floats(names))
 
 
 def _lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:

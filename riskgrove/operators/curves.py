@@ -164,6 +164,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max(F.when(~is_positive, F.col("rows"))).alias("negative_rows"),
         )
     )
+    # A group has at most twice SKETCH_POINTS rows by now.
     downwards = Window.partitionBy(*by).orderBy(F.desc("score"))
     return (
         counts.withColumn("running_positives", F.sum("positives").over(downwards))

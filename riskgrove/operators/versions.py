@@ -32,6 +32,7 @@ def version_diff(
     A key is unchanged if it has the same set of distinct `compared` values in both. Every row is
     sent, as a hash, to its own version and to the next, so versions are never joined.
     """
+    # This window is over the list of versions, not over their rows.
     history = Window.partitionBy("dataset_name").orderBy("submitted_at", "upload_id")
     versions = checkpoint(
         first_uploads(uploads).select(

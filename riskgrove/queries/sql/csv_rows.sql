@@ -1,7 +1,7 @@
--- Every data row with its key, features and label.
+-- Every data row with its features and label, and in an export its key.
 -- uses: csv_cells
 SELECT folder, file_name,
-       CASE WHEN regexp_full_match(first_field, '[+-]?[0-9]+')
+       CASE WHEN folder = '/' AND regexp_full_match(first_field, '[+-]?[0-9]+')
             THEN TRY_CAST(first_field AS BIGINT) END AS account_id,
        v[1] AS limit_bal, v[2] AS sex, v[3] AS education, v[4] AS marriage, v[5] AS age,
        v[6] AS pay_0, v[7] AS pay_2, v[8] AS pay_3, v[9] AS pay_4, v[10] AS pay_5, v[11] AS pay_6,

@@ -16,13 +16,18 @@ COMMIT_MARKER = "_COMMITTED"
 # cost of rewriting the table is thereby spread over a like amount of new data.
 MIN_OPEN_BATCHES, MAX_OPEN_BATCHES = 8, 256
 
-_PART_NAME = re.compile(r"(\d+)-(batch|snapshot)-\w+")
+_PART_NAME = re.compile(r"\d+-(batch|snapshot)-\w+")
 
 
-class _Part(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
-    folder: str
+class _Parts(NamedTuple):
+    """Committed subfolders by name, oldest first. Only the `live` ones make up the table."""
+
+    live: list[str]
+    superseded: list[str]
+
+    @property
+    def next_batch_id(self) -> int:
+        return int(self.live[-1].partition("-")[0]) + 1 if self.live else 0
 
 
 class BatchTable:
@@ -31,7 +36,9 @@ class BatchTable:
     With `reduce` the table is keyed: the function folds rows into one per key, by keeping the
     newest or by adding them up. It is applied to each batch and again on reading, so a merge
     costs as much as its batch and not as much as the table. Files are sorted by `cluster_by`,
-    which lets filters on those columns skip row groups. A table has one writer at a time.
+    which lets filters on those columns skip row groups.
+
+    Several jobs may merge at once, unless they number their batches themselves.
     """
 
     def __init__(
@@ -49,70 +56,78 @@ class BatchTable:
 
     def next_batch_id(self) -> int:
         """One more than the last committed batch; 0 for a table that was never written."""
-        parts = self._live_parts()
-        return parts[-1].batch_id + 1 if parts else 0
+        return self._parts().next_batch_id
 
     def exists(self) -> bool:
         return self.next_batch_id() > 0
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch. Ids must rise; one that is already committed is a replay and is skipped."""
-        next_id = self.next_batch_id()
-        if batch_id is not None and batch_id < next_id:
+        parts = self._parts()
+        if batch_id is None:
+            batch_id = parts.next_batch_id
+        elif batch_id < parts.next_batch_id:
             return
-        self._compact_if_due()
-        self._write(self._reduce(rows), next_id if batch_id is None else batch_id, "batch")
+        if self._is_due_for_snapshot(parts.live):
+            folded = self._reduce(self._scan(parts.live)).hint("rebalance", *self._cluster_by)
+            self._write_snapshot(folded, parts.next_batch_id - 1, parts)
+        self._write(self._reduce(rows), batch_id, "batch")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the earlier rows until the write is complete."""
-        self._write(self._reduce(rows), self.next_batch_id(), "snapshot")
+        parts = self._parts()
+        self._write_snapshot(self._reduce(rows), parts.next_batch_id, parts)
 
     def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of its last committed batch.
 
         `select_keys` narrows the stored rows to some keys before they are reduced.
         """
-        parts = self._live_parts()
-        rows = select_keys(self._scan(parts)) if select_keys else self._scan(parts)
-        return self._reduce(rows) if len(parts) > 1 else rows
+        live = self._parts().live
+        rows = select_keys(self._scan(live)) if select_keys else self._scan(live)
+        return self._reduce(rows) if len(live) > 1 else rows
 
     def last_batch(self) -> DataFrame:
         """Only the rows that the last write stored."""
-        return self._scan(self._live_parts()[-1:])
-
-    def _live_parts(self) -> list[_Part]:
-        """The newest committed snapshot and the committed batches after it, oldest first."""
-        parts = []
-        for name in reversed(self._files.names(self.path)):
-            match = _PART_NAME.fullmatch(name)
-            if match and self._files.exists(f"{self.path}/{name}/{COMMIT_MARKER}"):
-                parts.append(_Part(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}"))
-                if parts[-1].is_snapshot:
-                    break
-        return parts[::-1]
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+        return self._scan(self._parts().live[-1:])
+
+    def _parts(self) -> _Parts:
+        """The newest committed snapshot is live, and so is every batch that it does not cover."""
+        names = list(filter(_PART_NAME.fullmatch, self._files.names(self.path)))
+        snapshots = (name for name in reversed(names) if "-snapshot-" in name)
+        snapshot = next(filter(self._is_committed, snapshots), None)
+        covered = set(self._marker(snapshot)["covers"]) if snapshot else set()
+        batches = (name for name in names if "-batch-" in name and name not in covered)
+        live = [*filter(self._is_committed, batches), *([snapshot] if snapshot else [])]
+        return _Parts(sorted(live), sorted(covered.intersection(names)))
+
+    def _is_committed(self, name: str) -> bool:
+        return self._files.exists(f"{self.path}/{name}/{COMMIT_MARKER}")
+
+    def _marker(self, name: str) -> dict:
+        return json.loads(self._files.read(f"{self.path}/{name}/{COMMIT_MARKER}"))
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        marker = self._files.read(f"{parts[-1].folder}/{COMMIT_MARKER}")
-        schema = StructType.fromJson(json.loads(marker))
-        return self.spark.read.schema(schema).parquet(*(part.folder for part in parts))
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if kind == "snapshot":
-            # What the previous snapshot superseded has by now had time to lose its readers.
-            self._files.discard_own_folders(keep=[part.folder for part in self._live_parts()])
+        schema = StructType.fromJson(self._marker(names[-1])["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _is_due_for_snapshot(self, live: list[str]) -> bool:
+        if len(live) <= MIN_OPEN_BATCHES:
+            return False
+        *smaller, largest = sorted(self._files.size(f"{self.path}/{name}") for name in live)
+        return sum(smaller) >= largest or len(smaller) >= MAX_OPEN_BATCHES
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int, parts: _Parts) -> None:
+        # What the previous snapshot superseded has by now had time to lose its readers.
+        self._files.discard_own_folders(keep=[f"{self.path}/{name}" for name in parts.live])
+        self._write(rows, batch_id, "snapshot", covers=parts.superseded + parts.live)
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str, covers: Sequence[str] = ()) -> None:
         folder = self._files.new_folder(self.path, f"{batch_id:012d}-{kind}")
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
         rows.write.mode("append").parquet(folder)
-        self._files.create(f"{folder}/{COMMIT_MARKER}", rows.schema.json().encode())
-
-    def _compact_if_due(self) -> None:
-        parts = self._live_parts()
-        if len(parts) <= MIN_OPEN_BATCHES:
-            return
-        oldest, *newer = (self._files.size(part.folder) for part in parts)
-        if sum(newer) >= oldest or len(newer) >= MAX_OPEN_BATCHES:
-            rows = self.read().hint("rebalance", *self._cluster_by)
-            self._write(rows, parts[-1].batch_id, "snapshot")
+        marker = {"schema": rows.schema.jsonValue(), "covers": covers}
+        self._files.create(f"{folder}/{COMMIT_MARKER}", json.dumps(marker).encode())

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ def stable_id(*parts) -> int:
 
 
 class ModelRegistry:
-    """Models under `<root>/<name>/<version>`. A name has one publisher at a time."""
+    """Models under `<root>/<name>/<version>`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,11 +39,13 @@ class ModelRegistry:
 
     def register(self, model: Model, name: str, run_id: int) -> int:
         """Publish the model as the name's next version. A restarted run gets its version back."""
-        version = self.version_of_run(name, run_id)
-        if version is None:
+        while (version := self.version_of_run(name, run_id)) is None:
             version = max(self.versions(name), default=0) + 1
             now = datetime.now(UTC).replace(tzinfo=None)
-            self._add(RegisteredModel(stable_id(name, version), name, version, now, model), run_id)
+            entry = RegisteredModel(stable_id(name, version), name, version, now, model)
+            # Another job may take the version first. The next number is tried then.
+            with suppress(FileExistsError):
+                self._add(entry, run_id)
         return version
 
     def adopt(self, catalog: Catalog) -> None:

@@ -34,8 +34,8 @@ class RunTable:
 
     def log(self, rows: DataFrame) -> None:
         """Record any number of runs, given as rows in the table's own form."""
-        batch_id = self._table.next_batch_id()
-        self._table.merge(rows.select(*_COLUMNS, F.lit(batch_id).alias("batch_id")), batch_id)
+        batch_id = F.lit(self._table.next_batch_id()).alias("batch_id")
+        self._table.merge(rows.select(*_COLUMNS, batch_id))
 
     def log_runs(self, experiment: str, runs: Iterable[RunRecord]) -> None:
         rows = []

@@ -1,9 +1,11 @@
 """Every query with a fixed result returns what its plain SQL statement returns."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskgrove.queries import csv_files, datasets, holdout, models, runs, serving
+from riskgrove.queries import csv_files, datasets, holdout, inputs, models, runs, serving
 from riskgrove.queries.equivalents import equivalent_sql
+from riskgrove.schema import ACCOUNT_COLUMNS, KEY
 from tests.support import assert_matches_sql
 
 QUERIES = [
@@ -56,3 +58,11 @@ QUERIES = [
 def test_query_matches_its_sql(spark, awkward_tables, query):
     result = query(spark, awkward_tables)
     assert_matches_sql(result, equivalent_sql(query.__name__), awkward_tables)
+
+
+def test_numeric_rows_match_their_sql(spark, awkward_tables):
+    exports = inputs.exports(spark, awkward_tables).numeric_rows(ACCOUNT_COLUMNS.headers, KEY)
+    folders = inputs.split_files(spark, awkward_tables).numeric_rows(ACCOUNT_COLUMNS.headers)
+    rows = exports.select(F.lit("/").alias("folder"), "*")
+    rows = rows.unionByName(folders, allowMissingColumns=True)
+    assert_matches_sql(rows, equivalent_sql("csv_rows"), awkward_tables)

@@ -1,6 +1,8 @@
 """Tables, dataset versions, models and run records: what survives a stop and a repeat."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -53,6 +55,29 @@ def test_batches_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_only_this_writers_superseded_folders_are_removed(spark, tmp_path):
+    BatchTable(spark, str(tmp_path)).replace(spark.range(1))
+    (earlier,), table = tmp_path.iterdir(), BatchTable(spark, str(tmp_path))
+    for rows in range(2, 6):
+        table.replace(spark.range(rows))
+    assert table.read().count() == 5
+    assert earlier.exists() and len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_slow_writers_batch_outlives_a_snapshot_made_meanwhile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MIN_OPEN_BATCHES", 2)
+    quick = BatchTable(spark, str(tmp_path))
+
+    def overtaken(rows):
+        for number in range(1, 5):
+            quick.merge(spark.range(number, number + 1))
+        return rows
+
+    BatchTable(spark, str(tmp_path), overtaken).merge(spark.range(1))
+    assert list(tmp_path.glob("*-snapshot-*"))
+    assert rows_of(quick.read()) == rows_of(spark.range(5))
+
+
 def test_a_dataset_version_is_written_once(spark, workspace):
     store = workspace.datasets
     assert store.register(spark.range(3), "a/b", "1", "first")
@@ -105,6 +130,12 @@ def test_each_run_registers_the_next_version_once(workspace, catalog, name):
         registry.get(name, 3)
 
 
+def test_runs_that_publish_at_once_get_different_versions(workspace, catalog):
+    publish = partial(workspace.registry.register, catalog.get("stump").model, "shared")
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(publish, range(4))) == [1, 2, 3, 4]
+
+
 def test_versions_follow_the_highest_adopted_one(workspace, catalog):
     workspace.registry.adopt(catalog)
     assert list(workspace.registry.catalog()) == list(catalog)
