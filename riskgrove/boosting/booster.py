@@ -105,27 +105,25 @@ class Booster:
     def _deepen(
         self, growing: _GrowingRound, joint: list[np.ndarray], axis: int, search: SplitSearch
     ) -> None:
+        """Add a level to one round's trees, whose leaves run along `axis` of the histograms."""
         other_axes = tuple(other for other in range(1, joint[0].ndim - 1) if other != axis)
-        leaves, numbers = {}, {}
+        open_leaves: dict[NodeKey, NodeHistogram] = {}
+        leaf_sums: list[list[np.ndarray]] = []
         for margin, tree in enumerate(growing.trees):
-            sums = joint[margin].sum(axis=other_axes)
+            by_leaf = joint[margin].sum(axis=other_axes).swapaxes(0, 1)
+            histograms = [NodeHistogram(sums, self._bins) for sums in by_leaf]
+            leaf_sums.append([histogram.total for histogram in histograms])
+            self._anticipate(joint[margin], axis, leaf_sums[margin])
             for place, number in enumerate(leaves_of(tree)):
-                leaves[margin, place] = NodeHistogram(sums[:, place], self._bins)
-                numbers[margin, place] = number
-        splits = search({key: leaves[key] for key in leaves if numbers[key] >= 2**growing.depth})
+                # A leaf above the lowest level has already failed to find a split.
+                if number >= 2**growing.depth:
+                    open_leaves[margin, place] = histograms[place]
 
+        splits = search(open_leaves)
         growing.depth += 1
-        for margin, tree in enumerate(growing.trees):
-            keys = [key for key in leaves if key[0] == margin]
-            sums = {numbers[key]: leaves[key].total for key in keys}
-            self._anticipate(joint[margin], axis, list(sums.values()))
-            tree = dict(tree)
-            for key in splits.keys() & keys:
-                number, split = numbers[key], splits[key]
-                tree[number] = Node(feature=split.feature, threshold=split.threshold)
-                tree[2 * number] = tree[2 * number + 1] = Node()
-                sums[2 * number], sums[2 * number + 1] = split.left, sums[number] - split.left
-            growing.trees[margin] = self._with_values(tree, sums)
+        for margin, (tree, sums) in enumerate(zip(growing.trees, leaf_sums)):
+            own_splits = [splits.get((margin, place)) for place in range(len(sums))]
+            growing.trees[margin] = self._grown(tree, sums, own_splits)
 
     def _anticipate(self, joint: np.ndarray, axis: int, leaf_sums: list[np.ndarray]) -> None:
         """Lower the residuals, to first order, by what this tree's leaves will take from them.
@@ -136,7 +134,15 @@ class Booster:
         steps = steps.reshape(-1, *[1] * (joint.ndim - axis - 1))
         joint[RESIDUAL] -= self.fit.model.learning_rate * steps * joint[WEIGHT]
 
-    def _with_values(self, tree: Tree, sums: dict[int, np.ndarray]) -> Tree:
+    def _grown(self, tree: Tree, leaf_sums: list[np.ndarray], splits: list[Split | None]) -> Tree:
+        """The tree with its leaves split, and every node's value and rows as of this pass."""
+        tree, sums = dict(tree), {}
+        for number, total, split in zip(leaves_of(tree), leaf_sums, splits):
+            sums[number] = total
+            if split is not None:
+                tree[number] = Node(feature=split.feature, threshold=split.threshold)
+                tree[2 * number] = tree[2 * number + 1] = Node()
+                sums[2 * number], sums[2 * number + 1] = split.left, total - split.left
         for number in sorted(tree.keys() - sums.keys(), reverse=True):
             sums[number] = sums[2 * number] + sums[2 * number + 1]
         return {

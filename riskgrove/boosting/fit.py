@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ MAX_CLASSES = 64
 MAX_WAVE_MARGINS = 32
 
 
+class _Census(NamedTuple):
+    """Each fit's training rows by label, its held-out rows, and the table's partitions."""
+
+    class_rows: list[Counter]
+    held_out_rows: Counter
+    partitions: int
+
+
 def fit(
     table: DataFrame,
     features: Sequence[str],
@@ -63,38 +72,55 @@ def fit_many(
         *(value.alias(f"x{position}") for position, value in enumerate(as_floats(features))),
         (all_finite(features) & column(label).isNotNull()).alias("usable"),
     )
-    class_rows, held_out_rows, partitions = _count_classes(rows, len(requests))
+    census = _take_census(rows, len(requests))
     label_type = table.schema[label].dataType.simpleString()
     starts = [
-        _starting_point(request, features, label_type, counts)
-        for request, counts in zip(requests, class_rows)
+        _starting_point(request, features, label_type, class_rows)
+        for request, class_rows in zip(requests, census.class_rows)
     ]
-
-    fits: list[Fit] = []
     widest = max((len(start.model.base_margins) for start in starts), default=1)
-    while len(fits) < len(requests):
-        wave = range(len(requests))[len(fits) :][: max(1, MAX_WAVE_MARGINS // widest)]
-        labels = constant_array((sorted(class_rows[no]) for no in wave), f"array<{label_type}>")
-        target = F.array_position(labels[F.col("fit_no") - wave[0]], F.col("target")) - 1
-        wave_rows = rows.where(F.col("fit_no").between(wave[0], wave[-1])).drop("usable")
-        # A held-out label that training never saw gets a position that no class has.
-        wave_rows = wave_rows.withColumn("target", F.pmod(target, MAX_CLASSES + 1))
-
-        counts = count_feature_values(wave_rows, partitions, len(wave))
-        boosters, stages = {}, {}
-        for no in wave:
-            params = requests[no].params
-            bins = Bins(counts[no], params.max_bins)
-            boosters[no] = Booster(requests[no], starts[no], bins, held_out_rows[no])
-            stages[no] = Stage(starts[no].model, bins, params.method == "exact")
-        row_count = sum(starts[no].train_rows + held_out_rows[no] for no in wave)
-        with Blocks(wave_rows, partitions, row_count, stages) as blocks:
-            _boost(blocks, boosters)
-        fits += [booster.fit for booster in boosters.values()]
+    wave_size = max(1, MAX_WAVE_MARGINS // widest)
+
+    fits = []
+    for first in range(0, len(requests), wave_size):
+        wave = range(first, min(first + wave_size, len(requests)))
+        fits += _fit_wave(_rows_of_wave(rows, wave, census), wave, requests, starts, census)
     return fits
 
 
+def _rows_of_wave(rows: DataFrame, wave: range, census: _Census) -> DataFrame:
+    """The rows of these fits, each with its label's position among its own fit's classes."""
+    label_type = rows.schema["target"].dataType.simpleString()
+    classes = constant_array((sorted(census.class_rows[no]) for no in wave), f"array<{label_type}>")
+    place = F.array_position(classes[F.col("fit_no") - wave[0]], F.col("target"))
+    # A held-out label that training never saw gets a position that no class has.
+    target = F.when(place > 0, place - 1).otherwise(MAX_CLASSES)
+    in_wave = rows.where(F.col("fit_no").between(wave[0], wave[-1]))
+    return in_wave.withColumn("target", target).drop("usable")
+
+
+def _fit_wave(
+    rows: DataFrame,
+    wave: range,
+    requests: Sequence[FitRequest],
+    starts: Sequence[Fit],
+    census: _Census,
+) -> list[Fit]:
+    counts = count_feature_values(rows, census.partitions, len(wave))
+    boosters, stages = {}, {}
+    for no in wave:
+        params = requests[no].params
+        bins = Bins(counts[no], params.max_bins)
+        boosters[no] = Booster(requests[no], starts[no], bins, census.held_out_rows[no])
+        stages[no] = Stage(starts[no].model, bins, exact=params.method == "exact")
+    row_count = sum(starts[no].train_rows + census.held_out_rows[no] for no in wave)
+    with Blocks(rows, census.partitions, row_count, stages) as blocks:
+        _boost(blocks, boosters)
+    return [booster.fit for booster in boosters.values()]
+
+
 def _boost(blocks: Blocks, boosters: Mapping[int, Booster]) -> None:
+    """Pass over the blocks until every fit is done. When all wait, their segment is over."""
     while running := {no: booster for no, booster in boosters.items() if not booster.done}:
         stages = {no: stage for no, booster in running.items() if (stage := booster.next_stage())}
         if not stages:
@@ -106,8 +132,7 @@ def _boost(blocks: Blocks, boosters: Mapping[int, Booster]) -> None:
             running[no].absorb(totals[no], exact if stage.exact else binned_splits)
 
 
-def _count_classes(rows: DataFrame, fits: int) -> tuple[list[Counter], Counter, int]:
-    """Each fit's training rows by label, its held-out rows, and the number of partitions."""
+def _take_census(rows: DataFrame, fits: int) -> _Census:
     groups = (
         rows.withColumn("task", F.spark_partition_id())
         .where(F.col("fit_no").between(0, fits - 1))
@@ -128,7 +153,8 @@ def _count_classes(rows: DataFrame, fits: int) -> tuple[list[Counter], Counter,
             held_out_rows[group["fit_no"]] += group["rows"]
         else:
             class_rows[group["fit_no"]][group["target"]] += group["rows"]
-    return class_rows, held_out_rows, 1 + max((group["last_task"] for group in found), default=0)
+    partitions = 1 + max((group["last_task"] for group in found), default=0)
+    return _Census(class_rows, held_out_rows, partitions)
 
 
 def _starting_point(

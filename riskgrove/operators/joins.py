@@ -18,14 +18,18 @@ MAX_SALTED_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Inner or left join to a lookup that has one row per key.
 
     The lookup is measured first, so pass a stored or checkpointed table. A small one is
     broadcast and `rows` stay where they are. A large one is shuffled, with the hot keys salted.
     """
-    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if _size_in_bytes(lookup) <= (max_broadcast_bytes or MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, list(on), how)
 

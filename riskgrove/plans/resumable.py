@@ -34,7 +34,7 @@ def fit_resumable(
     """Fit, or finish the fit that was begun in `folder`. It ends as an unbroken fit would.
 
     `should_stop` can end an attempt early, for instance when its time is up. Resuming with other
-    settings or other rows is an error.
+    settings or other rows is an error. A fit that is already finished is returned as it was saved.
     """
     spark = table.sparkSession
     saved = _last_save(spark, folder, params)
