@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgrove.functions.columns import with_interval
+from riskgrove.functions.columns import constant_array, with_interval
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 1 << 14
@@ -44,6 +44,20 @@ def range_bounds(rows: DataFrame, position: Column) -> list[float]:
     return sorted(set(positions.approxQuantile("position", shares, 0.25 / ranges)))
 
 
+def with_joint_position(rows: DataFrame, name: str, first: Column, second: Column) -> DataFrame:
+    """Add one number that never falls along the order of the doubles `first` and then `second`.
+
+    A value of `first` that many rows share is one of its range bounds. Those rows are told apart
+    by the ranges of `second`, so that `running_totals` can spread them over tasks.
+    """
+    coarse, fine = range_bounds(rows, first), range_bounds(rows, second)
+    rows = with_interval(with_interval(rows, "_coarse", first, coarse), "_fine", second, fine)
+    is_bound = first == F.get(constant_array(coarse, "double"), "_coarse")
+    within = F.when(is_bound, F.col("_fine") + 1).otherwise(0)
+    position = F.col("_coarse") * (len(fine) + 2) + within
+    return rows.withColumn(name, position).drop("_coarse", "_fine")
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],

@@ -98,6 +98,7 @@ def prediction_shift(table: DataFrame, catalog: Catalog) -> DataFrame:
         "pair_no int, model_name string, old_version int, new_version int, "
         "old_classes array<string>, new_classes array<string>",
     )
+    # `described` has at most one row per name in the catalog.
     return moves.join(F.broadcast(described), "pair_no").selectExpr(
         "model_name",
         "old_classes[old_class] AS old_prediction",

@@ -103,6 +103,7 @@ def fit_per_group(
     groups = collect_bounded(sizes, MAX_MODELS, "groups to fit")
     names = sorted(row[group] for row in groups if 0 < row["defaults"] < row["rows"])
     numbers = local_table(table.sparkSession, enumerate(names), f"_fit_no int, {group} string")
+    # There are at most MAX_MODELS groups.
     numbered = table.join(F.broadcast(numbers), group)
     fits = fit_many(numbered, features, label, [FitRequest(params)] * len(names), F.col("_fit_no"))
 

@@ -11,11 +11,10 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        # A failed task is tried again, as it would be on a cluster.
         "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving shows up any step that treats zoneless times as local ones.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgrove.operators import joins
-from riskgrove.operators.ordered import range_bounds, running_totals
+from riskgrove.operators.ordered import range_bounds, running_totals, with_joint_position
 from riskgrove.queries import csv_files, holdout, models, runs, serving
 from riskgrove.sources.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, plan_of
@@ -41,6 +41,14 @@ def test_running_totals_do_not_depend_on_the_ranges(spark, bounds):
     assert_same_rows(totals.select(*table.columns, "total_amount", "running_amount"), expected)
 
 
+def test_rows_tied_on_the_first_order_column_are_still_spread(spark):
+    moment = F.when(F.col("id").between(20_000, 40_000), 30_000).otherwise(60_000 - F.col("id"))
+    rows = spark.range(60_000).select(moment.cast("double").alias("moment"), "id")
+    placed = with_joint_position(rows, "position", F.col("moment"), F.col("id").cast("double"))
+    positions = placed.toPandas().sort_values(["moment", "id"]).position
+    assert positions.is_monotonic_increasing and positions.value_counts().max() < 4_000
+
+
 def test_ranges_follow_crowded_values(spark):
     crowded = spark.range(50_000).select((0.5 + F.col("id") * 1e-14).alias("score"))
     assert len(range_bounds(crowded, F.col("score"))) == 31
