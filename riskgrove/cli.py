@@ -149,7 +149,7 @@ def stream(workspace: Workspace, args: Arguments) -> None:
         parquet_stream(spark, folder, columns) if columns else export_stream(spark, folder)
         for folder, columns in zip(args.sources, schemas)
     ]
-    models = [workspace.registry.catalog()] if schema.REQUESTS_SCHEMA in schemas else []
+    models = [workspace.registry.catalog] if schema.REQUESTS_SCHEMA in schemas else []
     job_class(spark, args.output, *models).start(*sources, every=args.every).awaitTermination()
 
 

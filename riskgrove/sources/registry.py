@@ -4,6 +4,7 @@ import hashlib
 import json
 from contextlib import suppress
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,8 @@ class ModelRegistry:
         self.spark = spark
         self.root = root
         self._files = Files(spark, root)
+        # A version never changes, so it is read from its folder only once.
+        self._entry = cache(self._load)
 
     def versions(self, name: str) -> list[int]:
         """The name's versions, lowest first."""
@@ -60,10 +63,7 @@ class ModelRegistry:
         if not versions:
             which = "" if version is None else f" in version {version}"
             raise LookupError(f"no model {name!r} is registered{which}")
-        record = self._record(name, versions[-1])
-        registered_at = datetime.fromisoformat(record["registered_at"])
-        model = load_model(self.spark, self._folder(name, versions[-1]))
-        return RegisteredModel(record["model_id"], name, versions[-1], registered_at, model)
+        return self._entry(name, versions[-1])
 
     def catalog(self) -> Catalog:
         """Every version of every name, ready for scoring."""
@@ -76,6 +76,12 @@ class ModelRegistry:
     def _record(self, name: str, version: int) -> dict:
         return json.loads(self._files.read(f"{self._folder(name, version)}/registration.json"))
 
+    def _load(self, name: str, version: int) -> RegisteredModel:
+        record = self._record(name, version)
+        registered_at = datetime.fromisoformat(record["registered_at"])
+        model = load_model(self.spark, self._folder(name, version))
+        return RegisteredModel(record["model_id"], name, version, registered_at, model)
+
     def _add(self, entry: RegisteredModel, run_id: int | None) -> None:
         record = {
             "model_id": entry.model_id,

@@ -6,15 +6,20 @@ Writes carry the micro-batch's id, so a batch that is replayed after a stop is a
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskgrove.operators.joins import join_lookup
+from riskgrove.sources.catalog import Catalog
 
 FILES_PER_BATCH = 1_000
 
+# A fixed catalog, or a function such as `ModelRegistry.catalog` that is asked anew for each batch.
+Models = Catalog | Callable[[], Catalog]
+
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
@@ -59,3 +64,14 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output, read from its tables."""
+
+
+class ScoringJob(StreamJob):
+    """A streaming job that scores requests with registered models."""
+
+    def __init__(self, spark: SparkSession, folder: str, models: Models):
+        super().__init__(spark, folder)
+        self._models = models
+
+    def current_catalog(self) -> Catalog:
+        return self._models() if callable(self._models) else self._models

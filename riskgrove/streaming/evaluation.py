@@ -17,34 +17,26 @@ from riskgrove.operators.monitoring import (
 from riskgrove.operators.ordered import latest_per_key
 from riskgrove.operators.requests import default_margins, model_id, once_per_request
 from riskgrove.sources.batch_table import BatchTable
-from riskgrove.sources.catalog import Catalog
 from riskgrove.sources.scratch import checkpoint
-from riskgrove.streaming.base import StreamJob, rows_with_keys
+from riskgrove.streaming.base import Models, ScoringJob, StreamJob, rows_with_keys
 
 
-class OutcomeMatching(StreamJob):
+class OutcomeMatching(ScoringJob):
     """Labels scored requests with the payment reports for the following month.
 
     Both sides are stored, so either may come first. Each batch's new requests are matched with
     the stored reports, and its new reports with the stored requests. The last report wins.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+    def __init__(self, spark: SparkSession, folder: str, models: Models):
+        super().__init__(spark, folder, models)
         self.requests = BatchTable(spark, f"{folder}/requests", once_per_request, ["due_month"])
         self.reports = BatchTable(spark, f"{folder}/reports", last_reports, ["due_month"])
         self.labelled = BatchTable(spark, f"{folder}/labelled", self._last_label)
 
     def writer(self, requests: DataFrame, outcomes: DataFrame) -> DataStreamWriter:
-        margins = default_margins(requests.where(F.isnotnull("account_id")), self.catalog)
-        scored = with_due_month(margins).select(
-            *OUTCOME_KEY,
-            "request_id",
-            model_id(self.catalog),
-            sigmoid(F.col("margin")).alias("probability"),
-        )
-        both = scored.unionByName(usable_reports(outcomes), allowMissingColumns=True)
+        keyed = requests.where(F.isnotnull("account_id"))
+        both = keyed.unionByName(usable_reports(outcomes), allowMissingColumns=True)
         return both.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
@@ -53,9 +45,14 @@ class OutcomeMatching(StreamJob):
         )
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(batch)
-        requests = batch.where(F.isnotnull("request_id")).drop(*REPORT_ORDER, "defaulted")
-        reports = batch.where(F.isnull("request_id")).drop("request_id", "model_id", "probability")
+        catalog, is_request = self.current_catalog(), F.isnotnull("request_id")
+        requests = with_due_month(default_margins(batch.where(is_request), catalog)).select(
+            *OUTCOME_KEY,
+            "request_id",
+            model_id(catalog),
+            sigmoid(F.col("margin")).alias("probability"),
+        )
+        reports = batch.where(~is_request).select(*OUTCOME_KEY, *REPORT_ORDER, "defaulted")
         self.requests.merge(requests, batch_id)
         self.reports.merge(reports, batch_id)
 

@@ -8,9 +8,8 @@ from riskgrove.functions.probability import sigmoid
 from riskgrove.operators import requests as scoring
 from riskgrove.operators.ordered import latest_per_key
 from riskgrove.sources.batch_table import BatchTable
-from riskgrove.sources.catalog import Catalog
 from riskgrove.sources.scratch import checkpoint
-from riskgrove.streaming.base import StreamJob, rows_with_keys
+from riskgrove.streaming.base import Models, ScoringJob, rows_with_keys
 
 
 class RequestLog(BatchTable):
@@ -36,37 +35,42 @@ class RequestLog(BatchTable):
         self.merge(requests.drop("requested_at"), batch_id)
 
 
-class RequestScoring(StreamJob):
+class RequestScoring(ScoringJob):
     """Answers every request exactly once, with the models registered when it was made."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+    def __init__(self, spark: SparkSession, folder: str, models: Models):
+        super().__init__(spark, folder, models)
         self.answers = RequestLog(spark, f"{folder}/answers")
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
-        results = scoring.score_deliveries(requests, self.catalog, as_of="requested_at")
-        return results.writeStream.foreachBatch(self._answer)
+        return requests.writeStream.foreachBatch(self._answer)
 
     def result(self) -> DataFrame:
         return self.answers.read().drop("request_day")
 
     def _answer(self, batch: DataFrame, batch_id: int) -> None:
-        answers = scoring.answers(scoring.once_per_request(batch), self.catalog)
+        catalog = self.current_catalog()
+        results = scoring.score_deliveries(batch, catalog, as_of="requested_at")
+        answers = scoring.answers(scoring.once_per_request(results), catalog)
         self.answers.add_unseen(answers, batch_id)
 
 
-class LatestScores(StreamJob):
+class LatestScores(ScoringJob):
     """Keeps each account's default probability from its newest request to each model name."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+    def __init__(self, spark: SparkSession, folder: str, models: Models):
+        super().__init__(spark, folder, models)
         self.scores = BatchTable(spark, f"{folder}/scores", self._newest, cluster_by=["account_id"])
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
-        catalog = self.catalog
-        scored = scoring.default_margins(requests.where(F.isnotnull("account_id")), catalog).select(
+        return requests.writeStream.foreachBatch(self._upsert)
+
+    def result(self) -> DataFrame:
+        return self.scores.read()
+
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        catalog = self.current_catalog()
+        scored = scoring.default_margins(batch.where(F.isnotnull("account_id")), catalog).select(
             "account_id",
             scoring.model_field(catalog, lambda entry: entry.name, "string").alias("model_name"),
             "request_id",
@@ -74,37 +78,34 @@ class LatestScores(StreamJob):
             scoring.model_field(catalog, lambda entry: entry.version, "int").alias("model_version"),
             sigmoid(F.col("margin")).alias("probability"),
         )
-        return scored.writeStream.foreachBatch(self.scores.merge)
-
-    def result(self) -> DataFrame:
-        return self.scores.read()
+        self.scores.merge(scored, batch_id)
 
     @staticmethod
     def _newest(scores: DataFrame) -> DataFrame:
         return latest_per_key(scores, ["account_id", "model_name"], ["requested_at", "request_id"])
 
 
-class DailyScores(StreamJob):
+class DailyScores(ScoringJob):
     """Keeps each model's requests, flags and mean risk per day. Late requests revise their day."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+    def __init__(self, spark: SparkSession, folder: str, models: Models):
+        super().__init__(spark, folder, models)
         self.counted = RequestLog(spark, f"{folder}/counted")
         self.days = BatchTable(spark, f"{folder}/days", self._summed, cluster_by=["request_day"])
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
-        scored = scoring.default_margins(requests, self.catalog).select(
-            "request_id", "requested_at", scoring.model_id(self.catalog), "margin"
-        )
-        return scored.writeStream.foreachBatch(self._count)
+        return requests.writeStream.foreachBatch(self._count)
 
     def result(self) -> DataFrame:
         mean = F.col("summed_probability") / F.col("requests")
         return self.days.read().withColumn("mean_probability", mean).drop("summed_probability")
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        self.counted.add_unseen(scoring.once_per_request(batch), batch_id)
+        catalog = self.current_catalog()
+        scored = scoring.default_margins(batch, catalog).select(
+            "request_id", "requested_at", scoring.model_id(catalog), "margin"
+        )
+        self.counted.add_unseen(scoring.once_per_request(scored), batch_id)
         additions = self.counted.last_batch().select(
             "model_id",
             "request_day",

@@ -143,6 +143,28 @@ def test_stream_command(spark, awkward_tables, catalog, scored, workspace, tmp_p
     assert days.selectExpr("sum(requests)").first()[0] == scored.count()
 
 
+def test_a_running_stream_takes_up_a_new_version(
+    spark, awkward_tables, catalog, workspace, tmp_path
+):
+    table = read_table(spark, awkward_tables, "score_requests")
+    landing, stump = tmp_path / "landing", catalog.get("stump").model
+    landing.mkdir()
+    job = LatestScores(spark, str(tmp_path / "job"), workspace.registry.catalog)
+    query = job.start(parquet_stream(spark, str(landing), schema.REQUESTS_SCHEMA), every="1 second")
+    try:
+        for request_id in (0, 1):
+            version = workspace.registry.register(stump, "stump", run_id=request_id)
+            arrival = tmp_path / f"{request_id}.parquet"
+            pq.write_table(table.where(F.col("request_id") == request_id).toArrow(), arrival)
+            arrival.rename(landing / arrival.name)
+            # The first wait may end on a look at the folder that came just before the file did.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().first().model_version == version
+    finally:
+        query.stop()
+
+
 def test_each_export_is_loaded_once(spark, tmp_path):
     # Made-up exports, each with two equal usable rows, a short row and a wrongly quoted line.
     row = "7,100" + ",2" * 22 + ",1"
