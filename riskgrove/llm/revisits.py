@@ -56,15 +56,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Repeated responses count once, while a repeated revisit keeps its rows. Null headers are no
     headers, other columns are not read, and an empty table gives no rows.
 
-    The as-of join runs on headers alone, in ranges of URL and time. A body is then sent once to each
-    range that wants it, so a URL with a great share of all revisits is spread over many tasks.
+    The as-of join runs on headers alone, in ranges of URL and time, and the bodies are shuffled
+    once. A body that several ranges want is sent to each of them, so a URL with a great share of
+    all revisits is spread over many tasks.
     """
-    kind, status, profile = F.col("record_type"), F.col("status"), F.col("profile")
-    is_revisit = (kind == "revisit") & F.coalesce(profile.endswith(NOT_MODIFIED_PROFILE), status == 304)
+    kind, status = F.col("record_type"), F.col("status")
+    not_modified = F.coalesce(F.col("profile").endswith(NOT_MODIFIED_PROFILE), status == 304)
+    is_revisit = (kind == "revisit") & not_modified
     is_full = (kind == "response") & (status == 200) & F.isnull("truncated") & F.isnull("error")
     headers = F.coalesce("headers", F.array().cast(HEADERS)).alias("headers")
-    content = F.xxhash64("url", "headers", "payload_digest", "body").alias("content")
-    identity = F.struct("captured_at", "record_id", content)
+    revisit = F.struct("record_id", "url", headers, "payload_digest")
+    identity = F.struct(
+        F.col("captured_at").alias("response_captured_at"),
+        F.col("record_id").alias("response_id"),
+        F.xxhash64("record_id", "url", "headers", "payload_digest", "body").alias("content"),
+    )
 
     events = stored(
         records.where(is_revisit | is_full).select(
@@ -73,7 +79,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             (kind == "response").alias("is_response"),
             F.monotonically_increasing_id().alias("serial"),
             F.when(is_full & F.isnotnull("captured_at"), identity).alias("response"),
-            F.when(is_revisit, F.struct("record_id", "url", headers, "payload_digest")).alias("new"),
+            F.when(is_revisit, revisit).alias("new"),
         )
     )
 
@@ -83,23 +89,37 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matches = stored(
         with_latest(in_ranges(placed, "canonical_url", order), "canonical_url", order, "response")
         .where(~F.col("is_response"))
-        .select("canonical_url", "captured_at", "new", "latest", "range")
+        .select("canonical_url", "captured_at", "new", "latest.*", "range")
     )
 
-    wanted = matches.where(F.isnotnull("latest")).select("latest", "range").distinct()
+    # At most one response is wanted across each border, so this has under two rows for each range.
+    key = ["response_captured_at", "content"]
+    shared = F.broadcast(
+        stored(
+            matches.where(F.isnotnull("content"))
+            .groupBy(key)
+            .agg(F.collect_set("range").alias("ranges"))
+            .where(F.size("ranges") > 1)
+            .select(*key, F.explode("ranges").alias("salt"))
+        )
+    )
+    old = F.struct(headers, "payload_digest", "body").alias("old")
     responses = (
         records.where(is_full)
-        .select(identity.alias("latest"), F.struct(headers, "payload_digest", "body").alias("old"))
-        .join(wanted.hint("shuffle_hash"), "latest")
-        .dropDuplicates(["latest", "range"])
+        .select(*(identity[name].alias(name) for name in key), old)
+        .join(shared, key, "left")
+        .fillna({"salt": -1})
+        .dropDuplicates([*key, "salt"])
     )
-    return _judged(matches.join(responses, ["latest", "range"], "left"))
+    salted = matches.join(shared.withColumn("range", F.col("salt")), [*key, "range"], "left")
+    salt = F.when(F.isnull("content"), F.col("range")).otherwise(F.coalesce("salt", F.lit(-1)))
+    return _judged(salted.withColumn("salt", salt).join(responses, [*key, "salt"], "left"))
 
 
 def _judged(pairs: DataFrame) -> DataFrame:
     old, new, check = F.col("old"), F.col("new"), F.col("check")
     outcome = (
-        F.when(F.isnull("latest"), "no_response")
+        F.when(F.isnull("content"), "no_response")
         .when(F.isnull(check), "unverified")
         .when(check["agrees"], "resolved")
         .otherwise("changed")
@@ -111,8 +131,8 @@ def _judged(pairs: DataFrame) -> DataFrame:
         "captured_at",
         outcome.alias("outcome"),
         check["name"].alias("validator"),
-        F.col("latest.record_id").alias("response_id"),
-        F.col("latest.captured_at").alias("response_captured_at"),
+        "response_id",
+        "response_captured_at",
         F.when(check["agrees"], 200).alias("status"),
         F.when(check["agrees"], _merged_headers(old["headers"], new["headers"])).alias("headers"),
         F.when(check["agrees"], old["body"]).alias("body"),
@@ -126,9 +146,9 @@ def _validator_check(old: Column, new: Column) -> Column:
         return F.get(F.filter(record["headers"], lambda h: F.lower(h["name"]) == name), 0)["value"]
 
     # A weak tag on the 304 also confirms the strong tag of the same value, but not the reverse.
-    same_tag = let(header(old, "etag"), lambda t: header(new, "etag").isin(t, F.concat(F.lit("W/"), t)))
+    tag = header(old, "etag")
     checks = {
-        "etag": same_tag,
+        "etag": header(new, "etag").isin(tag, F.concat(F.lit("W/"), tag)),
         "payload-digest": F.lower(old["payload_digest"]) == F.lower(new["payload_digest"]),
         "last-modified": header(old, "last-modified") == header(new, "last-modified"),
     }
