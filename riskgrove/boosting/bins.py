@@ -1,7 +1,8 @@
 """Cut every feature into at most 256 bins, so that a training value takes one byte.
 
 The cuts come from exact counts over all rows. Unlike a sample or a quantile sketch, these do not
-depend on how the rows are ordered or partitioned, so a fit can be repeated and resumed.
+depend on how the rows are ordered or partitioned, so a fit can be repeated and resumed. Where
+outliers make the first count too coarse, the crowded stretches are counted again more finely.
 """
 
 from collections.abc import Sequence
@@ -40,6 +41,27 @@ def merge_counts(first: ValueCounts, second: ValueCounts) -> ValueCounts:
     return _condensed(ValueCounts(shift, low[order], high[order], rows[order]))
 
 
+def crowded(counts: ValueCounts) -> ValueCounts:
+    """The buckets of several values that hold more rows than a bin should.
+
+    There are fewer than MAX_BINS, so a count of only their values tells at least four more bits.
+    """
+    full = (counts.low < counts.high) & (counts.rows > counts.rows.sum() / MAX_BINS)
+    return ValueCounts(counts.shift, *(field[full] for field in counts[1:]))
+
+
+def is_within(values: np.ndarray, buckets: ValueCounts) -> np.ndarray:
+    return buckets.low.searchsorted(values, "right") > buckets.high.searchsorted(values, "left")
+
+
+def refined(counts: ValueCounts, finer: ValueCounts) -> ValueCounts:
+    """`counts` with its crowded buckets replaced by `finer`, the count of the values in them."""
+    kept = ~is_within(counts.low, crowded(counts))
+    low, high, rows = (np.r_[old[kept], new] for old, new in zip(counts[1:], finer[1:]))
+    order = low.argsort()
+    return ValueCounts(finer.shift, low[order], high[order], rows[order])
+
+
 def _condensed(counts: ValueCounts) -> ValueCounts:
     bits, shift = counts.low.view(np.uint32), counts.shift
     while np.count_nonzero(np.diff(bits >> shift)) >= MAX_BUCKETS:
@@ -56,7 +78,8 @@ def _grouped(counts: ValueCounts, groups: np.ndarray) -> ValueCounts:
 class Bins:
     """The bins of all features in one sequence, with the lowest and highest value seen in each.
 
-    A feature with at most `max_bins` values gets a bin for each. Others get equally full bins.
+    A feature with at most `max_bins` values gets a bin for each. Others get bins as equally full
+    as their repeated values allow, provided that no bucket of their counts is `crowded`.
     """
 
     def __init__(self, features: Sequence[ValueCounts], max_bins: int):

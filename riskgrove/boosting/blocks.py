@@ -22,7 +22,10 @@ from riskgrove.boosting.bins import (
     Bins,
     ValueCounts,
     count_values,
+    crowded,
+    is_within,
     merge_counts,
+    refined,
 )
 from riskgrove.boosting.partials import merge_partitions
 from riskgrove.boosting.trees import (
@@ -45,6 +48,8 @@ MIN_TASK_SIZE, MAX_TASK_SIZE = 40_000, 4_000_000
 # The planes of a histogram. Only the exact search asks for the last.
 ROWS, RESIDUAL, WEIGHT, POSITIVE_RESIDUAL = range(4)
 
+_ByFeature = dict[int, ValueCounts]
+
 
 class Block(NamedTuple):
     """Rows of one fit. Held-out rows have no `codes`, and most training rows need no `values`."""
@@ -163,10 +168,19 @@ class Blocks:
     """The cached table of blocks. As a context manager it frees the cache at the end."""
 
     def __init__(
-        self, rows: DataFrame, partitions: int, row_count: int, stages: Mapping[int, Stage]
+        self,
+        rows: DataFrame,
+        partitions: int,
+        row_count: int,
+        stages: Mapping[int, Stage],
+        shared: bool = False,
     ):
-        """Pack `rows`, which hold `fit_no`, `held_out`, `target` and then the features."""
-        size = row_count * max(len(stage.model.base_margins) for stage in stages.values())
+        """Pack `rows`, which hold `fit_no`, `held_out`, `target` and then the features.
+
+        `shared` rows serve every fit. They are stored once, with one set of leaf sums for each.
+        """
+        margins = [len(stage.model.base_margins) for stage in stages.values()]
+        size = row_count * (sum(margins) if shared else max(margins))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, size // MIN_TASK_SIZE), math.ceil(size / MAX_TASK_SIZE))
         task_rows = math.ceil(row_count / tasks)
@@ -178,10 +192,11 @@ class Blocks:
             for number, (fit_no, held_out, targets, values) in chunks:
                 stage, matrix = stages[fit_no], values.astype(np.float64)
                 zeros = np.zeros((len(stage.model.base_margins), len(targets)))
-                sums = add_trees(zeros, stage.model.trees, matrix)
+                users = stages if shared else [fit_no]
+                sums = {no: add_trees(zeros, stages[no].model.trees, matrix) for no in users}
                 codes = stage.bins.encode(values[:0] if held_out else values)
                 kept = matrix if held_out or stage.exact else matrix[:0]
-                batch = _to_batch(Block(fit_no, held_out, targets, sums, codes, kept))
+                batch = _to_batch(Block(fit_no, held_out, targets, zeros, codes, kept), sums)
                 yield batch.append_column("task", pa.array([number % tasks], pa.int32()))
 
         self._tasks = tasks
@@ -211,9 +226,10 @@ class Blocks:
         """Add the stages' trees to the stored leaf sums, and let go of all other fits' rows."""
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in read_blocks(batches):
-                if block.fit_no in stages:
-                    yield _to_batch(block._replace(leaf_sums=stages[block.fit_no].leaf_sums(block)))
+            for views in _stored_blocks(batches):
+                sums = {v.fit_no: stages[v.fit_no].leaf_sums(v) for v in views if v.fit_no in stages}
+                if sums:
+                    yield _to_batch(views[0], sums)
 
         updated = checkpoint(self.table.mapInArrow(update, "block binary"))
         self.table.unpersist()
@@ -223,29 +239,56 @@ class Blocks:
 def count_feature_values(
     rows: DataFrame, partitions: int, fits: int
 ) -> dict[int, list[ValueCounts]]:
-    """Per fit and feature, the counts that its bins are cut from. `rows` are as for `Blocks`."""
+    """Per fit and feature, the counts that its bins are cut from. `rows` are as for `Blocks`.
+
+    Further passes, at most eight and mostly none, count again inside the buckets that are crowded.
+    """
+    size = fits * len(rows.columns) * MAX_COUNTS_BYTES
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[ValueCounts]]]:
-        for fit_no, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
-            yield fit_no, [count_values(feature) for feature in values]
+    def count(only: Mapping[int, _ByFeature] | None) -> dict[int, _ByFeature]:
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _ByFeature]]:
+            for fit_no, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
+                wanted = enumerate(values)
+                if only is not None:
+                    wanted = ((f, values[f][is_within(values[f], b)]) for f, b in only[fit_no].items())
+                yield fit_no, {feature: count_values(some) for feature, some in wanted if len(some)}
 
-    def merge(first: list[ValueCounts], second: list[ValueCounts]) -> list[ValueCounts]:
-        return list(map(merge_counts, first, second))
+        return merge_partitions(rows.where("NOT held_out"), partitions, size, summarize, _add_counts)
 
-    size = fits * len(rows.columns) * MAX_COUNTS_BYTES
-    return merge_partitions(rows.where("NOT held_out"), partitions, size, summarize, merge)
+    counts = count(None)
+    while any((wanted := {no: _crowded_features(own) for no, own in counts.items()}).values()):
+        for no, finer in count(wanted).items():
+            counts[no] |= {feature: refined(counts[no][feature], finer[feature]) for feature in finer}
+    return {no: list(own.values()) for no, own in counts.items()}
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for views in _stored_blocks(batches):
+        yield from views
+
+
+def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Block]]:
+    """Each stored block, as each of the fits that use it sees it."""
     for batch in batches:
         for packed in batch["block"]:
-            block = Block(*pickle.loads(packed.as_buffer()))
-            yield block._replace(values=block.values.astype(np.float64))
+            held_out, targets, sums, codes, values = pickle.loads(packed.as_buffer())
+            wide = values.astype(np.float64)
+            yield [Block(no, held_out, targets, own, codes, wide) for no, own in sums.items()]
+
+
+def _to_batch(rows: Block, leaf_sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    fields = (rows.held_out, rows.targets, leaf_sums, rows.codes, rows.values.astype(np.float32))
+    return pa.record_batch({"block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _crowded_features(counts: _ByFeature) -> _ByFeature:
+    buckets = {feature: crowded(own) for feature, own in counts.items()}
+    return {feature: own for feature, own in buckets.items() if len(own.rows)}
 
 
-def _to_batch(block: Block) -> pa.RecordBatch:
-    narrow = block._replace(values=block.values.astype(np.float32))
-    return pa.record_batch({"block": [pickle.dumps(tuple(narrow), pickle.HIGHEST_PROTOCOL)]})
+def _add_counts(first: _ByFeature, second: _ByFeature) -> _ByFeature:
+    both = first.keys() & second.keys()
+    return first | second | {feature: merge_counts(first[feature], second[feature]) for feature in both}
 
 
 def _add_totals(first: Totals, second: Totals) -> Totals:

@@ -14,9 +14,6 @@ from riskgrove.boosting.trees import Node, Tree, leaves_of
 # After this many rounds no tree is left growing, and the rows' leaf sums are stored anew.
 SEGMENT_ROUNDS = 20
 
-# The leaves of trees that grow side by side combine into 8 cells at this depth, but 64 at the next.
-MAX_STAGGERED_DEPTH = 3
-
 # A node whose weights sum to less than this outputs 0.
 MIN_WEIGHT = 1e-150
 
@@ -76,8 +73,7 @@ class Booster:
             self.fit = replace(self.fit, model=replace(self.fit.model, trees=trees))
 
     def _has_room(self) -> bool:
-        staggered = self._params.method == "staggered"
-        return not self._growing or (staggered and self._params.max_depth <= MAX_STAGGERED_DEPTH)
+        return not self._growing or self._params.method == "staggered"
 
     def _growing_by_margin(self) -> list[tuple[Tree, ...]]:
         return list(zip(*(growing.trees for growing in self._growing)))

@@ -27,11 +27,12 @@ MAX_WAVE_MARGINS = 32
 
 
 class _Census(NamedTuple):
-    """Each fit's training rows by label, its held-out rows, and the table's partitions."""
+    """Each fit's training rows by label and its held-out rows, which all fits may have `shared`."""
 
     class_rows: list[Counter]
     held_out_rows: Counter
     partitions: int
+    shared: bool
 
 
 def fit(
@@ -48,7 +49,7 @@ def fit(
     null label, a feature that is not finite, or a single class is an error.
     """
     requests = [FitRequest(params, **options)]
-    return fit_many(table, features, label, requests, F.lit(0), held_out)[0]
+    return fit_many(table, features, label, requests, held_out=held_out)[0]
 
 
 def fit_many(
@@ -56,23 +57,27 @@ def fit_many(
     features: Sequence[str],
     label: str,
     requests: Sequence[FitRequest],
-    fit_no: Column,
+    fit_no: Column | None = None,
     held_out: Column | None = None,
 ) -> list[Fit]:
     """Fit one model per request, each on the rows whose `fit_no` is the request's position.
 
     `fit_no` may be an `explode`, to give a row to several models. Every model has its own bins
     and its rows are spread over many tasks, but all models advance in the same Spark jobs.
+    Without `fit_no`, all models get all rows, which are binned and stored only once.
     """
     require_trainable(table, features, label)
+    shared = fit_no is None
+    if shared and len({(r.params.max_bins, r.params.method == "exact") for r in requests}) > 1:
+        raise ValueError("fits that share their rows must agree in max_bins and in being exact")
     rows = table.select(
-        fit_no.alias("fit_no"),
+        F.lit(0 if shared else fit_no).alias("fit_no"),
         F.lit(False if held_out is None else held_out.eqNullSafe(True)).alias("held_out"),
         column(label).alias("target"),
         *(value.alias(f"x{position}") for position, value in enumerate(as_floats(features))),
         (all_finite(features) & column(label).isNotNull()).alias("usable"),
     )
-    census = _take_census(rows, len(requests))
+    census = _take_census(rows, len(requests), shared)
     label_type = table.schema[label].dataType.simpleString()
     starts = [
         _starting_point(request, features, label_type, class_rows)
@@ -84,7 +89,8 @@ def fit_many(
     fits = []
     for first in range(0, len(requests), wave_size):
         wave = range(first, min(first + wave_size, len(requests)))
-        fits += _fit_wave(_rows_of_wave(rows, wave, census), wave, requests, starts, census)
+        own = rows.withColumn("fit_no", F.lit(first)) if shared else rows
+        fits += _fit_wave(_rows_of_wave(own, wave, census), wave, requests, starts, census)
     return fits
 
 
@@ -106,15 +112,16 @@ def _fit_wave(
     starts: Sequence[Fit],
     census: _Census,
 ) -> list[Fit]:
-    counts = count_feature_values(rows, census.partitions, len(wave))
+    owners = wave[:1] if census.shared else wave
+    counts = count_feature_values(rows, census.partitions, len(owners))
     boosters, stages = {}, {}
     for no in wave:
         params = requests[no].params
-        bins = Bins(counts[no], params.max_bins)
+        bins = Bins(counts[wave[0] if census.shared else no], params.max_bins)
         boosters[no] = Booster(requests[no], starts[no], bins, census.held_out_rows[no])
         stages[no] = Stage(starts[no].model, bins, exact=params.method == "exact")
-    row_count = sum(starts[no].train_rows + census.held_out_rows[no] for no in wave)
-    with Blocks(rows, census.partitions, row_count, stages) as blocks:
+    row_count = sum(starts[no].train_rows + census.held_out_rows[no] for no in owners)
+    with Blocks(rows, census.partitions, row_count, stages, census.shared) as blocks:
         _boost(blocks, boosters)
     return [booster.fit for booster in boosters.values()]
 
@@ -132,7 +139,7 @@ def _boost(blocks: Blocks, boosters: Mapping[int, Booster]) -> None:
             running[no].absorb(totals[no], exact if stage.exact else binned_splits)
 
 
-def _take_census(rows: DataFrame, fits: int) -> _Census:
+def _take_census(rows: DataFrame, fits: int, shared: bool) -> _Census:
     groups = (
         rows.withColumn("task", F.spark_partition_id())
         .where(F.col("fit_no").between(0, fits - 1))
@@ -149,12 +156,13 @@ def _take_census(rows: DataFrame, fits: int) -> _Census:
         raise ValueError(f"{unusable} rows have a null label or a null, NaN or infinite feature")
     class_rows, held_out_rows = [Counter() for _ in range(fits)], Counter()
     for group in found:
-        if group["held_out"]:
-            held_out_rows[group["fit_no"]] += group["rows"]
-        else:
-            class_rows[group["fit_no"]][group["target"]] += group["rows"]
+        for no in range(fits) if shared else [group["fit_no"]]:
+            if group["held_out"]:
+                held_out_rows[no] += group["rows"]
+            else:
+                class_rows[no][group["target"]] += group["rows"]
     partitions = 1 + max((group["last_task"] for group in found), default=0)
-    return _Census(class_rows, held_out_rows, partitions)
+    return _Census(class_rows, held_out_rows, partitions, shared)
 
 
 def _starting_point(

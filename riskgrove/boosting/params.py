@@ -9,6 +9,9 @@ from riskgrove.boosting.trees import MAX_DEPTH, Model
 
 METHODS = ("staggered", "greedy", "exact")
 
+# The leaves of trees that grow side by side combine into 8 cells at this depth, but 64 at the next.
+MAX_STAGGERED_DEPTH = 3
+
 
 @dataclass(frozen=True)
 class Params:
@@ -21,7 +24,8 @@ class Params:
       feature has more than `max_bins` values.
     - `staggered` starts a round's trees while the last two rounds' trees are still growing. Their
       upper splits are chosen from residuals that anticipate the unfinished trees. It takes one
-      pass per round and reaches about the loss of `greedy`, which it becomes beyond depth 3.
+      pass per round and reaches about the loss of `greedy`. Beyond depth 3 `method` is set to
+      `greedy`, so that models and runs record the method that was used.
     """
 
     n_estimators: int = 100
@@ -41,6 +45,8 @@ class Params:
             raise ValueError(f"max_bins must be from 2 to {MAX_BINS}, not {self.max_bins}")
         if self.method not in METHODS:
             raise ValueError(f"method must be one of {', '.join(METHODS)}, not {self.method!r}")
+        if self.method == "staggered" and self.max_depth > MAX_STAGGERED_DEPTH:
+            object.__setattr__(self, "method", "greedy")
 
 
 @dataclass(frozen=True)

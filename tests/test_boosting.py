@@ -4,6 +4,7 @@ import math
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from riskgrove.boosting import fit as fitting
 from riskgrove.boosting import partials
 from riskgrove.boosting.bins import Bins, count_values, merge_counts
+from riskgrove.boosting.blocks import count_feature_values
 from riskgrove.boosting.fit import fit, fit_many
 from riskgrove.boosting.params import METHODS, FitRequest, Params
 from riskgrove.operators.predict import predict
@@ -174,3 +176,30 @@ def test_bins_do_not_depend_on_how_the_values_are_divided(seed, pieces, scale):
     assert (whole.low == merged.low).all() and (whole.high == merged.high).all()
     codes = whole.encode(values[None])[0]
     assert (whole.low[codes] <= values).all() and (values <= whole.high[codes]).all()
+
+
+def test_outliers_do_not_squeeze_a_crowded_range_into_one_bin(spark, tmp_path):
+    random = np.random.default_rng(0)
+    x = np.r_[random.uniform(1000, 1001, 392_000), random.lognormal(7, 3, 8_000)].astype(np.float32)
+    pd.DataFrame({"x": x, "label": x > 1000.4}).to_parquet(tmp_path / "rows.parquet")
+    table = spark.read.parquet(str(tmp_path))
+    rows = table.selectExpr("0 AS fit_no", "false AS held_out", "0 AS target", "x")
+    one, other = (Bins(count_feature_values(rows.repartition(n), n, 1)[0], 256) for n in (2, 5))
+    assert np.bincount(one.encode(x[None])[0]).max() <= 2 * len(x) / 256
+    assert one.high.tolist() == other.high.tolist()
+
+    model = fit(table, ["x"], "label", Params(5, 0.5)).model
+    assert predict(table, model).where("prediction = label").count() >= 0.99 * len(x)
+
+
+def test_the_recorded_method_is_the_one_used():
+    assert (Params(max_depth=3).method, Params(max_depth=4).method) == ("staggered", "greedy")
+
+
+def test_fits_that_share_their_rows_equal_separate_ones(spark, monkeypatch):
+    monkeypatch.setattr("riskgrove.boosting.booster.SEGMENT_ROUNDS", 2)
+    monkeypatch.setattr(fitting, "MAX_WAVE_MARGINS", 2)
+    table, trials = frame_of(spark, *made_up_rows(500)), [Params(1), Params(3, 0.5), Params(1, 0.3)]
+    together = fit_many(table, NAMES, "label", list(map(FitRequest, trials)))
+    for params, shared in zip(trials, together, strict=True):
+        assert shared.train_loss == pytest.approx(fit(table, NAMES, "label", params).train_loss)
