@@ -44,6 +44,18 @@ def split_fields(text: Column) -> Column:
     )
 
 
+def joined_fields(fields: Column) -> Column:
+    """The line that holds these texts. A lone null is spelled out, or the line would be blank."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        plain = F.when(field.rlike(rf'[",\r{_BYTE_ORDER_MARK}]|\A[ \t]*+\z'), quoted)
+        return F.coalesce(plain, field, F.lit(""))
+
+    line = F.array_join(F.transform(fields, written), ",")
+    return F.coalesce(F.nullif(line, F.lit("")), F.lit("NA"))
+
+
 def bare_fields(text: Column) -> Column:
     """A line's content without quotes, for reading numbers from; null if it is wrongly quoted.
 

@@ -1,7 +1,8 @@
 """Small files and folder listings, on whichever file systems the cluster is set up for."""
 
+import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ def original_name(segment: str) -> str:
     return "" if segment == "%" else unquote(segment)
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches exactly this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds `path`, with the session's settings and credentials."""
 
@@ -41,6 +47,17 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def hidden(self, path: str) -> Iterator[str]:
+        """The files and folders at or below `path` that have content and start with `_` or `.`."""
+        if self._path(path).getName().startswith(("_", ".")) and self._system.isFile(self._path(path)):
+            yield path
+        level = literal_path(path.rstrip("/"))
+        while self._system.globStatus(self._path(f"{level}/*")):
+            for entry in self._system.globStatus(self._path(f"{level}/[_.]*")):
+                if self.size(found := entry.getPath().toString()):
+                    yield found
+            level += "/*"
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -66,12 +83,17 @@ class Files:
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is still free."""
+        """Give a file or folder a name that is still free. Of two racing folders, one gets it."""
         if self.exists(target):
             raise FileExistsError(target)
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"could not rename {source} to {target}")
+        # If a folder has taken the name since the check above, Hadoop moves the source into it.
+        if self.exists(nested := f"{target}/{source.rpartition('/')[2]}"):
+            self._system.rename(self._path(nested), self._path(source))
+            raise FileExistsError(target)
 
     def new_folder(self, parent: str, prefix: str, temporary: bool = False) -> str:
         """Make a folder of a new name. A temporary one is removed when the application ends."""

@@ -9,14 +9,24 @@ from riskgrove.operators.csv_checks import judge_lines
 from riskgrove.operators.split import DEFAULT_SEED, split_by_key
 from riskgrove.schema import ACCOUNTS_SCHEMA, EXPORT_HEADER_ROW, FEATURES, KEY, LABEL
 from riskgrove.sources.batch_table import BatchTable
-from riskgrove.sources.csv_read import TEXT_OPTIONS, CsvFiles, number_lines, with_origin
+from riskgrove.sources.csv_read import (
+    TEXT_OPTIONS,
+    CsvFiles,
+    number_lines,
+    require_visible,
+    with_origin,
+)
 from riskgrove.streaming.base import FILES_PER_BATCH, StreamJob
 
 
 def export_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the export files that land, each whole, in or below a folder."""
+    """The lines of the export files that land, each whole, in or below a folder.
+
+    Spark lists no name that starts with `_` or `.`. Such an export is an error at every start.
+    """
+    require_visible(spark, folder)
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return with_origin(reader.text(folder))
 

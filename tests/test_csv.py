@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskgrove.functions.csv_fields import split_fields
-from riskgrove.sources.csv_read import read_csv, read_lines
+from riskgrove.sources.csv_read import read_csv, read_exports, read_lines
 from riskgrove.sources.csv_write import write_csv
 from riskgrove.sources.tables import local_table
 from tests.support import assert_same_rows, rows_of
@@ -120,3 +120,30 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
         write_csv(spark.range(1), str(tmp_path))
+
+
+def test_line_numbers_stay_true_in_a_file_of_many_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    for name in "ab":
+        lines = (str(number).ljust(2500 * (number == 7)) for number in range(1, 1001))
+        (tmp_path / name).write_text("\n".join(lines))
+    lines = read_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() > 8
+    assert lines.where("line_no = int(line)").count() == 2000
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "deep/er/.c.csv", "_old/d.csv"])
+def test_an_export_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for other in ("a.csv", "_SUCCESS"):
+        (tmp_path / other).write_text(EXPORT)
+    assert read_exports(spark, str(tmp_path)).data_lines().count() == 3
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text(EXPORT)
+    with pytest.raises(ValueError, match=name.removesuffix("/d.csv")):
+        read_exports(spark, str(tmp_path))
+
+
+def test_a_path_is_no_pattern_and_no_column_is_lost_to_its_name(spark, tmp_path):
+    (tmp_path / "q[1].csv").write_text("a,a,a.1\n1,2,3\n")
+    table = read_csv(spark, str(tmp_path / "q[1].csv"))
+    assert table.first().asDict() == {"a": 1, "a.1": 2, "a.1.1": 3}

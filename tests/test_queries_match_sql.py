@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgrove.queries import csv_files, datasets, holdout, inputs, models, runs, serving
-from riskgrove.queries.equivalents import equivalent_sql
+from riskgrove.queries.equivalents import equivalent_sql, with_used_statements
 from riskgrove.schema import ACCOUNT_COLUMNS, KEY
 from tests.support import assert_matches_sql
 
@@ -66,3 +66,9 @@ def test_numeric_rows_match_their_sql(spark, awkward_tables):
     rows = exports.select(F.lit("/").alias("folder"), "*")
     rows = rows.unionByName(folders, allowMissingColumns=True)
     assert_matches_sql(rows, equivalent_sql("csv_rows"), awkward_tables)
+
+
+def test_typed_rows_match_their_sql(spark, awkward_tables):
+    sql = "\n-- uses: typed_export_rows\nSELECT * EXCLUDE (file_line) FROM typed_export_rows"
+    rows = inputs.exports(spark, awkward_tables).typed_rows()
+    assert_matches_sql(rows, with_used_statements(sql), awkward_tables)
