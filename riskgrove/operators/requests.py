@@ -4,6 +4,7 @@ A request may be delivered many times. The functions that leave repeats in are s
 on streams too. Repeats are dropped after scoring, when the rows are narrow.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -51,8 +52,7 @@ def model_id(catalog: Catalog) -> Column:
 
 def score_deliveries(requests: DataFrame, catalog: Catalog, as_of: str | None = None) -> DataFrame:
     """Every delivery's result in a compact form, which `answers` spells out."""
-    is_scorable = all_finite(scoring.features_of(catalog.models)).eqNullSafe(True)
-    resolved = with_model_no(requests, catalog, as_of).withColumn("is_scorable", is_scorable)
+    resolved = _resolved(requests, catalog, as_of)
     model_to_ask = F.when(F.col("is_scorable"), F.col("model_no"))
     scored = scoring.routed_prediction(catalog.models, model_to_ask)
     return resolved.withColumn("scored", scored).select(
@@ -124,8 +124,23 @@ def prediction_reasons(requests: DataFrame, catalog: Catalog, count: int = 3) ->
 
 def _for_binary_models(requests: DataFrame, catalog: Catalog) -> DataFrame:
     binary = [model_no for model_no, entry in enumerate(catalog) if entry.model.is_binary]
-    usable = requests.where(all_finite(scoring.features_of(catalog.models)))
-    return with_model_no(usable, catalog).where(F.col("model_no").isin(binary))
+    return _resolved(requests, catalog).where(F.col("is_scorable") & F.col("model_no").isin(binary))
+
+
+def _resolved(requests: DataFrame, catalog: Catalog, as_of: str | None = None) -> DataFrame:
+    """Add `model_no`, and `is_scorable` if that model's own features are all there and finite."""
+    present = {name.lower() for name in requests.columns}
+    absent = [name for name in scoring.features_of(catalog.models) if name.lower() not in present]
+    padded = requests.select("*", *(F.lit(None).cast("double").alias(name) for name in absent))
+
+    users = defaultdict(list)
+    for model_no, model in enumerate(catalog.models):
+        users[model.features].append(model_no)
+    is_scorable = F.lit(False)
+    for features, model_nos in users.items():
+        is_scorable |= F.col("model_no").isin(model_nos) & all_finite(features)
+    resolved = with_model_no(padded, catalog, as_of)
+    return resolved.withColumn("is_scorable", is_scorable.eqNullSafe(True))
 
 
 def _offers(catalog: Catalog) -> Iterator[tuple]:

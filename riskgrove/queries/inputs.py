@@ -7,7 +7,7 @@ from riskgrove.boosting.trees import Model
 from riskgrove.operators.features import is_usable
 from riskgrove.plans.workspace import Workspace
 from riskgrove.schema import EXPORT_HEADER_ROW, FEATURES, LABEL
-from riskgrove.sources.catalog import Catalog
+from riskgrove.sources.catalog import Catalog, requested_versions
 from riskgrove.sources.csv_read import CsvFiles, is_data_file
 from riskgrove.sources.scratch import scratch_folder
 from riskgrove.sources.tables import read_table
@@ -31,17 +31,31 @@ def split_files(spark: SparkSession, folder: str) -> CsvFiles:
     return CsvFiles(lines, ["folder", "file_name"])
 
 
-def catalog(spark: SparkSession, folder: str, name: str | None = None) -> Catalog:
-    """All registered models, or all versions of one name."""
-    versions = read_table(spark, folder, "model_versions")
-    if name is not None:
-        versions = versions.where(F.col("model_name") == name)
-    return Catalog.from_tables(versions, read_table(spark, folder, "model_nodes"), FEATURES)
+def catalog(spark: SparkSession, folder: str) -> Catalog:
+    """All registered models."""
+    return _loaded(folder, read_table(spark, folder, "model_versions"))
+
+
+def requested_models(spark: SparkSession, folder: str, as_of: str | None = None) -> Catalog:
+    """Only the registered models that the scoring requests need."""
+    versions, requests = (read_table(spark, folder, n) for n in ("model_versions", "score_requests"))
+    return _loaded(folder, requested_versions(versions, requests, as_of))
+
+
+def latest_version(spark: SparkSession, folder: str, name: str) -> Catalog:
+    """A catalog of nothing but the name's highest version."""
+    versions = read_table(spark, folder, "model_versions").where(F.col("model_name") == name)
+    return _loaded(folder, versions.orderBy(F.desc("model_version"), F.desc("model_id")).limit(1))
 
 
 def latest_model(spark: SparkSession, folder: str, name: str) -> Model:
-    return catalog(spark, folder, name).get(name).model
+    return latest_version(spark, folder, name).get(name).model
 
 
 def empty_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, scratch_folder(spark, "workspace"))
+
+
+def _loaded(folder: str, versions: DataFrame) -> Catalog:
+    nodes = read_table(versions.sparkSession, folder, "model_nodes")
+    return Catalog.from_tables(versions, nodes, FEATURES)

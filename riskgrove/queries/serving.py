@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.operators import monitoring, requests
-from riskgrove.queries.inputs import accounts, catalog
+from riskgrove.queries.inputs import accounts, requested_models
 from riskgrove.sources.batch_table import BatchTable
 from riskgrove.sources.scratch import scratch_folder
 from riskgrove.sources.tables import read_table
@@ -12,24 +12,26 @@ from riskgrove.sources.tables import read_table
 def score_registered_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score each request with the version that it names, or the latest, and store the answers."""
     scores = BatchTable(spark, scratch_folder(spark, "scores"))
-    scores.replace(requests.score_requests(_requests(spark, folder), catalog(spark, folder)))
+    models = requested_models(spark, folder)
+    scores.replace(requests.score_requests(_requests(spark, folder), models))
     return scores.read()
 
 
 def prediction_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that raised the risk most, for each request predicted to default."""
-    return requests.prediction_reasons(_requests(spark, folder), catalog(spark, folder))
+    return requests.prediction_reasons(_requests(spark, folder), requested_models(spark, folder))
 
 
 def monthly_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's record, month by month, against the defaults that were reported later."""
-    outcomes, models = read_table(spark, folder, "payment_outcomes"), catalog(spark, folder)
+    outcomes = read_table(spark, folder, "payment_outcomes")
+    models = requested_models(spark, folder)
     return monitoring.monthly_outcome_report(_requests(spark, folder), outcomes, models)
 
 
 def score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each month's scores have moved from the model's scores on the labelled accounts."""
-    baseline, models = accounts(spark, folder), catalog(spark, folder)
+    baseline, models = accounts(spark, folder), requested_models(spark, folder)
     return monitoring.score_drift(_requests(spark, folder), baseline, models)
 
 

@@ -2,43 +2,49 @@
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskgrove.sources.files import Files
+from riskgrove.sources.files import Files, literal_path
 
 COMMIT_MARKER = "_COMMITTED"
 
-# Batches are folded into a snapshot once they outweigh the last one, within these counts. The
-# cost of rewriting the table is thereby spread over a like amount of new data.
-MIN_OPEN_BATCHES, MAX_OPEN_BATCHES = 8, 256
+# More than this many small parts of like sizes are folded into one.
+MIN_OPEN_BATCHES = 8
+
+# No merge rewrites a part of this size, so its cost does not grow with the table.
+SEALED_BYTES = 256 << 20
 
 _PART_NAME = re.compile(r"\d+-(batch|snapshot)-\w+")
 
 
 class _Parts(NamedTuple):
-    """Committed subfolders by name, oldest first. Only the `live` ones make up the table."""
+    """Subfolders by name, oldest first. Only the `live` ones make up the table."""
 
     live: list[str]
     superseded: list[str]
 
     @property
     def next_batch_id(self) -> int:
-        return int(self.live[-1].partition("-")[0]) + 1 if self.live else 0
+        return _batch_id(self.live[-1]) + 1 if self.live else 0
 
 
 class BatchTable:
-    """Every write makes a new subfolder, which counts once its commit marker is there.
+    """Every write makes a new subfolder, a part, which counts once its commit marker is there.
 
     With `reduce` the table is keyed: the function folds rows into one per key, by keeping the
     newest or by adding them up. It is applied to each batch and again on reading, so a merge
     costs as much as its batch and not as much as the table. Files are sorted by `cluster_by`,
-    which lets filters on those columns skip row groups.
+    which lets filters on those columns skip row groups. With the date column `dated_by`, each
+    month has files of its own.
 
-    Several jobs may merge at once, unless they number their batches themselves.
+    Several jobs may merge at once. If they number their batches, they must merge exclusively.
     """
 
     def __init__(
@@ -47,12 +53,17 @@ class BatchTable:
         path: str,
         reduce: Callable[[DataFrame], DataFrame] | None = None,
         cluster_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.dated_by = dated_by
         self._reduce = reduce or (lambda rows: rows)
-        self._cluster_by = list(cluster_by)
+        self._cluster_by = [dated_by, *cluster_by] if dated_by else list(cluster_by)
         self._files = Files(spark, path)
+        # A committed part never changes, so each is looked at only once.
+        self._markers: dict[str, dict] = {}
+        self._size = cache(lambda name: self._files.size(f"{self.path}/{name}"))
 
     def next_batch_id(self) -> int:
         """One more than the last committed batch; 0 for a table that was never written."""
@@ -61,30 +72,53 @@ class BatchTable:
     def exists(self) -> bool:
         return self.next_batch_id() > 0
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch. Ids must rise; one that is already committed is a replay and is skipped."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None, exclusive: bool = False) -> bool:
+        """Add a batch, and say whether it was added. Ids must rise, and a used one is skipped.
+
+        Of writers that race for one id with `exclusive`, exactly one succeeds.
+        """
         parts = self._parts()
         if batch_id is None:
             batch_id = parts.next_batch_id
         elif batch_id < parts.next_batch_id:
-            return
-        if self._is_due_for_snapshot(parts.live):
-            folded = self._reduce(self._scan(parts.live)).hint("rebalance", *self._cluster_by)
-            self._write_snapshot(folded, parts.next_batch_id - 1, parts)
-        self._write(self._reduce(rows), batch_id, "batch")
+            return False
+        if small := self._due_for_folding(parts.live):
+            self._fold(small, parts)
+        part = f"{batch_id:012d}-batch"
+        folder, marker = self._write(self._reduce(rows), "_draft" if exclusive else part)
+        self._commit(folder, marker)
+        if exclusive:
+            try:
+                self._files.rename(folder, f"{self.path}/{part}-only")
+            except FileExistsError:
+                return False
+        return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the earlier rows until the write is complete."""
         parts = self._parts()
-        self._write_snapshot(self._reduce(rows), parts.next_batch_id, parts)
+        self._discard_superseded(parts)
+        folder, marker = self._write(self._reduce(rows), f"{parts.next_batch_id:012d}-snapshot")
+        self._commit(folder, marker | {"covers": parts.superseded + parts.live})
 
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def compact(self) -> None:
+        """Fold the whole table into one part. This is upkeep, to be run apart from any stream."""
+        parts = self._parts()
+        self._fold(parts.live, parts)
+
+    def read(
+        self,
+        select_keys: Callable[[DataFrame], DataFrame] | None = None,
+        dates: Collection[date] | None = None,
+    ) -> DataFrame:
         """The table as of its last committed batch.
 
-        `select_keys` narrows the stored rows to some keys before they are reduced.
+        `select_keys` narrows the stored rows to some keys before they are reduced. `dates` narrows
+        them to some dates, and leaves the files of all other months untouched.
         """
         live = self._parts().live
-        rows = select_keys(self._scan(live)) if select_keys else self._scan(live)
+        rows = self._scan(live, dates)
+        rows = select_keys(rows) if select_keys else rows
         return self._reduce(rows) if len(live) > 1 else rows
 
     def last_batch(self) -> DataFrame:
@@ -92,42 +126,83 @@ class BatchTable:
         return self._scan(self._parts().live[-1:])
 
     def _parts(self) -> _Parts:
-        """The newest committed snapshot is live, and so is every batch that it does not cover."""
+        """A snapshot supersedes the parts that it covers. Of two that overlap, the later counts."""
         names = list(filter(_PART_NAME.fullmatch, self._files.names(self.path)))
-        snapshots = (name for name in reversed(names) if "-snapshot-" in name)
-        snapshot = next(filter(self._is_committed, snapshots), None)
-        covered = set(self._marker(snapshot)["covers"]) if snapshot else set()
-        batches = (name for name in names if "-batch-" in name and name not in covered)
-        live = [*filter(self._is_committed, batches), *([snapshot] if snapshot else [])]
+        snapshots = [name for name in reversed(names) if "-snapshot-" in name and self._marker(name)]
+        folded = {part for name in snapshots for part in self._marker(name)["covers"]}
+        live, covered = [], set()
+        for name in snapshots:
+            if name not in folded and covered.isdisjoint(self._marker(name)["covers"]):
+                live.append(name)
+                covered.update(self._marker(name)["covers"])
+        covered.update(set(snapshots).difference(live))
+        live += [n for n in names if "-batch-" in n and n not in covered and self._marker(n)]
         return _Parts(sorted(live), sorted(covered.intersection(names)))
 
-    def _is_committed(self, name: str) -> bool:
-        return self._files.exists(f"{self.path}/{name}/{COMMIT_MARKER}")
+    def _marker(self, name: str) -> dict | None:
+        """What the part's commit marker says, or None if it has none yet."""
+        path = f"{self.path}/{name}/{COMMIT_MARKER}"
+        if name not in self._markers and self._files.exists(path):
+            self._markers[name] = json.loads(self._files.read(path))
+        return self._markers.get(name)
 
-    def _marker(self, name: str) -> dict:
-        return json.loads(self._files.read(f"{self.path}/{name}/{COMMIT_MARKER}"))
-
-    def _scan(self, names: list[str]) -> DataFrame:
+    def _scan(self, names: list[str], dates: Collection[date] | None = None) -> DataFrame:
         if not names:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        wanted = {f"month={100 * day.year + day.month}" for day in dates or ()}
+        folders = [
+            literal_path(f"{self.path}/{name}/{month}")
+            for name in names
+            for month in self._marker(name).get("months", [""])
+            if dates is None or not month or month in wanted
+        ]
         schema = StructType.fromJson(self._marker(names[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _is_due_for_snapshot(self, live: list[str]) -> bool:
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        if not dates:
+            return rows if dates is None else rows.limit(0)
+        listed = ", ".join(f"DATE '{day}'" for day in dates)
+        return rows.where(f"{self.dated_by} IN ({listed})")
+
+    def _due_for_folding(self, live: list[str]) -> list[str]:
+        """Small parts, none outweighing the rest, so that a row's part doubles at every rewrite."""
         if len(live) <= MIN_OPEN_BATCHES:
-            return False
-        *smaller, largest = sorted(self._files.size(f"{self.path}/{name}") for name in live)
-        return sum(smaller) >= largest or len(smaller) >= MAX_OPEN_BATCHES
-
-    def _write_snapshot(self, rows: DataFrame, batch_id: int, parts: _Parts) -> None:
-        # What the previous snapshot superseded has by now had time to lose its readers.
+            return []
+        small = sorted((name for name in live if self._size(name) < SEALED_BYTES), key=self._size)
+        while small and 2 * self._size(small[-1]) > sum(map(self._size, small)):
+            small.pop()
+        return sorted(small) if len(small) > MIN_OPEN_BATCHES else []
+
+    def _fold(self, names: list[str], parts: _Parts) -> None:
+        self._discard_superseded(parts)
+        rows = self._reduce(self._scan(names)).hint("rebalance", *self._cluster_by)
+        folder, marker = self._write(rows, f"{_batch_id(names[-1]):012d}-snapshot")
+        inherited = {part for name in names for part in self._marker(name)["covers"]}
+        # Another writer may have folded some of these parts in the meantime.
+        if set(names).issubset(self._parts().live):
+            covers = sorted(inherited.intersection(parts.superseded)) + names
+            self._commit(folder, marker | {"covers": covers})
+
+    def _discard_superseded(self, parts: _Parts) -> None:
+        """What earlier snapshots superseded has by now had time to lose its readers."""
         self._files.discard_own_folders(keep=[f"{self.path}/{name}" for name in parts.live])
-        self._write(rows, batch_id, "snapshot", covers=parts.superseded + parts.live)
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str, covers: Sequence[str] = ()) -> None:
-        folder = self._files.new_folder(self.path, f"{batch_id:012d}-{kind}")
+    def _write(self, rows: DataFrame, prefix: str) -> tuple[str, dict]:
+        """Write a new folder, and return it with the marker that will commit it."""
+        folder = self._files.new_folder(self.path, prefix)
+        marker = {"schema": rows.schema.jsonValue(), "covers": []}
+        by_month = ["month"] if self.dated_by else []
+        if self.dated_by:
+            rows = rows.withColumn("month", 100 * F.year(self.dated_by) + F.month(self.dated_by))
         if self._cluster_by:
-            rows = rows.sortWithinPartitions(self._cluster_by)
-        rows.write.mode("append").parquet(folder)
-        marker = {"schema": rows.schema.jsonValue(), "covers": covers}
+            rows = rows.sortWithinPartitions(*by_month, *self._cluster_by)
+        rows.write.mode("append").partitionBy(by_month).parquet(folder)
+        if self.dated_by:
+            marker["months"] = [n for n in self._files.names(folder) if n.startswith("month=")]
+        return folder, marker
+
+    def _commit(self, folder: str, marker: dict) -> None:
         self._files.create(f"{folder}/{COMMIT_MARKER}", json.dumps(marker).encode())
+
+
+def _batch_id(name: str) -> int:
+    return int(name.partition("-")[0])

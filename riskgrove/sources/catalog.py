@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrove.boosting.trees import Model, trees_from_records
@@ -23,6 +23,26 @@ class RegisteredModel(NamedTuple):
     model: Model
 
 
+def requested_versions(
+    versions: DataFrame, requests: DataFrame, as_of: str | None = None
+) -> DataFrame:
+    """The rows of `versions` that some request can resolve to, so that no other model is loaded.
+
+    A request's null `model_version` asks for the highest. With `as_of`, the name of its timestamp
+    column, that is the highest version registered by then.
+    """
+    moment = F.col(as_of) if as_of else F.lit(None)
+    asked = requests.groupBy(F.col("model_name").alias("name"), F.col("model_version").alias("asked"))
+    spans = asked.agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    higher = Window.partitionBy("model_name").orderBy(F.desc("model_version"))
+    until = F.min("registered_at").over(higher.rangeBetween(Window.unboundedPreceding, -1))
+    is_highest = "until IS NULL"
+    if as_of:
+        is_highest = "registered_at <= last AND (until IS NULL OR until > first)"
+    fits = f"model_name = name AND (model_version = asked OR (asked IS NULL AND {is_highest}))"
+    return versions.withColumn("until", until).join(spans, F.expr(fits), "left_semi").drop("until")
+
+
 class Catalog:
     """Registered models, ordered by name and version."""
 

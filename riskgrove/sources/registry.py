@@ -4,14 +4,15 @@ import hashlib
 import json
 from contextlib import suppress
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskgrove.boosting.trees import Model
-from riskgrove.sources.catalog import Catalog, RegisteredModel
+from riskgrove.sources.catalog import MAX_MODELS, Catalog, RegisteredModel, requested_versions
 from riskgrove.sources.files import Files, original_name, safe_name, unique_name
 from riskgrove.sources.model_files import load_model, save_model
+from riskgrove.sources.tables import collect_bounded, local_table
 
 
 def stable_id(*parts) -> int:
@@ -28,7 +29,8 @@ class ModelRegistry:
         self.root = root
         self._files = Files(spark, root)
         # A version never changes, so it is read from its folder only once.
-        self._entry = cache(self._load)
+        self._entry = lru_cache(MAX_MODELS)(self._load)
+        self._record = cache(self._read_record)
 
     def versions(self, name: str) -> list[int]:
         """The name's versions, lowest first."""
@@ -54,7 +56,7 @@ class ModelRegistry:
     def adopt(self, catalog: Catalog) -> None:
         """Take over models registered elsewhere, with their versions. Known versions are kept."""
         for entry in catalog:
-            if entry.version not in self.versions(entry.name):
+            if not self._files.exists(self._folder(entry.name, entry.version)):
                 self._add(entry, run_id=None)
 
     def get(self, name: str, version: int | None = None) -> RegisteredModel:
@@ -65,22 +67,34 @@ class ModelRegistry:
             raise LookupError(f"no model {name!r} is registered{which}")
         return self._entry(name, versions[-1])
 
-    def catalog(self) -> Catalog:
-        """Every version of every name, ready for scoring."""
+    def catalog(self, requests: DataFrame | None = None, as_of: str | None = None) -> Catalog:
+        """The versions that `requests` need, as `requested_versions` finds them, or else all."""
         names = map(original_name, self._files.names(self.root))
-        return Catalog(self.get(name, version) for name in names for version in self.versions(name))
+        wanted = [(name, version) for name in names for version in self.versions(name)]
+        if requests is not None:
+            listing = local_table(
+                self.spark,
+                ((*key, self._registered_at(*key)) for key in wanted),
+                "model_name string, model_version int, registered_at timestamp_ntz",
+            )
+            needed = requested_versions(listing, requests, as_of)
+            rows = collect_bounded(needed, MAX_MODELS, "models to score with")
+            wanted = [(row["model_name"], row["model_version"]) for row in rows]
+        return Catalog(self._entry(*key) for key in wanted)
 
     def _folder(self, name: str, version: int | str) -> str:
         return f"{self.root}/{safe_name(name)}/{version}"
 
-    def _record(self, name: str, version: int) -> dict:
+    def _read_record(self, name: str, version: int) -> dict:
         return json.loads(self._files.read(f"{self._folder(name, version)}/registration.json"))
 
     def _load(self, name: str, version: int) -> RegisteredModel:
-        record = self._record(name, version)
-        registered_at = datetime.fromisoformat(record["registered_at"])
+        model_id = self._record(name, version)["model_id"]
         model = load_model(self.spark, self._folder(name, version))
-        return RegisteredModel(record["model_id"], name, version, registered_at, model)
+        return RegisteredModel(model_id, name, version, self._registered_at(name, version), model)
+
+    def _registered_at(self, name: str, version: int) -> datetime:
+        return datetime.fromisoformat(self._record(name, version)["registered_at"])
 
     def _add(self, entry: RegisteredModel, run_id: int | None) -> None:
         record = {

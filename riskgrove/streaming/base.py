@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskgrove.operators.joins import join_lookup
+from riskgrove.sources.batch_table import BatchTable
 from riskgrove.sources.catalog import Catalog
 
 FILES_PER_BATCH = 1_000
 
-# A fixed catalog, or a function such as `ModelRegistry.catalog` that is asked anew for each batch.
-Models = Catalog | Callable[[], Catalog]
+# A fixed catalog, or a function such as `ModelRegistry.catalog` that finds each batch's models.
+Models = Catalog | Callable[[DataFrame, str | None], Catalog]
 
 
 def parquet_stream(
@@ -29,14 +30,17 @@ def parquet_stream(
     return reader.schema(schema).parquet(folder)
 
 
-def rows_with_keys(stored: DataFrame, keys: DataFrame, period: str) -> DataFrame:
-    """The stored rows that match one of the distinct, checkpointed `keys`.
+def rows_with_keys(table: BatchTable, keys: DataFrame) -> DataFrame:
+    """The rows of a dated table that match one of the distinct, stored `keys`.
 
-    `period` is the date column among the keys. Stored files outside its range are skipped.
+    The table's date is among the keys. Only the files of the dates that occur there are read, so
+    one very late row costs its own month and not all the months since.
     """
-    first, last = keys.select(F.min(period), F.max(period)).first()
-    in_period = stored.where(F.col(period).between(first, last))
-    return join_lookup(in_period, keys, keys.columns).select(stored.columns)
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, keys, keys.columns).select(rows.columns)
+
+    return table.read(matching, keys.select(table.dated_by).distinct().toArrow()[0].to_pylist())
 
 
 class StreamJob(ABC):
@@ -73,5 +77,5 @@ class ScoringJob(StreamJob):
         super().__init__(spark, folder)
         self._models = models
 
-    def current_catalog(self) -> Catalog:
-        return self._models() if callable(self._models) else self._models
+    def catalog_for(self, requests: DataFrame, as_of: str | None = None) -> Catalog:
+        return self._models(requests, as_of) if callable(self._models) else self._models

@@ -1,5 +1,7 @@
 """Evaluate models while their outcomes and held-out predictions stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,8 +32,9 @@ class OutcomeMatching(ScoringJob):
 
     def __init__(self, spark: SparkSession, folder: str, models: Models):
         super().__init__(spark, folder, models)
-        self.requests = BatchTable(spark, f"{folder}/requests", once_per_request, ["due_month"])
-        self.reports = BatchTable(spark, f"{folder}/reports", last_reports, ["due_month"])
+        by_month = partial(BatchTable, spark, dated_by="due_month")
+        self.requests = by_month(f"{folder}/requests", once_per_request)
+        self.reports = by_month(f"{folder}/reports", last_reports)
         self.labelled = BatchTable(spark, f"{folder}/labelled", self._last_label)
 
     def writer(self, requests: DataFrame, outcomes: DataFrame) -> DataStreamWriter:
@@ -45,7 +48,8 @@ class OutcomeMatching(ScoringJob):
         )
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        catalog, is_request = self.current_catalog(), F.isnotnull("request_id")
+        is_request = F.isnotnull("request_id")
+        catalog = self.catalog_for(batch.where(is_request))
         requests = with_due_month(default_margins(batch.where(is_request), catalog)).select(
             *OUTCOME_KEY,
             "request_id",
@@ -59,8 +63,7 @@ class OutcomeMatching(ScoringJob):
         new_requests, new_reports = self.requests.last_batch(), self.reports.last_batch()
         asked = checkpoint(new_requests.select(OUTCOME_KEY).distinct())
         answered = new_reports.select(OUTCOME_KEY)
-        known = self.reports.read(lambda stored: rows_with_keys(stored, asked, "due_month"))
-        waiting = self.requests.read(lambda stored: rows_with_keys(stored, answered, "due_month"))
+        known, waiting = rows_with_keys(self.reports, asked), rows_with_keys(self.requests, answered)
         matches = join_lookup(new_requests, checkpoint(known), OUTCOME_KEY).unionByName(
             join_lookup(waiting, new_reports, OUTCOME_KEY)
         )
@@ -74,37 +77,49 @@ class OutcomeMatching(ScoringJob):
 class RunScores(StreamJob):
     """Keeps every run's accuracy and macro F1 current.
 
-    The stream's state is one count per run, label and prediction, however many rows arrive.
+    One count is stored per run, label and prediction, however many rows arrive. A batch adds to
+    these counts and scores anew only the runs that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.scores = BatchTable(spark, f"{folder}/scores", cluster_by=["run_id"])
+        newest = partial(latest_per_key, key=["run_id"], order=["batch_id"])
+        self.cells = BatchTable(spark, f"{folder}/cells", self._summed, cluster_by=["run_id"])
+        self.scores = BatchTable(spark, f"{folder}/scores", newest, cluster_by=["run_id"])
 
     def writer(self, predictions: DataFrame) -> DataStreamWriter:
-        cells = predictions.groupBy("run_id", "label", "prediction").agg(
-            F.count("*").alias("row_count"), F.max("scored_at").alias("last_scored_at")
-        )
-        return cells.writeStream.outputMode("complete").foreachBatch(self._rescore)
+        return predictions.writeStream.foreachBatch(self._rescore)
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop("batch_id")
+
+    def _rescore(self, batch: DataFrame, batch_id: int) -> None:
+        self.cells.merge(batch.withColumn("row_count", F.lit(1)), batch_id)
+        touched = self.cells.last_batch().select("run_id").distinct()
+        in_span = F.col("run_id").between(*touched.agg(F.min("run_id"), F.max("run_id")).first())
+        cells = checkpoint(
+            self.cells.read(lambda stored: stored.where(in_span).join(touched, "run_id", "semi"))
+        )
 
-    def _rescore(self, cells: DataFrame, batch_id: int) -> None:
-        cells = checkpoint(cells)
         is_counted = F.isnotnull("label") & F.isnotnull("prediction")
         runs = cells.groupBy("run_id").agg(
             F.sum(F.when(is_counted, 0).otherwise(F.col("row_count"))).alias("skipped_rows"),
-            F.max("last_scored_at").alias("last_scored_at"),
+            F.max("scored_at").alias("last_scored_at"),
         )
         scores = runs.join(overall_scores(cells.where(is_counted), ["run_id"]), "run_id", "left")
-        self.scores.replace(
-            scores.select(
-                "run_id",
-                F.zeroifnull("support").alias("row_count"),
-                "skipped_rows",
-                "accuracy",
-                "macro_f1",
-                "last_scored_at",
-            )
+        rescored = scores.select(
+            "run_id",
+            F.zeroifnull("support").alias("row_count"),
+            "skipped_rows",
+            "accuracy",
+            "macro_f1",
+            "last_scored_at",
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        self.scores.merge(rescored, batch_id)
+
+    @staticmethod
+    def _summed(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("run_id", "label", "prediction").agg(
+            F.sum("row_count").alias("row_count"), F.max("scored_at").alias("scored_at")
         )

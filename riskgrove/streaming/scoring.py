@@ -16,13 +16,13 @@ class RequestLog(BatchTable):
     """A table that takes each request once, however late or often it is delivered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, cluster_by=["request_day"])
+        super().__init__(spark, path, dated_by="request_day")
 
     def add_unseen(self, requests: DataFrame, batch_id: int) -> None:
         """Append those of the distinct `requests` that the table lacks.
 
         `requested_at` is stored as `request_day`. Copies of a request share their day, so only
-        the batch's span of days is searched.
+        the batch's own days are searched.
         """
         if batch_id < self.next_batch_id():
             return
@@ -30,7 +30,7 @@ class RequestLog(BatchTable):
         if self.exists():
             requests = checkpoint(requests)
             keys = requests.select("request_id", "request_day")
-            seen = rows_with_keys(self.read().select(keys.columns), keys, "request_day")
+            seen = rows_with_keys(self, keys).select("request_id")
             requests = requests.join(seen, "request_id", "left_anti")
         self.merge(requests.drop("requested_at"), batch_id)
 
@@ -49,7 +49,7 @@ class RequestScoring(ScoringJob):
         return self.answers.read().drop("request_day")
 
     def _answer(self, batch: DataFrame, batch_id: int) -> None:
-        catalog = self.current_catalog()
+        catalog = self.catalog_for(batch, as_of="requested_at")
         results = scoring.score_deliveries(batch, catalog, as_of="requested_at")
         answers = scoring.answers(scoring.once_per_request(results), catalog)
         self.answers.add_unseen(answers, batch_id)
@@ -69,7 +69,7 @@ class LatestScores(ScoringJob):
         return self.scores.read()
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        catalog = self.current_catalog()
+        catalog = self.catalog_for(batch)
         scored = scoring.default_margins(batch.where(F.isnotnull("account_id")), catalog).select(
             "account_id",
             scoring.model_field(catalog, lambda entry: entry.name, "string").alias("model_name"),
@@ -101,7 +101,7 @@ class DailyScores(ScoringJob):
         return self.days.read().withColumn("mean_probability", mean).drop("summed_probability")
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        catalog = self.current_catalog()
+        catalog = self.catalog_for(batch)
         scored = scoring.default_margins(batch, catalog).select(
             "request_id", "requested_at", scoring.model_id(catalog), "margin"
         )

@@ -4,16 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskgrove.operators.tracking import current_values, metric_events
 from riskgrove.plans.log_tables import CurrentMetrics, PublishedVersions
+from riskgrove.plans.workspace import Workspace
 from riskgrove.queries import inputs
 from riskgrove.schema import DEFAULTS_MODEL
 from riskgrove.sources import batch_table
 from riskgrove.sources.batch_table import BatchTable
+from riskgrove.sources.files import Files
 from riskgrove.sources.model_files import load_model, save_model, save_model_once
 from riskgrove.sources.runs import RunRecord
 from riskgrove.sources.tables import collect_bounded, read_table
@@ -175,3 +178,37 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+def test_a_merge_never_rewrites_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MIN_OPEN_BATCHES", 2)
+    table = BatchTable(spark, str(tmp_path))
+    table.merge(spark.range(10, 100_000))
+    history = set(table.read().inputFiles())
+    for number in range(6):
+        table.merge(spark.range(number, number + 1))
+    assert list(tmp_path.glob("*-snapshot-*")) and history < set(table.read().inputFiles())
+
+    table.compact()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert BatchTable(spark, str(tmp_path)).read().count() == 99_996
+
+
+def test_of_racing_writers_one_creates_a_dataset_version(spark, workspace, monkeypatch):
+    rename, all_are_ready, waited = Files.rename, Barrier(3, timeout=120), set()
+
+    def rename_together(files: Files, source: str, target: str) -> None:
+        if target.endswith("-only") and files not in waited:
+            waited.add(files)
+            all_are_ready.wait()
+        rename(files, source, target)
+
+    def register(rows: int, version: str) -> bool:
+        return Workspace(spark, workspace.root).datasets.register(spark.range(rows), "d", version)
+
+    monkeypatch.setattr(Files, "rename", rename_together)
+    with ThreadPoolExecutor(3) as pool:
+        first, second, unrelated = pool.map(register, [1, 2, 3], ["same", "same", "other"])
+    assert first != second and unrelated
+    assert workspace.datasets.catalog().count() == 2
+    assert workspace.datasets.read("d", "same").count() == (1 if first else 2)

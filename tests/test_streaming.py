@@ -1,6 +1,7 @@
 """Every stream is stopped in the middle of a batch, resumed, and compared with a batch result."""
 
 from collections.abc import Callable
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +17,11 @@ from riskgrove.operators import classification, monitoring, requests
 from riskgrove.operators.split import split_by_key
 from riskgrove.queries import inputs
 from riskgrove.sources.files import Files
-from riskgrove.sources.tables import read_table
-from riskgrove.streaming.base import StreamJob, parquet_stream
+from riskgrove.sources.tables import local_table, read_table
+from riskgrove.streaming.base import StreamJob, parquet_stream, rows_with_keys
 from riskgrove.streaming.evaluation import OutcomeMatching, RunScores
 from riskgrove.streaming.ingest import AccountSplit, ExportIngest, export_stream
-from riskgrove.streaming.scoring import DailyScores, LatestScores, RequestScoring
+from riskgrove.streaming.scoring import DailyScores, LatestScores, RequestLog, RequestScoring
 from tests.awkward_tables import HEADER
 from tests.support import assert_same_rows, rows_of
 
@@ -178,3 +179,32 @@ def test_each_export_is_loaded_once(spark, tmp_path):
             job.catch_up(export_stream(spark, str(landing)))
     files = job.result().withColumn("file_path", F.right("file_path", F.lit(1)))
     assert rows_of(files) == [(name, 2, 2, 2, 200.0) for name in "abc"]
+
+
+def test_a_very_late_request_reads_only_its_own_month(spark, tmp_path):
+    def arrivals(*requests: tuple[int, int]) -> DataFrame:
+        rows = [(number, datetime(2025, month, 15)) for number, month in requests]
+        return local_table(spark, rows, "request_id long, requested_at timestamp_ntz")
+
+    log = RequestLog(spark, str(tmp_path))
+    log.add_unseen(arrivals(*((month, month) for month in range(1, 8))), 0)
+    late = arrivals((1, 1), (70, 7))
+    seen = rows_with_keys(log, late.selectExpr("request_id", "date(requested_at) AS request_day"))
+    assert rows_of(seen) == [(1, date(2025, 1, 15))]
+    assert {Path(file).parent.name for file in seen.inputFiles()} == {"month=202501", "month=202507"}
+
+    log.add_unseen(late, 1)
+    log.add_unseen(arrivals(), 2)
+    log.add_unseen(arrivals((90, 9)), 3)
+    assert sorted(row.request_id for row in log.read().collect()) == [*range(1, 8), 70, 90]
+
+
+def test_a_crash_amid_the_routing_leaves_no_account_twice(spark, awkward_tables, tmp_path):
+    accounts, landing = inputs.accounts(spark, awkward_tables), str(tmp_path / "landing")
+    accounts.repartition(4).write.parquet(landing)
+    job = AccountSplit(spark, str(tmp_path / "job"))
+    stream = parquet_stream(spark, landing, schema.ACCOUNTS_SCHEMA, 4)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(stream.where(F.isnull(F.assert_true(F.spark_partition_id() != 0))))
+    job.catch_up(stream)
+    assert_same_rows(job.table("train", "test", "quarantine").drop("split"), accounts.collect())
