@@ -9,12 +9,13 @@ from riskgrove import schema
 from riskgrove.boosting.params import METHODS, Params
 from riskgrove.operators.requests import score_requests
 from riskgrove.operators.split import DEFAULT_SEED
-from riskgrove.plans import training, workflow
+from riskgrove.operators.tracking import run_summary
+from riskgrove.plans import each_export, training, workflow
 from riskgrove.plans.prepare import prepare
 from riskgrove.plans.workspace import DEFAULT_EXPERIMENT, Workspace
 from riskgrove.session import get_session
 from riskgrove.sources.batch_table import BatchTable
-from riskgrove.sources.csv_read import read_exports, read_lines
+from riskgrove.sources.csv_read import read_export_lines, read_exports
 from riskgrove.streaming.base import parquet_stream
 from riskgrove.streaming.evaluation import OutcomeMatching, RunScores
 from riskgrove.streaming.ingest import AccountSplit, ExportIngest, export_stream
@@ -112,13 +113,65 @@ def train_end_to_end(workspace: Workspace, args: Arguments) -> None:
     trained.report_with(model_version="model_version").orderBy("row_name").show()
 
 
+def train_table(workspace: Workspace, args: Arguments) -> None:
+    """Train on the exports' own columns, typed by inference, with a label of any classes."""
+    trained = training.train_on_table(
+        workspace,
+        _run_id(workspace, args, args.data),
+        read_exports(workspace.spark, args.data).typed(),
+        args.label,
+        args.registered_model_name,
+        args.test_train_ratio,
+        _params(args),
+        args.seed,
+        args.features,
+        args.experiment,
+    )
+    trained.assessment.report().orderBy("split", "is_class", "row_name").show(1000)
+
+
+def prep_each(workspace: Workspace, args: Arguments) -> None:
+    """Split every export by itself, passing all of its columns but the key through."""
+    rows = each_export.prepare_each(
+        workspace,
+        _run_id(workspace, args, args.data),
+        read_exports(workspace.spark, args.data),
+        args.train_data,
+        args.test_data,
+        args.test_train_ratio,
+        args.seed,
+        args.experiment,
+    )
+    rows.groupBy("split").count().show()
+
+
+def train_each(workspace: Workspace, args: Arguments) -> None:
+    """Train a model for every export, on the columns that it brings."""
+    results = each_export.train_each(
+        workspace,
+        _run_id(workspace, args, args.data),
+        read_exports(workspace.spark, args.data),
+        args.label,
+        args.test_train_ratio,
+        _params(args),
+        args.seed,
+        args.experiment,
+    )
+    results.show(truncate=False)
+
+
+def runs(workspace: Workspace, args: Arguments) -> None:
+    """Show the latest runs with their times and outcomes."""
+    run_summary(workspace.log.read()).orderBy("started_at", ascending=False).show(truncate=False)
+
+
 def prep_then_train(workspace: Workspace, args: Arguments) -> None:
     """Run prep and train over a dataset version, skipping a step that has finished before."""
     outputs = workflow.prep_then_train(
         workspace,
         args.dataset_name,
         args.dataset_version,
-        read_lines(workspace.spark, args.exports) if args.exports else None,
+        read_export_lines(workspace.spark, args.exports) if args.exports else None,
         args.test_train_ratio,
         args.registered_model_name,
         _params(args),
@@ -136,7 +189,7 @@ def score(workspace: Workspace, args: Arguments) -> None:
     """Answer scoring requests with the registered models, replacing earlier answers."""
     requests = workspace.spark.read.parquet(args.requests)
     answers = BatchTable(workspace.spark, args.output)
-    answers.replace(score_requests(requests, workspace.registry.catalog()))
+    answers.replace(score_requests(requests, workspace.registry.catalog(requests)))
     answers.read().groupBy("status").count().show()
 
 
@@ -165,6 +218,17 @@ COMMANDS: dict[Callable[[Workspace, Arguments], None], list[str]] = {
         *FIT_OPTIONS,
         *CSV_OPTIONS,
     ],
+    train_table: [
+        *("data", "registered_model_name", "test_train_ratio", "seed", "run_id"),
+        *FIT_OPTIONS,
+        *CSV_OPTIONS,
+    ],
+    prep_each: [
+        *("data", "train_data", "test_data"),
+        *("test_train_ratio", "seed", "run_id", "experiment"),
+    ],
+    train_each: ["data", "label", "test_train_ratio", "seed", "run_id", "experiment", *FIT_OPTIONS],
+    runs: [],
     prep_then_train: [
         *("dataset_name", "dataset_version", "exports"),
         *("registered_model_name", "test_train_ratio", "seed"),

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskgrove.llm.frames import values_of
 from riskgrove.llm.words import normalised
@@ -14,9 +15,9 @@ from riskgrove.llm.words import normalised
 # Small enough for a text's slot in its shard to fit 16 bits.
 MAX_SHARD_TEXTS = 1 << 13
 
+# The large arrays are packed into blobs, which Spark moves without looking at each element.
 SHARD = (
-    "ids array<long>, lengths array<long>, terms array<binary>, sizes array<long>, "
-    "slots binary, counts binary"
+    "ids array<long>, lengths array<long>, terms binary, sizes binary, slots binary, counts binary"
 )
 
 
@@ -40,8 +41,7 @@ class Shard(NamedTuple):
         return cls(
             row["ids"].values,
             row["lengths"].values.to_numpy(),
-            row["terms"].values,
-            row["sizes"].values.to_numpy(),
+            *_vocabulary(row["terms"], row["sizes"]),
             np.frombuffer(row["slots"].as_buffer(), np.uint16),
             np.frombuffer(row["counts"].as_buffer(), np.uint32),
         )
@@ -62,7 +62,20 @@ def inverted(texts: DataFrame, shard_bytes: int) -> DataFrame:
         if ids:
             yield _invert(ids, worded)
 
-    return texts.mapInArrow(shards, SHARD)
+    return texts.mapInArrow(shards, SHARD).withColumn("number", F.monotonically_increasing_id())
+
+
+def vocabularies(shards: DataFrame) -> DataFrame:
+    """Each shard's `number` with every `term` that it has, its `place` and its list's `size`."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, *blobs in (row for batch in batches for row in zip(*batch.columns)):
+            terms, sizes = _vocabulary(*blobs)
+            columns = [pa.repeat(number, len(terms)), terms, np.arange(len(terms)), sizes]
+            yield pa.record_batch(columns, ["number", "term", "place", "size"])
+
+    schema = "number long, term binary, place long, size long"
+    return shards.select("number", "terms", "sizes").mapInArrow(unpack, schema)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -72,6 +85,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return places
 
 
+def _vocabulary(terms: pa.BinaryScalar, sizes: pa.BinaryScalar) -> tuple[pa.Array, np.ndarray]:
+    counted = np.frombuffer(sizes.as_buffer(), np.uint16).astype(np.int64)
+    return pc.split_pattern(terms, " ").values[: len(counted)], counted
+
+
 def _invert(ids: list[int | None], texts: list[bytes | None]) -> pa.RecordBatch:
     words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
     lengths = words.value_lengths().fill_null(0).to_numpy().astype(np.int64)
@@ -85,18 +103,16 @@ def _invert(ids: list[int | None], texts: list[bytes | None]) -> pa.RecordBatch:
     owners, sizes = pairs.astype(np.uint16), np.bincount(pairs >> 16)
 
     order = _alike_together(owners, sizes, lengths)
-    lists = [
-        pa.array(ids, pa.int64()).take(order),
-        pa.array(lengths[order]),
-        coded.dictionary.view(pa.binary()),
-        pa.array(sizes),
-    ]
-    blobs = [np.argsort(order).astype(np.uint16)[owners], counts.astype(np.uint32)]
-    return pa.record_batch(
-        [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
-        + [pa.array([values.tobytes()], pa.binary()) for values in blobs],
-        Shard._fields,
-    )
+    lists = [pa.array(ids, pa.int64()).take(order), pa.array(lengths[order])]
+    terms = pc.binary_join(_as_one_list(coded.dictionary), " ").view(pa.binary())
+    slots = np.argsort(order).astype(np.uint16)[owners]
+    numbers = [sizes.astype(np.uint16), slots, counts.astype(np.uint32)]
+    blobs = [pa.array([values.tobytes()], pa.binary()) for values in numbers]
+    return pa.record_batch([*map(_as_one_list, lists), terms, *blobs], Shard._fields)
+
+
+def _as_one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _alike_together(owners: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.llm.frames import bytes_of, stored
-from riskgrove.llm.postings import MAX_SHARD_TEXTS, Shard, inverted, ranges
+from riskgrove.llm.frames import batch_mapped, bytes_of, stored
+from riskgrove.llm.postings import MAX_SHARD_TEXTS, Shard, inverted, ranges, vocabularies
 from riskgrove.llm.wand import BlockMaxIndex, Queries
 from riskgrove.operators.ordered import top_per_group
 
-SHARD_BYTES = 14 << 20
+SHARD_BYTES = 10 << 20
 
 # A term's weight in a document is rounded up to a whole number of these parts of one.
 SCORE_PARTS = 2**30
@@ -73,8 +73,7 @@ def build_index(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> SearchI
     named = documents.where(F.isnotnull("doc_id"))
     texts = named.select(F.col("doc_id").cast("long"), bytes_of(F.col("text")).alias("data"))
     shards = stored(inverted(texts, shard_bytes))
-    lists = shards.select(F.inline(F.arrays_zip("terms", "sizes")))
-    frequencies = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("df"))
+    frequencies = vocabularies(shards).groupBy("term").agg(F.sum("size").alias("df"))
     lengths = shards.select(F.explode("lengths").alias("length"))
     count, words = lengths.agg(F.count("*"), F.sum("length")).first()
     return SearchIndex(shards, stored(frequencies), count, words or 0)
@@ -90,8 +89,8 @@ def search(
 ) -> DataFrame:
     """The `k` best documents for each row of `queries`, which has an integer `query_id` and `text`.
 
-    Returns `query_id`, `rank` from 1, `doc_id` and `score`. A query is the set of its words, however
-    many. Equal scores go by rising `doc_id`, and a document without any of the words is no hit, so a
+    Returns `query_id`, `rank` from 1, `doc_id` and `score`. A query is the set of all its words.
+    Equal scores go by rising `doc_id`, and a document without any of the words is no hit, so a
     null or empty query has no rows. Every query row is answered by itself, also under a null or
     repeated id. The sizes of shards and blocks shape the work and never the result.
     """
@@ -105,7 +104,7 @@ def search(
     tasks = TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
     lanes = max(tasks / max(1, blocks.rdd.getNumPartitions()), partitions / MAX_PARTITIONS_PER_TASK)
     shards = index.shards.select(F.struct("*").alias("shard")).coalesce(math.ceil(lanes))
-    visits = shards.join(blocks.hint("shuffle_replicate_nl"))
+    visits = shards.join(blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
     hits = stored(visits.mapInArrow(partial(_search_shards, scoring, k), HITS))
 
     best = top_per_group(hits, ["block", "slot"], [F.desc("score"), "doc_id"], k, "rank")
@@ -113,38 +112,38 @@ def search(
 
 
 def _query_blocks(index: SearchIndex, queries: DataFrame, block_bytes: int) -> DataFrame:
-    """Rows of a `block` number, the indexed `queries`, and the corpus's `statistics` on their terms."""
+    """The queries indexed like documents, with `df`: the corpus's frequencies of their terms."""
     ids, data = F.col("query_id").cast("long"), bytes_of(F.col("text")).alias("data")
     texts = stored(queries.select(ids, data))
     count, size = texts.agg(F.count("*"), F.sum(F.length("data"))).first()
 
     # Blocks are planned a tenth short, so that chance rarely spills one into a tiny second block.
     wanted = 1 + int(1.1 * max((size or 0) / block_bytes, count / MAX_SHARD_TEXTS))
-    blocks = stored(
-        inverted(texts.repartition(wanted), block_bytes).select(
-            F.monotonically_increasing_id().alias("block"), F.struct("*").alias("queries")
-        )
-    )
+    blocks = stored(inverted(texts.repartition(wanted), block_bytes))
     statistics = (
-        blocks.select("block", F.explode("queries.terms").alias("term"))
-        .join(index.frequencies, "term")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("term", "df")).alias("statistics"))
+        vocabularies(blocks)
+        .join(index.frequencies, "term", "left")
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "df")))["df"].alias("df"))
+        .withColumn("df", batch_mapped(_packed_counts, "binary", "df"))
     )
-    return stored(blocks.join(statistics, "block").repartitionByRange(wanted, "block"))
+    return stored(blocks.join(statistics, "number").repartitionByRange(wanted, "number"))
+
+
+def _packed_counts(counts: list[int | None]) -> bytes:
+    return np.array([count or 0 for count in counts], np.int64).tobytes()
 
 
 def _search_shards(
     scoring: Bm25, k: int, visits: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     searching: dict[int, Queries] = {}
-    for batch in visits:
-        for shard, number, asked, statistics in zip(*batch.columns):
-            number, block = number.as_py(), Shard.of(asked)
-            if number not in searching:
-                searching[number] = Queries(block, k)
-            index = _weighted(Shard.of(shard), block.terms, statistics.values, scoring)
-            index.search(searching[number])
+    for shard, block in (row for batch in visits for row in zip(*batch.columns)):
+        number, asked = block["number"].as_py(), Shard.of(block)
+        if number not in searching:
+            searching[number] = Queries(asked, k)
+        df = np.frombuffer(block["df"].as_buffer(), np.int64)
+        _weighted(Shard.of(shard), asked.terms, df, scoring).search(searching[number])
     for number, queries in searching.items():
         slots, ranks = np.nonzero(queries.scores)
         found = [queries.documents[slots, ranks], queries.scores[slots, ranks] / SCORE_PARTS]
@@ -154,15 +153,12 @@ def _search_shards(
         )
 
 
-def _weighted(
-    shard: Shard, terms: pa.Array, statistics: pa.StructArray, scoring: Bm25
-) -> BlockMaxIndex:
+def _weighted(shard: Shard, terms: pa.Array, df: np.ndarray, scoring: Bm25) -> BlockMaxIndex:
     """The shard's lists for `terms`, weighted by the statistics of the whole corpus."""
     lists = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy()
     sizes = np.append(shard.sizes, 0)[lists]
     postings = ranges(np.append(0, np.cumsum(shard.sizes))[lists], sizes)
-    df = statistics.field("df").take(pc.index_in(terms, statistics.field("term")))
-    idf = np.repeat(scoring.idf(df.fill_null(0).to_numpy()), sizes)
+    idf = np.repeat(scoring.idf(df), sizes)
     slots = shard.slots.take(postings)
     damping = scoring.damping(shard.lengths).take(slots)
     weights = scoring.weights(idf, shard.counts.take(postings), damping)

@@ -1,10 +1,14 @@
-"""Judge two-class models on labelled rows. A model's second class stands for label 1."""
+"""Judge two-class models on labelled rows.
+
+Registered models are judged on the rows whose default flag is 0 or 1, and their second class stands
+for 1. `operators.assessment` judges a model of any classes on the label that it was fitted on.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.boosting.trees import (
@@ -21,7 +25,7 @@ from riskgrove.functions.probability import clipped_loss, sigmoid
 from riskgrove.operators import curves
 from riskgrove.operators.classification import MEASURES, class_measures
 from riskgrove.operators.ordered import range_bounds, top_per_group
-from riskgrove.operators.predict import scorable
+from riskgrove.operators.predict import class_names, scorable
 from riskgrove.sources.catalog import Catalog
 from riskgrove.sources.scratch import materialize
 from riskgrove.sources.tables import local_table
@@ -67,13 +71,21 @@ def binary_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).drop("loss")
 
 
-def score_models(
-    table: DataFrame, models: Sequence[Model], label: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """`binary_scores` of several models on the same rows, by their position `model_no`."""
-    each_model = F.posexplode(scoring.margins(models)).alias("model_no", "margin")
-    scored = _labelled(table, models, label).select(*by, column(label).alias("label"), each_model)
-    return binary_scores(scored, ["model_no", *by])
+def as_zero_or_one(label: str, models: Sequence[Model]) -> Column:
+    """The label's position among the two classes of the last model. Any other label is an error."""
+    if not all(model.is_binary for model in models):
+        raise ValueError("only two-class models can be compared; assess others one by one")
+    position = F.array_position(class_names(models[-1]), column(label))
+    unknown = F.raise_error(f"a value of {label!r} is not one of {models[-1].classes}")
+    return F.when(position > 0, position - 1).otherwise(unknown).alias("label")
+
+
+def score_models(table: DataFrame, models: Sequence[Model], label: str) -> DataFrame:
+    """`binary_scores` of several two-class models on the same rows, by their position `model_no`.
+
+    The last model must have been fitted on this label. The others' classes stand for its classes.
+    """
+    return _scores_by_model(scorable(table, models), models, as_zero_or_one(label, models))
 
 
 def back_test(table: DataFrame, catalog: Catalog, label: str) -> DataFrame:
@@ -84,7 +96,8 @@ def back_test(table: DataFrame, catalog: Catalog, label: str) -> DataFrame:
         ((model_no, entry.name, entry.version) for model_no, entry in enumerate(catalog)),
         "model_no int, model_name string, model_version int",
     )
-    return names.join(score_models(table, catalog.models, label), "model_no", "left").select(
+    scores = _scores_by_model(_labelled(table, catalog.models, label), catalog.models, column(label))
+    return names.join(scores, "model_no", "left").select(
         "model_name",
         "model_version",
         F.zeroifnull("row_count").alias("row_count"),
@@ -179,5 +192,10 @@ def riskiest(
     return ranked.select(*by, "risk_rank", key, sigmoid(F.col("margin")).alias("probability"))
 
 
+def _scores_by_model(rows: DataFrame, models: Sequence[Model], label: Column) -> DataFrame:
+    each_model = F.posexplode(scoring.margins(models)).alias("model_no", "margin")
+    return binary_scores(rows.select(label.alias("label"), each_model), ["model_no"])
+
+
 def _labelled(table: DataFrame, models: Sequence[Model], label: str) -> DataFrame:
     return scorable(table, models).where(column(label).isin(0, 1))

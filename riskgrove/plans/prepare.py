@@ -9,6 +9,7 @@ from riskgrove.schema import ACCOUNT_COLUMNS, KEY, TrainingColumns
 from riskgrove.sources.csv_read import CsvFiles
 from riskgrove.sources.csv_write import read_written_csv, write_csv
 from riskgrove.sources.runs import RunRecord
+from riskgrove.sources.scratch import materialize
 
 
 def prepare(
@@ -30,23 +31,27 @@ def prepare(
 
     Returns the rows of both folders, read back, with their `split`.
     """
-    rows = data.numeric_rows(columns.headers, KEY).drop(*data.file_key)
-    split = train_test_split(rows, test_train_ratio, seed)
-    write_csv(split.train, train_data, columns.headers)
-    write_csv(split.test, test_data, columns.headers)
-
-    malformed = data.data_lines().where(F.isnotnull("fault")).withColumnRenamed("fault", "reason")
-    set_aside = malformed.select(*data.file_key, "line_no", "reason", "line")
-    workspace.quarantine(run_id).replace(set_aside)
-
-    metrics = {
-        "num_samples": split.train_rows + split.test_rows,
-        "num_features": len(columns.features),
-        "train_rows": split.train_rows,
-        "test_rows": split.test_rows,
-    }
-    params = {"test_train_ratio": test_train_ratio, "seed": seed}
-    workspace.runs.log_runs(experiment, [RunRecord(run_id, params, metrics)])
+    with workspace.recording("prepare", experiment, run_id) as records:
+        is_malformed = F.isnotnull("fault")
+        parsed = data.numeric_lines(columns.headers, KEY)
+        lines = materialize(parsed.withColumn("line", F.when(is_malformed, F.col("line"))))
+        origin = [*data.file_key, "line_no", "fault", "line"]
+        set_aside = lines.where(is_malformed).select(origin).withColumnRenamed("fault", "reason")
+        workspace.quarantine(run_id).replace(set_aside)
+
+        rows = lines.where(~is_malformed).drop(*origin)
+        split = train_test_split(rows, test_train_ratio, seed)
+        write_csv(split.train, train_data, columns.headers)
+        write_csv(split.test, test_data, columns.headers)
+
+        metrics = {
+            "num_samples": split.train_rows + split.test_rows,
+            "num_features": len(columns.features),
+            "train_rows": split.train_rows,
+            "test_rows": split.test_rows,
+        }
+        params = {"test_train_ratio": test_train_ratio, "seed": seed}
+        records.append(RunRecord(run_id, params, metrics))
 
     train, test = (
         read_written_csv(workspace.spark, folder, rows.schema, columns.headers).select(

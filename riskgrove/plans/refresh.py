@@ -32,16 +32,17 @@ def continue_training(
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> Fit:
     """Add `params.n_estimators` rounds to the latest version and publish that as the next one."""
-    current = _serving_before(workspace.registry, name, run_id)
-    extended = fit(table, current.model.features, label, params, start=current.model)
-    version = workspace.registry.register(extended.model, name, run_id)
-    recorded = {**extended.model.params, "continued_version": current.version}
-    metrics = {
-        "training_samples": extended.train_rows,
-        "training_log_loss": extended.train_loss[-1],
-        "model_version": version,
-    }
-    workspace.runs.log_runs(experiment, [RunRecord(run_id, recorded, metrics)])
+    with workspace.recording("continue_training", experiment, run_id) as records:
+        current = _serving_before(workspace.registry, name, run_id)
+        extended = fit(table, current.model.features, label, params, start=current.model)
+        version = workspace.registry.register(extended.model, name, run_id)
+        recorded = {**extended.model.params, "continued_version": current.version}
+        metrics = {
+            "training_samples": extended.train_rows,
+            "training_log_loss": extended.train_loss[-1],
+            "model_version": version,
+        }
+        records.append(RunRecord(run_id, recorded, metrics))
     return extended
 
 
@@ -57,22 +58,23 @@ def retrain_and_promote(
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
     """Fit a candidate, and publish it only if its held-out loss is below the latest version's."""
-    current = _serving_before(workspace.registry, name, run_id)
-    split = train_test_split(table, test_size, seed)
-    progress = f"{workspace.run_folder(run_id)}/progress"
-    features = current.model.features
-    candidate = fit_resumable(split.train, features, label, params, progress).fit.model
+    with workspace.recording("retrain_and_promote", experiment, run_id) as records:
+        current = _serving_before(workspace.registry, name, run_id)
+        split = train_test_split(table, test_size, seed)
+        progress = f"{workspace.run_folder(run_id)}/progress"
+        features = current.model.features
+        candidate = fit_resumable(split.train, features, label, params, progress).fit.model
 
-    scored = score_models(split.test, [current.model, candidate], label)
-    old, new = collect_bounded(scored.orderBy("model_no"), 2, "models")
-    promoted = new["log_loss"] < old["log_loss"]
-    version = current.version + 1
-    if promoted:
-        version = workspace.registry.register(candidate, name, run_id)
+        scored = score_models(split.test, [current.model, candidate], label)
+        old, new = collect_bounded(scored.orderBy("model_no"), 2, "models")
+        promoted = new["log_loss"] < old["log_loss"]
+        version = current.version + 1
+        if promoted:
+            version = workspace.registry.register(candidate, name, run_id)
 
-    recorded = {**asdict(params), "test_size": test_size, "current_version": current.version}
-    metrics = {**named_scores("current", old), **named_scores("candidate", new)}
-    workspace.runs.log_runs(experiment, [RunRecord(run_id, recorded, metrics)])
+        recorded = {**asdict(params), "test_size": test_size, "current_version": current.version}
+        metrics = {**named_scores("current", old), **named_scores("candidate", new)}
+        records.append(RunRecord(run_id, recorded, metrics))
     roles = [("current", current.version, old, not promoted), ("candidate", version, new, promoted)]
     return local_table(
         workspace.spark,
@@ -95,12 +97,17 @@ def fit_per_group(
 ) -> DataFrame:
     """Fit a model for each value of the text column `group` and save it in `<folder>/<value>`.
 
-    A group that lacks one of the labels 0 and 1 is `skipped`. No group has to fit in one task.
+    Labels must be 0 or 1, and a group that lacks one of them is `skipped`. No group has to fit in
+    one task.
     """
     sizes = table.where(F.isnotnull(group)).groupBy(group).agg(
-        F.count("*").alias("rows"), F.count_if(column(label) == 1).alias("defaults")
+        F.count("*").alias("rows"),
+        F.count_if(column(label) == 1).alias("defaults"),
+        F.count_if(column(label) == 0).alias("others"),
     )
     groups = collect_bounded(sizes, MAX_MODELS, "groups to fit")
+    if any(row["defaults"] + row["others"] < row["rows"] for row in groups):
+        raise ValueError(f"{label!r} has values other than 0 and 1")
     names = sorted(row[group] for row in groups if 0 < row["defaults"] < row["rows"])
     numbers = local_table(table.sparkSession, enumerate(names), f"_fit_no int, {group} string")
     # There are at most MAX_MODELS groups.

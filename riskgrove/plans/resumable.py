@@ -33,7 +33,8 @@ def fit_resumable(
 ) -> Progress:
     """Fit, or finish the fit that was begun in `folder`. It ends as an unbroken fit would.
 
-    `should_stop` can end an attempt early, for instance when its time is up. Resuming with other
+    `should_stop` can end an attempt early, for instance when its time is nearly up. The attempt
+    then goes on to its next save, so no finished round is ever repeated. Resuming with other
     settings or other rows is an error. A fit that is already finished is returned as it was saved.
     """
     spark = table.sparkSession
@@ -51,9 +52,18 @@ def fit_resumable(
         attempts = saved.attempts + (saved.attempts[-1] + 1,) * len(new_losses)
         return Progress(replace(current, train_loss=saved.fit.train_loss + new_losses), attempts)
 
+    asked_to_stop, saved_rounds = False, None
+
+    def save(current: Fit) -> None:
+        nonlocal saved_rounds
+        _save(spark, folder, params, overall(current))
+        saved_rounds = current.model.rounds
+
     def stop_now(current: Fit) -> bool:
+        nonlocal asked_to_stop
         so_far = overall(current).fit
-        return should_stop is not None and should_stop(so_far)
+        asked_to_stop = asked_to_stop or (should_stop is not None and should_stop(so_far))
+        return asked_to_stop and saved_rounds == current.model.rounds
 
     start = saved.fit.model if saved else None
     remaining = replace(params, n_estimators=params.n_estimators - (start.rounds if start else 0))
@@ -64,7 +74,7 @@ def fit_resumable(
         remaining,
         start=start,
         should_stop=stop_now,
-        on_progress=lambda current: _save(spark, folder, params, overall(current)),
+        on_progress=save,
     )
     return overall(finished)
 

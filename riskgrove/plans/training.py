@@ -1,4 +1,4 @@
-"""Train a default model from CSV files, report on held-out rows, and publish it."""
+"""Train a model from CSV files or a table, report on held-out rows, and publish it."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from riskgrove.boosting.params import Fit, Params
 from riskgrove.boosting.trees import Model
-from riskgrove.functions.columns import column, quoted
+from riskgrove.functions.columns import all_finite, column, quoted
+from riskgrove.operators.assessment import Assessment
 from riskgrove.operators.classification import full_report
 from riskgrove.operators.csv_checks import judge_lines
-from riskgrove.operators.evaluation import score_models
+from riskgrove.operators.features import require_trainable
 from riskgrove.operators.split import DEFAULT_SEED, train_test_split
 from riskgrove.plans.resumable import fit_resumable
 from riskgrove.plans.workspace import DEFAULT_EXPERIMENT, Workspace
@@ -22,19 +23,24 @@ from riskgrove.sources.files import safe_name
 from riskgrove.sources.model_files import has_model, save_model_once
 from riskgrove.sources.runs import RunRecord
 from riskgrove.sources.scratch import checkpoint, materialize
-from riskgrove.sources.tables import collect_bounded, local_table
+from riskgrove.sources.tables import collect_bounded
 
 RECORDED_SCORES = ("accuracy", "precision", "recall", "f1", "log_loss", "roc_auc")
 
 
 class Trained(NamedTuple):
-    """The published fit, its version, its report on the test rows, and the recorded metrics."""
+    """The published fit, its version, its assessment by `split`, and the recorded metrics."""
 
     fit: Fit
     version: int
-    report: DataFrame
+    assessment: Assessment
     metrics: Mapping[str, float | None]
 
+    @property
+    def report(self) -> DataFrame:
+        """The report on the test rows."""
+        return full_report(self.assessment.cells.where(F.col("split") == "test"))
+
     def report_with(self, **counts: str) -> DataFrame:
         """The report with further columns, each holding the recorded count of the given name."""
         values = {name: F.lit(self.metrics[key]).cast("bigint") for name, key in counts.items()}
@@ -54,17 +60,17 @@ def train(
 ) -> Trained:
     """Fit on the train folder, report on the test folder, register, and save to `model`.
 
-    Unusable lines go to the run's quarantine. Started again with the same `run_id`, the job
-    resumes its fit and registers no second version.
+    Unusable lines, also those with a label other than 0 or 1, go to the run's quarantine. Started
+    again with the same `run_id`, the job resumes its fit and registers no second version.
     """
-    is_restart = workspace.registry.version_of_run(registered_model_name, run_id) is not None
-    if has_model(workspace.spark, model) and not is_restart:
-        raise FileExistsError(f"{model} already holds the model of another run")
-    files = read_split_folders(workspace.spark, train_data, test_data)
-    lines = _screen_lines(workspace, run_id, files, columns)
-    rows = _usable_rows(lines, columns, "split")
-    job = _Job(workspace, run_id, experiment, registered_model_name, model)
-    return _fit_and_publish(job, rows, columns, params, {}, {})
+    with workspace.recording("train", experiment, run_id) as records:
+        is_restart = workspace.registry.version_of_run(registered_model_name, run_id) is not None
+        if has_model(workspace.spark, model) and not is_restart:
+            raise FileExistsError(f"{model} already holds the model of another run")
+        files = read_split_folders(workspace.spark, train_data, test_data)
+        rows = _usable_rows(_screen_lines(workspace, run_id, files, columns), columns, "split")
+        job = _Job(workspace, run_id, records, registered_model_name, model)
+        return _fit_and_publish(job, rows, columns.features, columns.label, params, {}, {})
 
 
 def train_end_to_end(
@@ -82,18 +88,56 @@ def train_end_to_end(
 
     The model is saved under its name in the run's folder.
     """
-    lines = _screen_lines(workspace, run_id, data, columns, KEY)
-    split = train_test_split(_usable_rows(lines, columns, KEY), test_train_ratio, seed)
-    is_data_row = F.isnull("reason") | F.col("reason").isin("bad_feature", "bad_label")
-    model = f"{workspace.run_folder(run_id)}/{safe_name(registered_model_name)}"
-    return _fit_and_publish(
-        _Job(workspace, run_id, experiment, registered_model_name, model),
-        split.rows,
-        columns,
-        params,
-        settings={"test_train_ratio": test_train_ratio, "seed": seed},
-        counts={"num_samples": lines.where(is_data_row).count()},
-    )
+    with workspace.recording("train_end_to_end", experiment, run_id) as records:
+        lines = _screen_lines(workspace, run_id, data, columns, KEY)
+        split = train_test_split(_usable_rows(lines, columns, KEY), test_train_ratio, seed)
+        is_data_row = F.isnull("reason") | F.col("reason").isin("bad_feature", "bad_label")
+        return _fit_and_publish(
+            _Job(workspace, run_id, records, registered_model_name),
+            split.rows,
+            columns.features,
+            columns.label,
+            params,
+            settings={"test_train_ratio": test_train_ratio, "seed": seed},
+            counts={"num_samples": lines.where(is_data_row).count()},
+        )
+
+
+def train_on_table(
+    workspace: Workspace,
+    run_id: int,
+    table: DataFrame,
+    label: str,
+    registered_model_name: str,
+    test_train_ratio: float = 0.25,
+    params: Params = Params(),
+    seed: int = DEFAULT_SEED,
+    features: Sequence[str] | None = None,
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> Trained:
+    """As `train_end_to_end`, but on a typed table whose label has any two or more classes.
+
+    By default every column but the label and the first, the row key, is a feature. A row goes to
+    the quarantine if its label is null or a feature is not finite, and never for its class.
+    """
+    with workspace.recording("train_on_table", experiment, run_id) as records:
+        features = features or [name for name in table.columns[1:] if name != label]
+        require_trainable(table, features, label)
+        reason = F.when(~all_finite(features).eqNullSafe(True), "bad_feature")
+        reason = reason.when(column(label).isNull(), "bad_label")
+        rejected = table.select(reason.alias("reason"), F.struct("*").alias("row"))
+        workspace.quarantine(run_id).replace(rejected.where(F.isnotnull("reason")))
+
+        usable = table.where(reason.isNull()).select(*map(quoted, [*features, label]))
+        return _fit_and_publish(
+            _Job(workspace, run_id, records, registered_model_name),
+            train_test_split(usable, test_train_ratio, seed).rows,
+            features,
+            label,
+            params,
+            settings={"label": label, "test_train_ratio": test_train_ratio, "seed": seed},
+            counts={},
+        )
 
 
 def fit_and_record(
@@ -105,27 +149,36 @@ def fit_and_record(
     params: Params = Params(),
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> tuple[Model, DataFrame]:
-    """Fit on a whole table and record the run. Returns the model and its scores on those rows."""
-    folder = workspace.run_folder(run_id)
-    model = fit_resumable(table, features, label, params, f"{folder}/progress").fit.model
-    scores = checkpoint(score_models(table, [model], label).drop("model_no"))
-    metrics = {"num_features": len(features), **named_scores("training", scores.first().asDict())}
-    workspace.runs.log_runs(experiment, [RunRecord(run_id, asdict(params), metrics)])
+    """Fit on a whole table, and keep the model, its scores and its artifacts with the run.
+
+    Returns the model and its `Assessment.scores` on those rows.
+    """
+    with workspace.recording("fit", experiment, run_id) as records:
+        folder = workspace.run_folder(run_id)
+        model = fit_resumable(table, features, label, params, f"{folder}/progress").fit.model
+        assessment = Assessment(table, model, label)
+        scores = checkpoint(assessment.scores())
+        save_model_once(workspace.spark, model, folder)
+        workspace.artifacts(run_id).replace(assessment.artifacts())
+        named = named_scores("training", scores.first().asDict())
+        records.append(RunRecord(run_id, asdict(params), {"num_features": len(features), **named}))
     return model, scores
 
 
 def named_scores(prefix: str, scores: Mapping[str, Any]) -> dict[str, float | None]:
-    """One row of `binary_scores` under the names that runs record, such as `training_roc_auc`."""
+    """One row of scores under the names that runs record, such as `training_roc_auc`."""
     named = {f"{prefix}_{name}": scores.get(name) for name in RECORDED_SCORES}
     return {f"{prefix}_samples": scores.get("row_count", 0), **named}
 
 
 class _Job(NamedTuple):
+    """Without a `model_folder`, the model is saved under its name in the run's folder."""
+
     workspace: Workspace
     run_id: int
-    experiment: str
+    records: list[RunRecord]
     model_name: str
-    model_folder: str
+    model_folder: str | None = None
 
 
 def _screen_lines(
@@ -153,45 +206,29 @@ def _usable_rows(lines: DataFrame, columns: TrainingColumns, keep: str) -> DataF
 def _fit_and_publish(
     job: _Job,
     rows: DataFrame,
-    columns: TrainingColumns,
+    features: Sequence[str],
+    label: str,
     params: Params,
     settings: Mapping[str, Any],
     counts: Mapping[str, int],
 ) -> Trained:
-    workspace, spark = job.workspace, job.workspace.spark
-    fitted = fit_resumable(
-        rows.where(F.col("split") == "train"),
-        columns.features,
-        columns.label,
-        params,
-        f"{workspace.run_folder(job.run_id)}/progress",
-    ).fit
-    by_side = score_models(rows, [fitted.model], columns.label, by=["split"])
-    scores = {row["split"]: row for row in collect_bounded(by_side, 2, "sides of the split")}
+    workspace, folder = job.workspace, job.workspace.run_folder(job.run_id)
+    is_train = F.col("split") == "train"
+    fitted = fit_resumable(rows.where(is_train), features, label, params, f"{folder}/progress").fit
+    assessment = Assessment(rows, fitted.model, label, by=["split"])
+    scores = {row["split"]: row for row in collect_bounded(assessment.scores(), 2, "sides")}
+    workspace.artifacts(job.run_id).replace(assessment.artifacts())
 
     version = workspace.registry.register(fitted.model, job.model_name, job.run_id)
-    save_model_once(spark, fitted.model, job.model_folder)
+    model_folder = job.model_folder or f"{folder}/{safe_name(job.model_name)}"
+    save_model_once(workspace.spark, fitted.model, model_folder)
     metrics = {
         **counts,
-        "num_features": len(columns.features),
+        "num_features": len(features),
         **named_scores("training", scores["train"]),
         **named_scores("test", scores.get("test", {})),
         "model_version": version,
     }
     recorded = {**asdict(params), **settings, "registered_model_name": job.model_name}
-    workspace.runs.log_runs(job.experiment, [RunRecord(job.run_id, recorded, metrics)])
-
-    cells = _confusion_cells(scores["test"]) if "test" in scores else []
-    report = full_report(local_table(spark, cells, "label int, prediction int, row_count bigint"))
-    return Trained(fitted, version, report, metrics)
-
-
-def _confusion_cells(scores: Mapping[str, Any]) -> list[tuple[int, int, int]]:
-    hits, false_alarms = scores["true_positives"], scores["false_positives"]
-    cells = [
-        (0, 0, scores["row_count"] - scores["defaults"] - false_alarms),
-        (0, 1, false_alarms),
-        (1, 0, scores["defaults"] - hits),
-        (1, 1, hits),
-    ]
-    return [cell for cell in cells if cell[-1] > 0]
+    job.records.append(RunRecord(job.run_id, recorded, metrics))
+    return Trained(fitted, version, assessment, metrics)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from riskgrove.boosting.fit import fit, fit_many
 from riskgrove.boosting.params import FitRequest, Params
 from riskgrove.functions import scoring
-from riskgrove.functions.columns import column, constant_array
-from riskgrove.operators.evaluation import binary_scores, score_models
+from riskgrove.functions.columns import constant_array
+from riskgrove.operators.evaluation import as_zero_or_one, binary_scores, score_models
 from riskgrove.operators.split import DEFAULT_SEED, assign_folds, train_test_split
 from riskgrove.plans.training import named_scores
 from riskgrove.plans.workspace import DEFAULT_EXPERIMENT, Workspace
@@ -79,28 +79,29 @@ def search_learning_rate(
     seed: int = DEFAULT_SEED,
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
-    """Fit all rates side by side on one split, and record one run for each.
+    """Fit all rates side by side on one copy of one split, and record one run for each.
 
     The model with the lowest test loss, on a tie the lowest rate, is saved in the run's folder.
     """
-    split = train_test_split(table, test_size, seed)
     requests = [FitRequest(replace(params, learning_rate=rate)) for rate in sorted(set(rates))]
-    trials = range(len(requests))
-    fits = fit_many(split.train, features, label, requests, F.explode(F.lit(list(trials))))
-    scored = score_models(split.test, [fitted.model for fitted in fits], label)
-    scores = {row["model_no"]: row for row in collect_bounded(scored, len(fits), "models")}
-    best = min(trials, key=lambda trial: scores[trial]["log_loss"])
-    save_model_once(workspace.spark, fits[best].model, workspace.run_folder(run_id))
+    run_ids = [stable_id(run_id, request.params.learning_rate) for request in requests]
+    trials, rows = range(len(requests)), []
+    with workspace.recording("search_learning_rate", experiment, *run_ids) as records:
+        split = train_test_split(table, test_size, seed)
+        fits = fit_many(split.train, features, label, requests)
+        scored = score_models(split.test, [fitted.model for fitted in fits], label)
+        scores = {row["model_no"]: row for row in collect_bounded(scored, len(fits), "models")}
+        best = min(trials, key=lambda trial: scores[trial]["log_loss"])
+        save_model_once(workspace.spark, fits[best].model, workspace.run_folder(run_id))
 
-    records, rows = [], []
-    for trial in trials:
-        tried, train_loss, test = requests[trial].params, fits[trial].train_loss[-1], scores[trial]
-        metrics = {"training_log_loss": train_loss, **named_scores("test", test)}
-        records.append(RunRecord(stable_id(run_id, tried.learning_rate), asdict(tried), metrics))
-        measures = (train_loss, test["log_loss"], test["accuracy"], test["roc_auc"])
-        sizes = (split.train_rows, split.test_rows)
-        rows.append((tried.learning_rate, *sizes, *measures, trial == best))
-    workspace.runs.log_runs(experiment, records)
+        for trial in trials:
+            tried, test = requests[trial].params, scores[trial]
+            train_loss = fits[trial].train_loss[-1]
+            metrics = {"training_log_loss": train_loss, **named_scores("test", test)}
+            records.append(RunRecord(run_ids[trial], asdict(tried), metrics))
+            measures = (train_loss, test["log_loss"], test["accuracy"], test["roc_auc"])
+            sizes = (split.train_rows, split.test_rows)
+            rows.append((tried.learning_rate, *sizes, *measures, trial == best))
     return local_table(
         workspace.spark,
         rows,
@@ -123,8 +124,9 @@ def cross_validate(
     other_models = F.explode(F.array_remove(F.lit(list(range(folds))), own_model))
     fits = fit_many(rows, features, label, [FitRequest(params)] * folds, other_models)
 
-    margin = scoring.routed_prediction([fitted.model for fitted in fits], own_model)["margin"]
-    scored = rows.select("fold", column(label).alias("label"), margin.alias("margin"))
+    models = [fitted.model for fitted in fits]
+    margin = scoring.routed_prediction(models, own_model)["margin"]
+    scored = rows.select("fold", as_zero_or_one(label, models), margin.alias("margin"))
     train_rows = constant_array((fitted.train_rows for fitted in fits), "bigint")
     return binary_scores(scored, ["fold"]).select(
         "fold",

@@ -14,7 +14,7 @@ from riskgrove.plans import refresh, training, tuning, workflow
 from riskgrove.plans.resumable import fit_resumable
 from riskgrove.plans.workspace import Workspace
 from riskgrove.queries import inputs
-from riskgrove.schema import DEFAULTS_MODEL, FEATURES, KEY, LABEL, STATUS
+from riskgrove.schema import DEFAULTS_MODEL, FEATURES, KEY, LABEL, STATUS, STATUS_MODEL
 from riskgrove.sources.model_files import save_model
 from riskgrove.sources.scratch import scratch_folder
 from riskgrove.sources.tables import local_table, read_table
@@ -62,6 +62,33 @@ def training_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def training_artifacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the default model, and read back the confusion matrix and curves kept with its run."""
+    rows, workspace = inputs.training_rows(spark, folder), inputs.empty_workspace(spark)
+    _, scores = training.fit_and_record(workspace, RUN_ID, rows, FEATURES, LABEL)
+    stored = workspace.artifacts(RUN_ID).read()
+    return stored.select(
+        *("artifact", "label", "prediction", "threshold"),
+        *("row_count", "share", "precision", "recall", "fpr"),
+        F.lit(scores.first().row_count).cast("bigint").alias("train_rows"),
+    )
+
+
+def train_any_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and publish a model of next month's status, and report on both sides of the split."""
+    workspace, accounts = inputs.empty_workspace(spark), inputs.accounts(spark, folder)
+    workspace.registry.adopt(inputs.latest_version(spark, folder, STATUS_MODEL))
+    trained = training.train_on_table(
+        workspace, RUN_ID, accounts, STATUS, STATUS_MODEL, features=FEATURES
+    )
+    sizes = F.when(F.col("split") == "train", trained.metrics["training_samples"])
+    return trained.assessment.report().select(
+        *("split", "is_class", "row_name", "precision", "recall", "f1", "support"),
+        sizes.otherwise(trained.metrics["test_samples"]).cast("bigint").alias("split_rows"),
+        "log_loss",
+    )
+
+
 def gbt_fit_restart(spark: SparkSession, folder: str, stop_after: int = 40) -> DataFrame:
     """Stop a fit part of the way and finish it from its saved progress; one row per round."""
     rows, progress = inputs.training_rows(spark, folder), scratch_folder(spark, "fit")
@@ -141,7 +168,7 @@ def prep_then_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def _workspace_with_models(spark: SparkSession, folder: str) -> Workspace:
     workspace = inputs.empty_workspace(spark)
-    workspace.registry.adopt(inputs.catalog(spark, folder, DEFAULTS_MODEL))
+    workspace.registry.adopt(inputs.latest_version(spark, folder, DEFAULTS_MODEL))
     return workspace
 
 

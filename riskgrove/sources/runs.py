@@ -1,14 +1,18 @@
-"""The parameters and scores of training runs, as one long-form table."""
+"""What jobs record about their runs: a log of events, and a table of parameters and scores."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrove.sources.batch_table import BatchTable
 from riskgrove.sources.tables import local_table
 
+FINISHED, FAILED, KILLED = "FINISHED", "FAILED", "KILLED"
+
 _COLUMNS = {
     "run_id": "bigint",
     "kind": "string",
@@ -25,8 +29,52 @@ class RunRecord(NamedTuple):
     metrics: Mapping[str, float | None]
 
 
+class RunLog:
+    """The `start`, `param`, `metric` and `end` events of runs, as `operators.tracking` reads them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = BatchTable(spark, path, cluster_by=["run_id"])
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    @contextmanager
+    def running(self, runs: DataFrame, job: str, experiment: str) -> Iterator[None]:
+        """Log the start of each `run_id`, and the failure of all if the enclosed work raises."""
+        self._append(runs, F.array(_event("start", experiment=experiment, name=job)))
+        try:
+            yield
+        except BaseException as error:
+            status = FAILED if isinstance(error, Exception) else KILLED
+            self._append(runs, F.array(_event("end", text_value=status)))
+            raise
+
+    def end(self, runs: DataFrame) -> None:
+        """Log the maps `params` and `metrics` of each `run_id`, and its end with its `status`."""
+        params = F.transform(
+            F.map_entries("params"), lambda p: _event("param", name=p.key, text_value=p.value)
+        )
+        metrics = F.transform(
+            F.map_entries("metrics"), lambda m: _event("metric", name=m.key, metric_value=m.value)
+        )
+        closing = F.array(_event("end", text_value=F.col("status")))
+        self._append(runs, F.concat(params, metrics, closing))
+
+    def _append(self, runs: DataFrame, events: Column) -> None:
+        now = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+        event_id = F.xxhash64("run_id", "kind", "name", now).alias("event_id")
+        rows = runs.select("run_id", F.inline(events))
+        self._table.merge(rows.select(event_id, "*", now.alias("logged_at")))
+
+
+def _event(kind: str, **values: Column | str) -> Column:
+    fields = ["experiment", "name", "metric_value", "text_value"]
+    typed = (F.lit(values.get(name)).cast(_COLUMNS[name]).alias(name) for name in fields)
+    return F.struct(F.lit(kind).alias("kind"), *typed)
+
+
 class RunTable:
-    """One row per run and `param` or `metric`. Logging a run again replaces all of its rows."""
+    """One row per finished run and `param` or `metric`. Logging a run again replaces its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskgrove import cli
 from riskgrove.boosting.fit import fit
 from riskgrove.boosting.params import Params
+from riskgrove.operators.tracking import best_runs, run_summary
 from riskgrove.plans import refresh, training, tuning, workflow
 from riskgrove.plans.prepare import prepare
 from riskgrove.plans.resumable import fit_resumable
@@ -69,6 +70,13 @@ def test_prepare_then_train_with_a_restart(spark, workspace, exports, tmp_path):
     with pytest.raises(FileExistsError, match="another run"):
         run(3)
 
+    statuses = run_summary(workspace.log.read()).select("run_id", "status")
+    assert rows_of(statuses) == [(1, "FINISHED"), (2, "FINISHED"), (3, "FAILED")]
+    best = best_runs(workspace.log.read(), "test_accuracy", ["learning_rate"])
+    assert rows_of(best) == [("credit_defaults", 1, 2, accuracy, "0.5")]
+    cells = workspace.artifacts(2).read().where("artifact = 'confusion_matrix'")
+    assert cells.selectExpr("count(*)", "sum(row_count)").first() == (8, 400)
+
 
 def test_a_single_class_fails_the_job_and_registers_nothing(spark, workspace, tmp_path):
     (tmp_path / "one.csv").write_text("title\nID,A,B,C,went bad\n" + "1,1,2,3,0\n" * 8)
@@ -76,6 +84,8 @@ def test_a_single_class_fails_the_job_and_registers_nothing(spark, workspace, tm
     with pytest.raises(ValueError, match="two classes"):
         training.train_end_to_end(workspace, 1, data, "m", columns=COLUMNS)
     assert workspace.registry.versions("m") == []
+    runs = run_summary(workspace.log.read()).select("run_id", "job", "status")
+    assert rows_of(runs) == [(1, "train_end_to_end", "FAILED")]
 
 
 def test_the_workflow_keeps_finished_steps(spark, workspace, exports):
@@ -110,6 +120,10 @@ def test_commands(spark, workspace, exports, tmp_path, capsys):
     for _ in range(2):
         run("train-end-to-end", "--data", f"{exports}/south.csv", *fitting)
     assert workspace.registry.versions("m") == [1, 2]
+    own_columns = ["--data", exports, "--label", "went bad", "--n_estimators", "1"]
+    run("train-table", *own_columns, "--registered_model_name", "three")
+    assert workspace.registry.get("three").model.features == ("A", "B", "C")
+    assert "train_on_table" in run("runs")
 
     requests = spark.createDataFrame(
         [(1, "m", None, None, 1.0, 2.0, 3.0), (2, "m", 9, None, 1.0, 2.0, 3.0)],
@@ -130,7 +144,7 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path, monkeypatch):
         return fit_resumable(rows, NAMES, "label", settings, str(tmp_path), **options)
 
     attempt(should_stop=lambda so_far: so_far.model.rounds == 6)
-    half_written = tmp_path / "round-00000008-lost" / "trained_model"
+    half_written = tmp_path / "round-00000010-lost" / "trained_model"
     half_written.mkdir(parents=True)
     with pytest.raises(ValueError, match="other rows"):
         attempt(rows=table.withColumn("c", -F.col("c")))
@@ -139,7 +153,7 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path, monkeypatch):
 
     resumed, attempts = attempt(rows=table.repartition(3))
     unbroken = fit(table, NAMES, "label", params)
-    assert attempts == (1,) * 5 + (2,) * 7
+    assert attempts == (1,) * 9 + (2,) * 3
     assert resumed.train_loss == pytest.approx(unbroken.train_loss, rel=1e-12)
     assert_same_rows(brute_force.nodes_of(resumed.model), brute_force.nodes_of(unbroken.model))
 
