@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.functions.columns import with_computed_once
-from riskgrove.llm.frames import batch_mapped, bytes_of, packed, stored, unpacked
+from riskgrove.llm.frames import batch_mapped, bytes_of, packed, stored, unpacked, use_small_batches
 from riskgrove.llm.spans import SPANS, covered, cut_documents
 from riskgrove.llm.suffix_automaton import SuffixAutomaton
 from riskgrove.llm.words import normalised
@@ -78,6 +78,7 @@ def _findings(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
+    use_small_batches(documents.sparkSession)
     rows = packed(documents, found=F.lit(None).cast(FINDINGS))
     for number, automaton in enumerate(_automata(benchmark, window, pass_bytes)):
         # Storing between passes keeps a task from holding several automata at once.

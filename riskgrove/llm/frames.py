@@ -5,7 +5,7 @@ from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -13,12 +13,9 @@ from pyspark.sql.types import DataType, StructType
 from riskgrove.functions.columns import column
 from riskgrove.sources.scratch import materialize
 
-STEP_SETTINGS = {
-    # Nothing reads a step's shuffle files once its result is in the shared folder.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
-BATCH_BYTES = 4 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 ROWS_CONVERTED_AT_ONCE = 256
 
 
@@ -51,17 +48,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send text to Python in small batches, unless it has chosen a size itself.
+
+    The JVM and its Python workers each keep several times the largest batch that they have seen.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
+
+
 def stored(table: DataFrame) -> DataFrame:
-    """Run a step now, keep its result in the shared folder, and free the disk that it used."""
-    settings = table.sparkSession.conf
-    before = {name: settings.get(name) for name in STEP_SETTINGS}
+    """Run a step now, keep its result in the shared folder, and free its shuffle files."""
+    spark = table.sparkSession
+    use_small_batches(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        for name, value in STEP_SETTINGS.items():
-            settings.set(name, value)
         return materialize(table)
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def values_of(arrays: Sequence[pa.Array]) -> Iterator[tuple]:

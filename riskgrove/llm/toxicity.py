@@ -24,6 +24,7 @@ from riskgrove.llm.linear import (
 )
 
 HASH_BITS = 22
+BUCKETS_PER_BATCH = 1 << 17
 THRESHOLD = 0.5
 
 # Each n-gram is taken to have occurred in this many more texts, shared out like all other counts.
@@ -140,8 +141,9 @@ def _text_counts(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
                 fresh = buckets[last_seen_in.take(buckets) != number]
                 counts[label][fresh] += 1
                 last_seen_in[fresh] = number
-        used = np.flatnonzero(last_seen_in >= 0)
-        yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
+        for first in range(0, 1 << HASH_BITS, BUCKETS_PER_BATCH):
+            used = first + np.flatnonzero(last_seen_in[first : first + BUCKETS_PER_BATCH] >= 0)
+            yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
 
     partial = examples.mapInArrow(count, "bucket long, clean int, toxic int")
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
