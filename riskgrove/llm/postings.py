@@ -80,7 +80,7 @@ def vocabularies(shards: DataFrame) -> DataFrame:
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size, end to end."""
-    places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    places = (starts - sizes.cumsum() + sizes).repeat(sizes)
     places += np.arange(len(places))
     return places
 

@@ -21,7 +21,7 @@ from riskgrove.llm.postings import MAX_SHARD_TEXTS, Shard, inverted, ranges, voc
 from riskgrove.llm.wand import BlockMaxIndex, Queries
 from riskgrove.operators.ordered import top_per_group
 
-SHARD_BYTES = 10 << 20
+SHARD_BYTES = 16 << 20
 
 # A term's weight in a document is rounded up to a whole number of these parts of one.
 SCORE_PARTS = 2**30
@@ -49,9 +49,6 @@ class Bm25:
     def damping(self, lengths: np.ndarray) -> np.ndarray:
         return self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
 
-    def weights(self, idf: np.ndarray, counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
-        return np.ceil(idf * counts * ((self.k1 + 1) * SCORE_PARTS) / (counts + damping))
-
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -158,8 +155,12 @@ def _weighted(shard: Shard, terms: pa.Array, df: np.ndarray, scoring: Bm25) -> B
     lists = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy()
     sizes = np.append(shard.sizes, 0)[lists]
     postings = ranges(np.append(0, np.cumsum(shard.sizes))[lists], sizes)
-    idf = np.repeat(scoring.idf(df), sizes)
-    slots = shard.slots.take(postings)
-    damping = scoring.damping(shard.lengths).take(slots)
-    weights = scoring.weights(idf, shard.counts.take(postings), damping)
+    slots, counts = shard.slots.take(postings).astype(np.intp), shard.counts.take(postings)
+
+    # These arrays are the task's largest, so the weights are worked out in place.
+    weights = scoring.damping(shard.lengths).take(slots)
+    weights += counts
+    np.divide(counts, weights, out=weights)
+    weights *= np.repeat(scoring.idf(df) * ((scoring.k1 + 1) * SCORE_PARTS), sizes)
+    np.ceil(weights, out=weights)
     return BlockMaxIndex(shard.ids.to_numpy(), sizes, slots, weights)

@@ -59,7 +59,7 @@ class BlockMaxIndex:
     """Weighted posting lists of one shard, one for each term of a block of queries."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, slots: np.ndarray, weights: np.ndarray):
-        self.ids, self.slots, self.weights = ids, slots.astype(np.intp), weights
+        self.ids, self.slots, self.weights = ids, slots, weights
         self.starts = np.cumsum(sizes) - sizes
         self.list_maxima = np.zeros(len(sizes))
         self.list_maxima[sizes > 0] = np.maximum.reduceat(weights, self.starts[sizes > 0])
@@ -102,13 +102,20 @@ class BlockMaxIndex:
     def _lead(self, queries: Queries, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query, what its short lists give each document, and which long lists it has."""
         blocks, long_lists, _ = self.blocks.shape
-        leads = np.empty((len(some), blocks * BLOCK_DOCUMENTS))
+        counts = queries.borders[some + 1] - queries.borders[some]
+        terms = queries.terms[ranges(queries.borders[some], counts)].astype(np.intp)
+        rows = np.repeat(np.arange(len(some)), counts)
+
+        # The spare last column catches the terms that have no long list.
         wants = np.zeros((len(some), long_lists + 1))
-        for row, query in enumerate(some):
-            terms = queries.terms[queries.borders[query] : queries.borders[query + 1]]
-            wants[row, self.long_rows.take(terms)] = 1
-            postings = ranges(self.starts.take(terms), self.short_sizes.take(terms))
-            slots, weights = self.slots.take(postings), self.weights.take(postings)
-            leads[row] = np.bincount(slots, weights, leads.shape[1])
-        # The spare last column of `wants` caught the terms that have no long list.
+        wants[rows, self.long_rows.take(terms)] = 1
+
+        sizes = self.short_sizes.take(terms)
+        short = np.flatnonzero(sizes)
+        starts, sizes = self.starts.take(terms[short]), sizes[short]
+        borders = np.searchsorted(rows[short], np.arange(len(some) + 1)).tolist()
+        leads = np.empty((len(some), blocks * BLOCK_DOCUMENTS))
+        for lead, first, end in zip(leads, borders, borders[1:]):
+            postings = ranges(starts[first:end], sizes[first:end])
+            lead[:] = np.bincount(self.slots.take(postings), self.weights.take(postings), len(lead))
         return leads.reshape(len(some), blocks, BLOCK_DOCUMENTS), wants[:, :-1]
