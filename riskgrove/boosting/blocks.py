@@ -227,9 +227,8 @@ class Blocks:
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for views in _stored_blocks(batches):
-                sums = {v.fit_no: stages[v.fit_no].leaf_sums(v) for v in views if v.fit_no in stages}
-                if sums:
-                    yield _to_batch(views[0], sums)
+                if used := {view.fit_no: view for view in views if view.fit_no in stages}:
+                    yield _to_batch(views[0], {no: stages[no].leaf_sums(used[no]) for no in used})
 
         updated = checkpoint(self.table.mapInArrow(update, "block binary"))
         self.table.unpersist()
@@ -244,21 +243,23 @@ def count_feature_values(
     Further passes, at most eight and mostly none, count again inside the buckets that are crowded.
     """
     size = fits * len(rows.columns) * MAX_COUNTS_BYTES
+    training = rows.where("NOT held_out")
 
     def count(only: Mapping[int, _ByFeature] | None) -> dict[int, _ByFeature]:
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _ByFeature]]:
             for fit_no, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
                 wanted = enumerate(values)
                 if only is not None:
-                    wanted = ((f, values[f][is_within(values[f], b)]) for f, b in only[fit_no].items())
+                    asked = only[fit_no]
+                    wanted = ((at, values[at][is_within(values[at], asked[at])]) for at in asked)
                 yield fit_no, {feature: count_values(some) for feature, some in wanted if len(some)}
 
-        return merge_partitions(rows.where("NOT held_out"), partitions, size, summarize, _add_counts)
+        return merge_partitions(training, partitions, size, summarize, _add_counts)
 
     counts = count(None)
     while any((wanted := {no: _crowded_features(own) for no, own in counts.items()}).values()):
         for no, finer in count(wanted).items():
-            counts[no] |= {feature: refined(counts[no][feature], finer[feature]) for feature in finer}
+            counts[no] |= {at: refined(counts[no][at], finer[at]) for at in finer}
     return {no: list(own.values()) for no, own in counts.items()}
 
 
@@ -288,7 +289,7 @@ def _crowded_features(counts: _ByFeature) -> _ByFeature:
 
 def _add_counts(first: _ByFeature, second: _ByFeature) -> _ByFeature:
     both = first.keys() & second.keys()
-    return first | second | {feature: merge_counts(first[feature], second[feature]) for feature in both}
+    return first | second | {at: merge_counts(first[at], second[at]) for at in both}
 
 
 def _add_totals(first: Totals, second: Totals) -> Totals:

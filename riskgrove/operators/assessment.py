@@ -67,7 +67,7 @@ class Assessment:
         return parts.groupBy(self.by).agg(*(F.max(name).alias(name) for name in names))
 
     def report(self) -> DataFrame:
-        """A row for each class, marked `is_class`, and the closing rows, all with the `log_loss`."""
+        """A row for each class, marked `is_class`, and the closing rows, all with `log_loss`."""
         name = F.col("class_id").cast("string").alias("row_name")
         classes = class_report(self.cells, self.by).select(*self.by, name, *MEASURES, "support")
         closing = report_summary(self.cells, self.by).withColumn("is_class", F.lit(False))

@@ -96,7 +96,8 @@ def back_test(table: DataFrame, catalog: Catalog, label: str) -> DataFrame:
         ((model_no, entry.name, entry.version) for model_no, entry in enumerate(catalog)),
         "model_no int, model_name string, model_version int",
     )
-    scores = _scores_by_model(_labelled(table, catalog.models, label), catalog.models, column(label))
+    rows = _labelled(table, catalog.models, label)
+    scores = _scores_by_model(rows, catalog.models, column(label))
     return names.join(scores, "model_no", "left").select(
         "model_name",
         "model_version",

@@ -57,8 +57,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
         joined = table.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
         return joined.drop("_key_hash").fillna({"_salts": 1})
 
-    # A salt from the row's content would send identical rows to one task.
-    own_salt = F.pmod(F.spark_partition_id(), "_salts")
+    # Content alone would send identical rows to one task. Spark cannot hash maps.
+    content = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salt_count(rows).withColumn("_salt", own_salt).drop("_salts")
     copied = with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")

@@ -38,7 +38,8 @@ def catalog(spark: SparkSession, folder: str) -> Catalog:
 
 def requested_models(spark: SparkSession, folder: str, as_of: str | None = None) -> Catalog:
     """Only the registered models that the scoring requests need."""
-    versions, requests = (read_table(spark, folder, n) for n in ("model_versions", "score_requests"))
+    versions = read_table(spark, folder, "model_versions")
+    requests = read_table(spark, folder, "score_requests")
     return _loaded(folder, requested_versions(versions, requests, as_of))
 
 

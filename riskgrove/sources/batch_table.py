@@ -128,7 +128,7 @@ class BatchTable:
     def _parts(self) -> _Parts:
         """A snapshot supersedes the parts that it covers. Of two that overlap, the later counts."""
         names = list(filter(_PART_NAME.fullmatch, self._files.names(self.path)))
-        snapshots = [name for name in reversed(names) if "-snapshot-" in name and self._marker(name)]
+        snapshots = [n for n in reversed(names) if "-snapshot-" in n and self._marker(n)]
         folded = {part for name in snapshots for part in self._marker(name)["covers"]}
         live, covered = [], set()
         for name in snapshots:

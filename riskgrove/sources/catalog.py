@@ -32,7 +32,7 @@ def requested_versions(
     column, that is the highest version registered by then.
     """
     moment = F.col(as_of) if as_of else F.lit(None)
-    asked = requests.groupBy(F.col("model_name").alias("name"), F.col("model_version").alias("asked"))
+    asked = requests.groupBy(F.expr("model_name AS name"), F.expr("model_version AS asked"))
     spans = asked.agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
     higher = Window.partitionBy("model_name").orderBy(F.desc("model_version"))
     until = F.min("registered_at").over(higher.rangeBetween(Window.unboundedPreceding, -1))

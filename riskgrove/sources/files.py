@@ -49,7 +49,8 @@ class Files:
 
     def hidden(self, path: str) -> Iterator[str]:
         """The files and folders at or below `path` that have content and start with `_` or `.`."""
-        if self._path(path).getName().startswith(("_", ".")) and self._system.isFile(self._path(path)):
+        top = self._path(path)
+        if top.getName().startswith(("_", ".")) and self._system.isFile(top):
             yield path
         level = literal_path(path.rstrip("/"))
         while self._system.globStatus(self._path(f"{level}/*")):

@@ -30,7 +30,7 @@ class RunRecord(NamedTuple):
 
 
 class RunLog:
-    """The `start`, `param`, `metric` and `end` events of runs, as `operators.tracking` reads them."""
+    """The `start`, `param`, `metric` and `end` events of runs, for `operators.tracking`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, cluster_by=["run_id"])

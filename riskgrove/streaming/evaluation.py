@@ -63,7 +63,8 @@ class OutcomeMatching(ScoringJob):
         new_requests, new_reports = self.requests.last_batch(), self.reports.last_batch()
         asked = checkpoint(new_requests.select(OUTCOME_KEY).distinct())
         answered = new_reports.select(OUTCOME_KEY)
-        known, waiting = rows_with_keys(self.reports, asked), rows_with_keys(self.requests, answered)
+        known = rows_with_keys(self.reports, asked)
+        waiting = rows_with_keys(self.requests, answered)
         matches = join_lookup(new_requests, checkpoint(known), OUTCOME_KEY).unionByName(
             join_lookup(waiting, new_reports, OUTCOME_KEY)
         )

@@ -133,3 +133,22 @@ def test_two_step_workflow(spark, sample_tables):
     assert test.row_count == math.ceil(0.25 * (test.row_count + train.row_count))
     assert 0 < test.usable_rows < test.row_count and test.model_version == 1
     assert test.accuracy >= 0.84 and test.log_loss <= 0.4
+
+
+def test_a_text_label_is_reported_on_both_sides(spark, sample_tables):
+    rows = fitting.train_any_label(spark, sample_tables).collect()
+    for side in ("train", "test"):
+        report = {row.row_name: row for row in rows if row.split == side}
+        overall = report["accuracy"]
+        assert sum(row.support for row in report.values() if row.is_class) == overall.split_rows
+        assert overall.f1 >= 0.76 and overall.log_loss <= 0.65
+
+
+def test_stored_matrix_and_curves_agree(spark, sample_tables, accounts):
+    rows = fitting.training_artifacts(spark, sample_tables).collect()
+    cells = {(r.label, r.prediction): r.row_count for r in rows if r.artifact == "confusion_matrix"}
+    assert sum(cells.values()) == rows[0].train_rows == len(accounts[1])
+    flagging = [row for row in rows if row.artifact == "curves" and row.threshold > 0.5]
+    cut = min(flagging, key=lambda row: row.threshold)
+    assert cut.row_count == cells[0, 1] + cells[1, 1]
+    assert cut.recall == pytest.approx(cells[1, 1] / accounts[1].sum())

@@ -191,7 +191,8 @@ def test_a_very_late_request_reads_only_its_own_month(spark, tmp_path):
     late = arrivals((1, 1), (70, 7))
     seen = rows_with_keys(log, late.selectExpr("request_id", "date(requested_at) AS request_day"))
     assert rows_of(seen) == [(1, date(2025, 1, 15))]
-    assert {Path(file).parent.name for file in seen.inputFiles()} == {"month=202501", "month=202507"}
+    folders = {Path(file).parent.name for file in seen.inputFiles()}
+    assert folders == {"month=202501", "month=202507"}
 
     log.add_unseen(late, 1)
     log.add_unseen(arrivals(), 2)
