@@ -42,10 +42,10 @@ class Template:
 class ChatFormat:
     """Renders, encodes and reads back conversations.
 
-    `vocabulary` is the path of a `tokenizers` JSON file, by default the byte-level one in the folder
-    `TOKENIZER_DIR`. The markers are added to it as special tokens, so that no token straddles the
-    edge of a turn's text. The texts of `learned_roles` are under the loss mask, and with `learn_end`
-    also the marker that ends them.
+    `vocabulary` is the path of a `tokenizers` JSON file, by default the byte-level one in the
+    folder `TOKENIZER_DIR`. The markers are added to it as special tokens, so that no token
+    straddles the edge of a turn's text. The texts of `learned_roles` are under the loss mask, and
+    with `learn_end` also the marker that ends them.
 
     A backslash in a role or text is doubled, and another is put after the first character of any
     marker or special token there. No text can thus forge a turn, and reading back is exact.
@@ -92,8 +92,10 @@ class ChatFormat:
             size = end + len(self.template.end) + 1
         return "".join(pieces), spans
 
-    def encode(self, roles: Sequence[str], texts: Sequence[str]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The rendered text, its token ids, and for each token whether it overlaps a span to learn."""
+    def encode(
+        self, roles: Sequence[str], texts: Sequence[str]
+    ) -> tuple[str, np.ndarray, np.ndarray]:
+        """The rendered text, its token ids, and whether each token overlaps a span to learn."""
         text, spans = self.render(list(zip(roles, texts)))
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
         starts, ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T.copy()
@@ -104,7 +106,8 @@ class ChatFormat:
 
     def turns(self, text: str) -> list[tuple[str, str]]:
         """The roles and texts that a rendered text was made from."""
-        return [(self.unescape(role), self.unescape(said)) for role, said in self._turn.findall(text)]
+        found = self._turn.findall(text)
+        return [(self.unescape(role), self.unescape(said)) for role, said in found]
 
     def learned_text(self, input_ids: Sequence[int], loss_mask: Sequence[bool]) -> str:
         """The tokens under the mask, decoded and unescaped."""
@@ -123,8 +126,8 @@ def format_conversations(
     `part` they are exactly what the whole would have been.
 
     Turns go by `turn` with null last, and on a tie by role and text. Repeated rows are repeated
-    turns. A null role or text is empty, and rows with a null id form one conversation. Other columns
-    are not read. An empty table gives no rows.
+    turns. A null role or text is empty, and rows with a null id form one conversation. Other
+    columns are not read. An empty table gives no rows.
     """
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),

@@ -86,7 +86,7 @@ def batch_mapped(function: Callable, result_type: str, *arguments: Column | str)
 
 
 def flat_mapped(table: DataFrame, function: Callable[..., Iterable], schema: str) -> DataFrame:
-    """All rows that `function` yields for each row. They leave Python in batches of bounded size."""
+    """All rows that `function` yields for each row. They leave Python in bounded batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     row_bytes = 64 * len(arrow_schema)
     growing = [

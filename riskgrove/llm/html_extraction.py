@@ -30,7 +30,8 @@ COPY_SHARE = 0.9
 # `article` or `main` is believed to hold the main text if it has this much of what is not shared.
 MARKED_SHARE = 0.25
 
-OUTLINE = "struct<digest: binary, lines: array<struct<hash: long, size: int, zone: byte, prose: boolean>>>"
+LINE = "struct<hash: long, size: int, zone: byte, prose: boolean>"
+OUTLINE = f"struct<digest: binary, lines: array<{LINE}>>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages of a host with the same lines count as one page at their least path, so copies and
     repeated rows do not erase each other and each keeps its row. Ties in path are broken by a hash
-    of the lines. A page that is alone on its host, or whose URL is null or has no host, is judged by
-    its markup only. Null or empty HTML gives the empty text, and no page is too long. The two added
-    columns replace columns of the same names. An empty table gives no rows.
+    of the lines. A page that is alone on its host, or whose URL is null or has no host, is judged
+    by its markup only. Null or empty HTML gives the empty text, and no page is too long. The two
+    added columns replace columns of the same names. An empty table gives no rows.
     """
     host, path, html = url_host(text_of("url")), url_path(text_of("url")), text_of("html")
     outline = batch_mapped(_outline, OUTLINE, html).alias("outline")
@@ -55,14 +56,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .where(F.size("lines") > 0)
     )
     order = ["path", "digest"]
-    as_neighbour = F.when(F.col("host") != "", F.struct("path", F.col("lines.hash").alias("hashes")))
-    ranged = in_ranges(distinct, "host", order).withColumn("page", as_neighbour)
+    page = F.when(F.col("host") != "", F.struct("path", F.col("lines.hash").alias("hashes")))
+    ranged = in_ranges(distinct, "host", order).withColumn("page", page)
     result = "struct<kept: array<int>, shared: int>"
-    choices = stored(
-        with_neighbours(ranged, "host", order, "page", REACH).select(
-            "host", "digest", batch_mapped(_choose, result, "path", "lines", "neighbours").alias("of")
-        )
-    )
+    choice = batch_mapped(_choose, result, "path", "lines", "neighbours").alias("of")
+    paired = with_neighbours(ranged, "host", order, "page", REACH)
+    choices = stored(paired.select("host", "digest", choice))
 
     body = batch_mapped(_body, "struct<digest: binary, body: binary>", html)
     rows = packed(pages, host=host, body=body)

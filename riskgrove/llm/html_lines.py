@@ -37,7 +37,8 @@ FURNITURE_ELEMENTS = frozenset(
 
 # ARIA roles, and words in class names and ids, by which sites declare their furniture.
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"

@@ -26,7 +26,7 @@ SparseVector = tuple[np.ndarray, np.ndarray]
 
 
 def hashed_ngrams(text: str, orders: Sequence[int], bits: int) -> Iterator[np.ndarray]:
-    """The bucket, below `2**bits`, of each n-gram of the given lengths, a slice of text at a time."""
+    """The bucket, below `2**bits`, of each n-gram of the given lengths, slice by slice."""
     longest = max(orders)
     for start in range(0, len(text), SLICE_CHARS):
         piece = text[start : start + SLICE_CHARS + longest - 1]

@@ -29,7 +29,7 @@ CHAT_DIGESTS = (
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """The classifier learned from the labelled documents, leaving a fifth of them out for testing."""
+    """The classifier learned from the labelled documents, leaving a fifth out for testing."""
     labels = read_table(spark, folder, "labels").where(~_held_out())
     return fit_toxicity(read_table(spark, folder, "documents"), labels)
 

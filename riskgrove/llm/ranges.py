@@ -34,7 +34,7 @@ def with_neighbours(
 
     within = Window.partitionBy("range", group).orderBy(*order)
     place = F.row_number().over(within)
-    size = F.count("*").over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    size = F.count("*").over(Window.partitionBy("range", group))
     placed = ranged.withColumn("depth", F.least(place, size + 1 - place))
     depth = F.col("depth")
     inner = looking_around(placed, within).where(depth > reach)

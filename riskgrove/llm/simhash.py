@@ -106,7 +106,7 @@ def drop_near_duplicates(
 def least_per_class(
     prints: DataFrame, rank: Column, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """For each `fingerprint` in a class of several rows, the `least` value of `rank` in the class."""
+    """For each `fingerprint` in a class of several rows, the class's `least` value of `rank`."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
     distinct = stored(
@@ -125,7 +125,8 @@ def least_per_class(
         .where(F.col("rows") > 1)
         .drop("rows")
     )
-    return stored(join_lookup(members.select("fingerprint", "root"), classes, ["root"]).drop("root"))
+    labelled = join_lookup(members.select("fingerprint", "root"), classes, ["root"])
+    return stored(labelled.drop("root"))
 
 
 def _fingerprint(shingle_words: int) -> Column:

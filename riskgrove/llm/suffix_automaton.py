@@ -27,7 +27,7 @@ class SuffixAutomaton:
         self._windows = self._mark_windows(items, window)
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, set]]:
-        """The start and end of every occurrence of a window, with the ids of the items that have it."""
+        """The start and end of every occurrence of a window, with the ids of its items."""
         for end, state, matched in self._matches(words):
             for length, item_ids in self._windows[state]:
                 if length <= matched:
@@ -51,7 +51,7 @@ class SuffixAutomaton:
                 yield end, state, matched
 
     def _extend(self, last: int, word: bytes) -> int:
-        """The state of an item's words so far followed by `word`, made if no earlier item has it."""
+        """The state of an item's words so far followed by `word`, made if it is new."""
         if word in self._moves[last]:
             return self._exact_target(last, word)
         new = self._add_state({}, 0, self._longest[last] + 1)

@@ -47,9 +47,9 @@ def find_repeats(
     document into the next. `max_bucket` bounds the contexts that are sorted together. It shapes the
     work and never the result.
 
-    A null text is empty, and a text shorter than `min_length` has no spans. Repeated rows are copies
-    of each other like any others, `doc_id` may be null or repeated, and long texts are read in
-    slices. An input column `spans` is replaced. An empty table gives no rows.
+    A null text is empty, and a text shorter than `min_length` has no spans. Repeated rows are
+    copies of each other like any others, `doc_id` may be null or repeated, and long texts are read
+    in slices. An input column `spans` is replaced. An empty table gives no rows.
     """
     return unpacked(_with_spans(documents, min_length, max_bucket), spans=F.col("spans"))
 

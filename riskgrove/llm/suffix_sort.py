@@ -37,7 +37,7 @@ class HashedSuffixes:
         return np.minimum(equal_so_far.sum(axis=1), np.minimum(self.lengths[a], self.lengths[b]))
 
     def precedes(self, a: np.ndarray, b: np.ndarray, extension: np.ndarray) -> np.ndarray:
-        """Whether `a` sorts before `b`. A prefix comes first, and equal suffixes keep their order."""
+        """Whether `a` sorts before `b`. A prefix comes first, and equals keep their order."""
         first, second = self._byte_at(a, extension), self._byte_at(b, extension)
         return np.where(first == second, a < b, first < second)
 
@@ -70,7 +70,7 @@ def sort_suffixes(
 
 
 def _merge_sort(suffixes: HashedSuffixes, buckets: np.ndarray) -> np.ndarray:
-    """Merge sorted runs of doubling width. An entry moves by its rank in the run it is merged with."""
+    """Merge sorted runs of doubling width. An entry moves by its rank in the other run."""
     slots = np.arange(len(buckets))
     first, end = (np.searchsorted(buckets, buckets, side) for side in ("left", "right"))
     order, width = slots.copy(), 1

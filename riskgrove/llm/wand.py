@@ -27,8 +27,8 @@ LONG_SHARE = 1 / 16
 class Queries:
     """A block of queries, with the best documents that each has met so far.
 
-    Weights and scores are whole numbers held as doubles. They add up exactly in any order, so bounds
-    are safe and equal documents tie, whichever shards they are in.
+    Weights and scores are whole numbers held as doubles. They add up exactly in any order, so
+    bounds are safe and equal documents tie, whichever shards they are in.
     """
 
     def __init__(self, block: Shard, k: int):
@@ -40,7 +40,7 @@ class Queries:
         self.documents = np.zeros((len(self.ids), k), np.int64)
 
     def thresholds(self, queries: np.ndarray) -> np.ndarray:
-        """What a document must score at least. A tie may still win by its id, but zero never does."""
+        """What a document must score at least. A tie may win by its id, but zero never does."""
         return np.maximum(self.scores[queries, -1], 1)
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, documents: np.ndarray) -> None:
