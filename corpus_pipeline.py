@@ -29,7 +29,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 200-byte string that occurs twice, and drop documents that were nothing else."""
+    """Cut out every 200-byte string that occurs twice, and drop documents left empty by it."""
     return remove_repeats(docs, min_length=200)
 
 
