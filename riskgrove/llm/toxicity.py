@@ -25,11 +25,17 @@ from riskgrove.llm.linear import (
 
 HASH_BITS = 22
 BUCKETS_PER_BATCH = 1 << 17
+COUNT_PARTS = 16
 THRESHOLD = 0.5
 
 # Each n-gram is taken to have occurred in this many more texts, shared out like all other counts.
 SMOOTHING = 2.0
 
+# Chance reaches this G statistic once in ten thousand n-grams. With few labels, the n-grams below
+# it would let the regression learn its examples by heart, so only the very best of them are used.
+SIGNIFICANT = 15.1
+MIN_FEATURES = 256
+
 # A text counts as this much longer, so that one n-gram in a tiny text is no overwhelming rate.
 PADDING_CHARS = 300
 
@@ -84,8 +90,8 @@ def fit_toxicity(
     """Learn from the `text` of the documents that `labels` marks, by `doc_id`, as 0 or 1.
 
     At most `max_training_rows` labelled ids are used, drawn by a hash. Only these are broadcast, so
-    the documents are not shuffled. The `max_features` n-grams that tell the labels apart best, by
-    the G statistic, become the features.
+    the documents are not shuffled. The n-grams that tell the labels apart significantly, by the
+    G statistic, become the features: the best `max_features` of them if there are more.
 
     Null ids and labels other than 0 and 1 are ignored, and an id with both labels is toxic. A null
     text is empty, and copies of a text count once. Without examples of both labels every text gets
@@ -98,7 +104,7 @@ def fit_toxicity(
     texts = documents.select("doc_id", text_of("text").alias("text"))
     examples = stored(texts.join(sample, "doc_id").select("label", "text").distinct())
 
-    buckets, ratios = _telling_ngrams(_text_counts(examples, orders), max_features)
+    buckets, ratios = _telling_ngrams(_damped_counts(examples, orders), max_features)
     features = NgramFeatures(tuple(orders), buckets, ratios)
     return ToxicityModel(features, fit_logistic(examples, features, len(buckets), penalty))
 
@@ -128,25 +134,32 @@ def _buckets(text: str, orders: Sequence[int]) -> Iterator[np.ndarray]:
     return hashed_ngrams(f" {text.lower()} ".replace("\n", " "), orders, HASH_BITS)
 
 
-def _text_counts(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """For each `bucket`, how many `clean` and how many `toxic` texts have an n-gram in it."""
+def _damped_counts(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """For each `bucket`, its count in the `clean` and in the `toxic` texts.
+
+    A text adds the square root of its occurrences, as it does in the features. That is summed in
+    whole parts, so the counts do not depend on the order of the texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << HASH_BITS), np.int32)
-        last_seen_in = np.full(1 << HASH_BITS, -1, np.int32)
-        rows = (row for batch in batches for row in values_of(batch.columns))
-        for number, (label, text) in enumerate(rows):
+        in_text = np.zeros(1 << HASH_BITS, np.int32)
+        for label, text in (row for batch in batches for row in values_of(batch.columns)):
+            fresh = []
             for buckets in _buckets(text, orders):
-                # An index that repeats is incremented once, so only earlier slices need excluding.
-                fresh = buckets[last_seen_in.take(buckets) != number]
-                counts[label][fresh] += 1
-                last_seen_in[fresh] = number
+                distinct, times = np.unique(buckets, return_counts=True)
+                before = in_text.take(distinct)
+                fresh.append(distinct[before == 0])
+                in_text[distinct] = before + times
+            present = np.concatenate(fresh).astype(np.intp)
+            counts[label][present] += (np.sqrt(in_text[present]) * COUNT_PARTS).astype(np.int32)
+            in_text[present] = 0
         for first in range(0, 1 << HASH_BITS, BUCKETS_PER_BATCH):
-            used = first + np.flatnonzero(last_seen_in[first : first + BUCKETS_PER_BATCH] >= 0)
+            used = first + np.flatnonzero(counts[:, first : first + BUCKETS_PER_BATCH].any(axis=0))
             yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
 
     partial = examples.mapInArrow(count, "bucket long, clean int, toxic int")
-    sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+    sums = [(F.sum(name) / COUNT_PARTS).alias(name) for name in ("clean", "toxic")]
     return stored(partial.groupBy("bucket").agg(*sums))
 
 
@@ -161,8 +174,10 @@ def _telling_ngrams(counts: DataFrame, max_features: int) -> tuple[np.ndarray, n
     def departure(observed: Column, expected_share: float) -> Column:
         return observed * F.log(F.greatest(observed, F.lit(1)) / ((clean + toxic) * expected_share))
 
-    statistic = departure(toxic, share) + departure(clean, 1 - share)
+    statistic = 2 * (departure(toxic, share) + departure(clean, 1 - share))
     ratio = F.log((toxic / share + SMOOTHING) / (clean / (1 - share) + SMOOTHING))
-    best = counts.orderBy(statistic.desc(), "bucket").limit(max_features).select("bucket", ratio)
-    buckets, ratios = best.toArrow().columns
-    return buckets.to_numpy(), ratios.to_numpy()
+    best = counts.orderBy(statistic.desc(), "bucket").limit(max_features)
+    found = best.select("bucket", ratio, statistic).toArrow()
+    buckets, ratios, statistics = (values.to_numpy() for values in found.columns)
+    kept = max(MIN_FEATURES, np.count_nonzero(statistics > SIGNIFICANT))
+    return buckets[:kept], ratios[:kept]

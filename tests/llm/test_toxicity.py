@@ -16,6 +16,9 @@ from tests.support import plan_of
 INSULTS = ["grubwit", "zorfhead", "muckjaw"]
 LABELS = "doc_id long, toxic int"
 
+# What the spaces at both ends of a text count for, in whole sixteenths.
+ROOT_OF_TWO = 22 / 16
+
 
 def rude(seed: int, words: int) -> str:
     draw = random.Random(seed)
@@ -45,11 +48,33 @@ def test_features_are_scaled_by_log_count_ratios(spark):
     features = fit_toxicity(documents, labels, orders=[1]).features
     bucket = next(linear.hashed_ngrams("b", [1], HASH_BITS))[0]
 
-    # The toxic text has three different characters, counting the space, and the clean ones five.
-    expected = math.log((1 / (3 / 8) + 2) / (0 / (5 / 8) + 2))
+    # The toxic text has two of the five letters, and every text has its two spaces.
+    share = (2 + ROOT_OF_TWO) / (5 + 3 * ROOT_OF_TWO)
+    expected = math.log((1 / share + 2) / (0 / (1 - share) + 2))
     assert features.ratios[list(features.buckets).index(bucket)] == pytest.approx(expected)
 
 
+def test_a_text_counts_the_square_root_of_its_occurrences_across_slices(spark):
+    documents = documents_of(spark, ["b" * 300**2, "bbbb"])
+    labels = local_table(spark, [(0, 1), (1, 0)], LABELS)
+    features = fit_toxicity(documents, labels, orders=[1]).features
+    bucket = next(linear.hashed_ngrams("b", [1], HASH_BITS))[0]
+
+    share = (300 + ROOT_OF_TWO) / (302 + 2 * ROOT_OF_TWO)
+    expected = math.log((300 / share + 2) / (2 / (1 - share) + 2))
+    assert features.ratios[list(features.buckets).index(bucket)] == pytest.approx(expected)
+
+
+def test_a_few_hundred_labels_carry_over_to_another_corpus(spark, sample_tables, data_dir):
+    model = queries.toxicity_model(spark, sample_tables)
+    seen = pd.read_parquet(f"{sample_tables}/documents.parquet").text
+    others = pd.read_parquet(data_dir / "sf0.1" / "documents.parquet")
+    labels = pd.read_parquet(data_dir / "sf0.1" / "labels.parquet")
+    tested = others[~others.text.isin(seen)].merge(labels)
+    flagged = (tested.text.map(model.score) >= 0.5).groupby(tested.toxic).mean()
+    assert flagged[1] >= 0.75 and flagged[0] <= 0.01
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     long_and_rude_at_the_end = prose(1, 20_000) + " " + rude(2, 40_000)
     texts = [None, "", prose(999, 80), rude(999, 80).upper(), long_and_rude_at_the_end, ""]
