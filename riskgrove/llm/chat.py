@@ -1,25 +1,24 @@
 """Conversations as training sequences: one text, its token ids, and a mask of the tokens to learn.
 
-A conversation is rendered whole and encoded once. The mask comes from intersecting the character
-spans of the turns with those of the tokens, so nothing is encoded twice or searched for in ids.
+A conversation is rendered whole and encoded once. The mask comes from intersecting the byte spans
+of the turns with those of the tokens, so nothing is encoded twice or searched for in ids.
 """
 
 import os
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
-from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskgrove.llm.frames import batch_mapped, stored, text_of
 from riskgrove.llm.ranges import in_ranges
+from riskgrove.llm.vocabulary import load_vocabulary
 from riskgrove.operators.joins import join_lookup
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PART_CHARS = 500_000
 ORDER = ["unnumbered", "turn", "role", "text"]
 ENCODED = "struct<text: string, input_ids: array<int>, loss_mask: array<boolean>>"
@@ -42,10 +41,10 @@ class Template:
 class ChatFormat:
     """Renders, encodes and reads back conversations.
 
-    `vocabulary` is the path of a `tokenizers` JSON file, by default the byte-level one in the
-    folder `TOKENIZER_DIR`. The markers are added to it as special tokens, so that no token
-    straddles the edge of a turn's text. The texts of `learned_roles` are under the loss mask, and
-    with `learn_end` also the marker that ends them.
+    `vocabulary` is the path of a `.tiktoken` or a `tokenizers` JSON file, by default the byte-level
+    ranks in the folder `TOKENIZER_DIR`. The markers are added to it as special tokens, so that no
+    token straddles the edge of a turn's text. The texts of `learned_roles` are under the loss mask,
+    and with `learn_end` also the marker that ends them.
 
     A backslash in a role or text is doubled, and another is put after the first character of any
     marker or special token there. No text can thus forge a turn, and reading back is exact.
@@ -60,14 +59,9 @@ class ChatFormat:
     ):
         path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self.template, self.learned_roles, self.learn_end = template, learned_roles, learn_end
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.post_processor = None
-        self.tokenizer.add_special_tokens(list(astuple(template)))
-
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special and len(token.content) > 1]
+        self.vocabulary = load_vocabulary(path, astuple(template))
+
+        controls = [control for control in self.vocabulary.controls if len(control) > 1]
         openings = "|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls)
         self._unsafe = re.compile(rf"\\|{openings}")
         start, body, end = map(re.escape, astuple(template))
@@ -80,16 +74,17 @@ class ChatFormat:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def render(self, turns: Sequence[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The text for turns of role and text, and the rising spans of characters to learn."""
-        pieces, spans, size = [], [], 0
+        """The text for turns of role and text, and the rising spans of bytes to learn."""
+        pieces, spans, size, closing = [], [], 0, len(self.template.end.encode())
         for role, text in turns:
             head = self.template.start + self.escape(role) + self.template.body
             said = self.escape(text)
-            start, end = size + len(head), size + len(head) + len(said)
+            start = size + len(head.encode())
+            end = start + len(said.encode())
             if role in self.learned_roles:
-                spans.append((start, end + self.learn_end * len(self.template.end)))
+                spans.append((start, end + self.learn_end * closing))
             pieces += [head, said, self.template.end, "\n"]
-            size = end + len(self.template.end) + 1
+            size = end + closing + 1
         return "".join(pieces), spans
 
     def encode(
@@ -97,12 +92,11 @@ class ChatFormat:
     ) -> tuple[str, np.ndarray, np.ndarray]:
         """The rendered text, its token ids, and whether each token overlaps a span to learn."""
         text, spans = self.render(list(zip(roles, texts)))
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T.copy()
-        mask = np.zeros(len(starts), bool)
+        ids, starts, ends = self.vocabulary.encode(text)
+        mask = np.zeros(len(ids), bool)
         for start, end in spans:
             mask[ends.searchsorted(start, "right") : starts.searchsorted(end, "left")] = True
-        return text, np.array(encoding.ids, np.int32), mask
+        return text, ids, mask
 
     def turns(self, text: str) -> list[tuple[str, str]]:
         """The roles and texts that a rendered text was made from."""
@@ -111,8 +105,8 @@ class ChatFormat:
 
     def learned_text(self, input_ids: Sequence[int], loss_mask: Sequence[bool]) -> str:
         """The tokens under the mask, decoded and unescaped."""
-        learned = list(compress(input_ids, loss_mask))
-        return self.unescape(self.tokenizer.decode(learned, skip_special_tokens=False))
+        learned = np.compress(loss_mask, input_ids).tolist()
+        return self.unescape(self.vocabulary.decode(learned))
 
 
 def format_conversations(

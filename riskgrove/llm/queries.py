@@ -1,16 +1,19 @@
 """Ready-made reports on a corpus, each a function of the session and the folder of its tables."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from riskgrove.llm.chat import ChatFormat
 from riskgrove.llm.decontamination import find_contamination
-from riskgrove.llm.frames import batch_mapped, bytes_of
+from riskgrove.llm.frames import bytes_of
 from riskgrove.llm.html_extraction import extract_main_text
 from riskgrove.llm.mixing import mix_sources
 from riskgrove.llm.search import build_index, search
@@ -103,26 +106,31 @@ def chat_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     so the parts of an oversized conversation stream through one task, one at a time.
     """
     encoded = ["text", "input_ids", "loss_mask"]
-    of_whole = batch_mapped(lambda *row: _read_back(chat, [row]), CHAT_DIGESTS, *encoded)
-    whole = formatted.where(F.isnull("part")).select("conv_id", of_whole.alias("digests"))
-    names = whole.schema["digests"].dataType.names
+    digest_type = to_arrow_type(DataType.fromDDL(CHAT_DIGESTS))
+
+    @F.arrow_udf(CHAT_DIGESTS)
+    def of_whole(*columns: pa.Array) -> pa.Array:
+        return pa.array([_read_back(chat, [row]) for row in zip(*columns)], digest_type)
 
     def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for conv_id, parts in groupby(rows, key=lambda row: row[0]):
-            found = _read_back(chat, ([cell.as_py() for cell in row[1:]] for row in parts))
-            digests = pa.StructArray.from_arrays([pa.array([value]) for value in found], names)
+            digests = pa.array([_read_back(chat, (row[1:] for row in parts))], digest_type)
             yield pa.record_batch([pa.repeat(conv_id, 1), digests], ["conv_id", "digests"])
 
+    uncut = formatted.where(F.isnull("part"))
+    whole = uncut.select("conv_id", of_whole(*encoded).alias("digests"))
     parts = formatted.where(F.isnotnull("part")).repartition("conv_id")
     in_order = parts.sortWithinPartitions("conv_id", "part").select("conv_id", *encoded)
     return whole.union(in_order.mapInArrow(of_parts, whole.schema)).select("conv_id", "digests.*")
 
 
-def _read_back(chat: ChatFormat, parts: Iterable) -> tuple:
+def _read_back(chat: ChatFormat, parts: Iterable[Sequence[pa.Scalar]]) -> tuple:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = chars = tokens = loss_tokens = 0
-    for text, input_ids, loss_mask in parts:
+    for rendered, *lists in parts:
+        text = rendered.as_py()
+        input_ids, loss_mask = (cell.values.to_numpy(zero_copy_only=False) for cell in lists)
         for role, said in chat.turns(text):
             turns_digest.update(f"{role}\n{said}\n".encode())
             n_turns += 1
@@ -131,7 +139,7 @@ def _read_back(chat: ChatFormat, parts: Iterable) -> tuple:
         loss_chars += len(learned)
         chars += len(text)
         tokens += len(input_ids)
-        loss_tokens += sum(loss_mask)
+        loss_tokens += np.count_nonzero(loss_mask)
     turns_sha256, loss_sha256 = turns_digest.hexdigest(), loss_digest.hexdigest()
     return n_turns, turns_sha256, loss_chars, loss_sha256, chars, tokens, loss_tokens
 

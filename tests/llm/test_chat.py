@@ -1,6 +1,7 @@
 """The chat turns in these tests are made up."""
 
 import hashlib
+import os
 from itertools import compress
 
 import pandas as pd
@@ -16,6 +17,7 @@ from tests.support import assert_same_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 PIECES = ["<turn>", "<text>", "</turn>", "<|endoftext|>", "\\", "<", "/turn>", " ", "\n", "é🙂", "a."]
+VOCABULARIES = ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 awkward_text = st.lists(st.sampled_from(PIECES), max_size=6).map("".join)
 
 
@@ -24,6 +26,11 @@ def chat() -> ChatFormat:
     return ChatFormat()
 
 
+@pytest.fixture(scope="module", params=VOCABULARIES)
+def any_chat(request) -> ChatFormat:
+    return ChatFormat(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
+
+
 def digests_of(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     listing = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
     learned = "".join(text for role, text in turns if role == "assistant")
@@ -33,19 +40,34 @@ def digests_of(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.just("assistant") | awkward_text, awkward_text), min_size=1, max_size=4))
-def test_any_turns_are_read_back_and_masked_exactly(chat, turns):
+def test_any_turns_are_read_back_and_masked_exactly(any_chat, turns):
+    chat = any_chat
     text, input_ids, loss_mask = chat.encode(*zip(*turns))
     assert chat.turns(text) == turns
-    assert list(input_ids).count(chat.tokenizer.token_to_id("</turn>")) == len(turns)
-    assert chat.tokenizer.token_to_id("<|endoftext|>") not in input_ids
+    assert list(input_ids).count(chat.vocabulary.id_of("</turn>")) == len(turns)
+    assert chat.vocabulary.id_of("<|endoftext|>") not in input_ids
     learned = "".join(said for role, said in turns if role == "assistant")
     assert chat.learned_text(input_ids.tolist(), loss_mask) == learned
 
 
+def test_both_files_of_one_vocabulary_give_the_same_ids_and_mask(chat):
+    from_json = ChatFormat(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    roles, texts = ["üser", "assistant"] * 2, [prose(1, 500), " 日本🙂\n\n", "", "".join(PIECES)]
+    for one, other in zip(chat.encode(roles, texts), from_json.encode(roles, texts)):
+        assert list(one) == list(other)
+
+
+@pytest.mark.parametrize("piece", [" ", "\n", "a"])
+def test_a_million_equal_characters_are_encoded_whole(chat, piece):
+    said = piece * 1_100_000 + "end"
+    _, input_ids, loss_mask = chat.encode(["user", "assistant"], ["Go on.", said])
+    assert chat.learned_text(input_ids, loss_mask) == said
+
+
 def test_the_end_marker_can_be_learned_too():
     chat = ChatFormat(template=Template("<|a|>", "<|b|>", "<|c|>"), learn_end=True)
     _, input_ids, loss_mask = chat.encode(["user", "assistant"], ["Hi?", "Hello."])
-    assert chat.tokenizer.decode(list(compress(input_ids, loss_mask)), False) == "Hello.<|c|>"
+    assert chat.vocabulary.decode(list(compress(input_ids, loss_mask))) == "Hello.<|c|>"
     with pytest.raises(ValueError, match="markers"):
         Template(end="<turn>")
 
