@@ -1,13 +1,14 @@
 """Find and remove benchmark text in training documents.
 
 The benchmark becomes a suffix automaton that is sent to the tasks, and each document streams its
-words through it where it lies. No document is shuffled.
+words through it where it lies. A benchmark too large for one automaton takes several passes, of
+which only the hits are kept.
 """
 
 import math
 import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskgrove.llm.frames import batch_mapped, bytes_of, packed, stored, unpacke
 from riskgrove.llm.spans import SPANS, covered, cut_documents
 from riskgrove.llm.suffix_automaton import SuffixAutomaton
 from riskgrove.llm.words import normalised
+from riskgrove.operators.joins import join_lookup
 
 WINDOW_WORDS = 13
 MAX_COVERAGE = 0.05
@@ -24,6 +26,7 @@ MAX_COVERAGE = 0.05
 # An automaton takes about 150 times the bytes of its items in a Python worker's memory.
 PASS_BYTES = 2 << 20
 
+HITS = f"struct<words: {SPANS}, item_ids: array<string>>"
 FINDINGS = f"struct<n_words: long, words: {SPANS}, spans: {SPANS}, item_ids: array<string>>"
 
 
@@ -46,7 +49,7 @@ def find_contamination(
     - `contaminated`: some words are hit, and they are at least `max_coverage` of all.
 
     The benchmark is measured first. One of more than `pass_bytes` is hashed into parts of about
-    that size, and the documents pass one part's automaton after another, with the same result.
+    that size, and the texts are read once for each part, with the same result.
 
     A null text has no words, and an item without words matches nothing. An item with a null id hits
     words but is not listed. Repeated items count once. Each document row is judged by its own text
@@ -79,13 +82,8 @@ def _findings(
     if window < 1:
         raise ValueError("a window has at least one word")
     use_small_batches(documents.sparkSession)
-    rows = packed(documents, found=F.lit(None).cast(FINDINGS))
-    for number, automaton in enumerate(_automata(benchmark, window, pass_bytes)):
-        # Storing between passes keeps a task from holding several automata at once.
-        rows = (stored(rows) if number else rows).withColumnRenamed("found", "earlier")
-        data = bytes_of(F.col("row.text"))
-        found = batch_mapped(partial(_search, automaton), FINDINGS, data, "earlier")
-        rows = with_computed_once(rows, found=found).drop("earlier")
+    *other_parts, last_part = _parts(benchmark, pass_bytes)
+    rows = _searched(_with_hits(packed(documents), other_parts, window), last_part, window)
     n_hit = F.col("n_hit")
     return (
         rows.select("row", "found.*")
@@ -94,17 +92,43 @@ def _findings(
     )
 
 
-def _automata(benchmark: DataFrame, window: int, pass_bytes: int) -> Iterator[SuffixAutomaton]:
-    """One automaton for each part of the benchmark, and at least one."""
+def _with_hits(rows: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add `earlier`: the words and items that these parts of the benchmark hit, or else null.
+
+    A pass stores one row for each different text that it hits, under the text's digest.
+    """
+    unsearched = rows.withColumn("earlier", F.lit(None).cast(HITS))
+    if not parts:
+        return unsearched
+    digest = F.sha2(bytes_of(F.col("row.text")), 256).alias("digest")
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        found = _searched(unsearched, part, window).select(digest, "found.words", "found.item_ids")
+        return stored(found.where(F.size("words") > 0).distinct())
+
+    hits = reduce(DataFrame.union, map(hits_of, parts))
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("words", "item_ids")]
+    by_text = stored(hits.groupBy("digest").agg(F.struct(*gathered).alias("earlier")))
+    return join_lookup(rows.select("row", digest), by_text, ["digest"], "left")
+
+
+def _searched(rows: DataFrame, part: DataFrame, window: int) -> DataFrame:
+    """Add `found`: what the automaton of one part finds, together with the `earlier` hits."""
+    worded = [(item_id, normalised(bytes(data)).split()) for item_id, data in part.collect()]
+    search = partial(_search, SuffixAutomaton(worded, window))
+    found = batch_mapped(search, FINDINGS, bytes_of(F.col("row.text")), "earlier")
+    return with_computed_once(rows, found=found)
+
+
+def _parts(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """The different items, hashed into at least one part of about `pass_bytes` at most."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), bytes_of(F.col("text")).alias("data")
     ).distinct()
     size = F.length("data") + F.coalesce(F.length("item_id"), F.lit(0))
     parts = max(1, math.ceil((items.agg(F.sum(size)).first()[0] or 0) / pass_bytes))
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(parts)) == part)
-        worded = [(item_id, normalised(bytes(data)).split()) for item_id, data in chosen.collect()]
-        yield SuffixAutomaton(worded, window)
+    own_part = F.pmod(F.xxhash64("item_id", "data"), F.lit(parts))
+    return [items.where(own_part == part) for part in range(parts)]
 
 
 def _search(automaton: SuffixAutomaton, data: bytes, earlier: dict | None) -> tuple:

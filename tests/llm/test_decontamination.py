@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskgrove.llm import queries
+from riskgrove.llm import decontamination, queries
 from riskgrove.llm.decontamination import decontaminate, find_contamination
+from riskgrove.llm.frames import stored
 from riskgrove.llm.suffix_automaton import SuffixAutomaton
 from riskgrove.sources.tables import local_table
 from tests.llm.support import documents_of, keeps_clashing_columns, prose, with_clashing_columns
@@ -84,6 +85,22 @@ def test_odd_rows_in_one_pass_and_in_several(spark, pass_bytes):
     )
 
 
+def test_a_large_benchmark_stores_only_the_hits_between_passes(spark, monkeypatch):
+    kept = []
+
+    def watched(table):
+        kept.append(stored(table))
+        return kept[-1]
+
+    monkeypatch.setattr(decontamination, "stored", watched)
+    items = [(number, f"question {number} answer {number}") for number in range(12)]
+    quoting = "before " + " ".join(text for _, text in items) + " after"
+    documents = documents_of(spark, [quoting] * 50 + ["clean"] * 50)
+    cut = decontaminate(documents, local_table(spark, items, ITEMS), max_coverage=1, pass_bytes=100)
+    assert_same_rows(cut.groupBy("text").count(), [("before  after", 50), ("clean", 50)])
+    assert [(table.count(), "row" in table.columns) for table in kept] == [(1, False)] * 3
+
+
 def test_coverage_drops_documents_and_lesser_spans_are_cut(spark):
     texts = ["é " * 57 + "Red, green; blue.", "é " * 58 + "Red, green; blue.", "red green", None]
     rows = [(i, text, 7) for i, text in enumerate(texts)]
