@@ -5,7 +5,7 @@ depend on how the rows are ordered or partitioned, so a fit can be repeated and
 outliers make the first count too coarse, the crowded stretches are counted again more finely.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -120,3 +120,30 @@ class Bins:
         """Running sums of one value per bin, starting afresh with each feature."""
         running = values.cumsum()
         return running - np.r_[0, running][self.starts[self.feature]]
+
+
+class SharedCodes(NamedTuple):
+    """Values encoded once for several fits: in one byte if they have the same bins, else in two.
+
+    Each fit's code rises with the value, so the sum of all their codes tells every one of them.
+    """
+
+    joint: np.ndarray
+    tables: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, matrix: np.ndarray, bins: Mapping[int, Bins]) -> "SharedCodes":
+        codes = {own: own.encode(matrix) for own in set(bins.values())}
+        joint = np.sum(list(codes.values()), axis=0, dtype=np.uint16)
+        if len(codes) == 1 or not joint.size:
+            return cls(joint.astype(np.uint8), {})
+        tables = {no: np.zeros((len(joint), joint.max() + 1), np.uint8) for no in bins}
+        for no, table in tables.items():
+            np.put_along_axis(table, joint, codes[bins[no]], axis=1)
+        return cls(joint, tables)
+
+    def seen_by(self, fit_no: int) -> np.ndarray:
+        """What that fit's `Bins.encode` gives."""
+        if not self.tables:
+            return self.joint
+        return np.array([table.take(sums) for table, sums in zip(self.tables[fit_no], self.joint)])

@@ -1,14 +1,16 @@
 """The training rows as Spark holds them during a fit: binned, packed into blocks and cached.
 
 A row takes one byte per feature, one for its class and eight per margin. Blocks are checkpointed
-in the shared folder, so a lost executor costs one read of its blocks and no earlier work.
+in the shared folder, so a lost executor costs one read of its blocks and no earlier work. A row
+that several fits learn from is stored once, with margins for each of them.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ from riskgrove.boosting.bins import (
     MAX_BINS,
     MAX_COUNTS_BYTES,
     Bins,
+    SharedCodes,
     ValueCounts,
     count_values,
     crowded,
@@ -48,6 +51,9 @@ MIN_TASK_SIZE, MAX_TASK_SIZE = 40_000, 4_000_000
 # The planes of a histogram. Only the exact search asks for the last.
 ROWS, RESIDUAL, WEIGHT, POSITIVE_RESIDUAL = range(4)
 
+# For each group of rows, the fits that use it.
+Users = Mapping[int, Sequence[int]]
+
 _ByFeature = dict[int, ValueCounts]
 
 
@@ -62,6 +68,27 @@ class Block(NamedTuple):
     values: np.ndarray
 
 
+class _StoredBlock(NamedTuple):
+    """Rows of one group, with the leaf sums of each fit that uses them."""
+
+    held_out: bool
+    targets: np.ndarray
+    leaf_sums: dict[int, np.ndarray]
+    codes: SharedCodes
+    values: np.ndarray
+
+    def views(self, fits: Container[int]) -> Iterator[Block]:
+        """The rows as each of these fits sees them, if it uses them."""
+        values = self.values.astype(np.float64)
+        for no, sums in self.leaf_sums.items():
+            if no in fits:
+                yield Block(no, self.held_out, self.targets, sums, self.codes.seen_by(no), values)
+
+    def to_batch(self) -> pa.RecordBatch:
+        fields = (self.held_out, self.targets, self.leaf_sums, tuple(self.codes), self.values)
+        return pa.record_batch({"block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
+
+
 class Totals(NamedTuple):
     """What one pass learns about one fit. There is one histogram per margin."""
 
@@ -171,16 +198,14 @@ class Blocks:
         self,
         rows: DataFrame,
         partitions: int,
-        row_count: int,
+        group_rows: Mapping[int, int],
+        users: Users,
         stages: Mapping[int, Stage],
-        shared: bool = False,
     ):
-        """Pack `rows`, which hold `fit_no`, `held_out`, `target` and then the features.
-
-        `shared` rows serve every fit. They are stored once, with one set of leaf sums for each.
-        """
-        margins = [len(stage.model.base_margins) for stage in stages.values()]
-        size = row_count * (sum(margins) if shared else max(margins))
+        """Pack `rows`, which hold `group`, `held_out`, `target` and then the features."""
+        margins = {no: len(stage.model.base_margins) for no, stage in stages.items()}
+        row_count = sum(group_rows[group] for group in users)
+        size = sum(group_rows[group] * margins[no] for group in users for no in users[group])
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, size // MIN_TASK_SIZE), math.ceil(size / MAX_TASK_SIZE))
         task_rows = math.ceil(row_count / tasks)
@@ -189,14 +214,8 @@ class Blocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_task = TaskContext.get().partitionId() * math.ceil(tasks / partitions)
             chunks = enumerate(_chunks(batches, block_rows), first_task)
-            for number, (fit_no, held_out, targets, values) in chunks:
-                stage, matrix = stages[fit_no], values.astype(np.float64)
-                zeros = np.zeros((len(stage.model.base_margins), len(targets)))
-                users = stages if shared else [fit_no]
-                sums = {no: add_trees(zeros, stages[no].model.trees, matrix) for no in users}
-                codes = stage.bins.encode(values[:0] if held_out else values)
-                kept = matrix if held_out or stage.exact else matrix[:0]
-                batch = _to_batch(Block(fit_no, held_out, targets, zeros, codes, kept), sums)
+            for number, (group, *chunk) in chunks:
+                batch = _new_block({no: stages[no] for no in users[group]}, *chunk).to_batch()
                 yield batch.append_column("task", pa.array([number % tasks], pa.int32()))
 
         self._tasks = tasks
@@ -215,9 +234,8 @@ class Blocks:
         """One pass over the rows of the given fits. No row is shuffled."""
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Totals]]:
-            for block in read_blocks(batches):
-                if block.fit_no in stages:
-                    yield block.fit_no, stages[block.fit_no].totals(block)
+            for block in read_blocks(batches, stages):
+                yield block.fit_no, stages[block.fit_no].totals(block)
 
         size = sum(stage.histogram_bytes for stage in stages.values())
         return merge_partitions(self.table, self._tasks, size, summarize, _add_totals)
@@ -226,9 +244,10 @@ class Blocks:
         """Add the stages' trees to the stored leaf sums, and let go of all other fits' rows."""
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for views in _stored_blocks(batches):
-                if used := {view.fit_no: view for view in views if view.fit_no in stages}:
-                    yield _to_batch(views[0], {no: stages[no].leaf_sums(used[no]) for no in used})
+            for block in _stored_blocks(batches):
+                views = block.views(stages)
+                if sums := {view.fit_no: stages[view.fit_no].leaf_sums(view) for view in views}:
+                    yield block._replace(leaf_sums=sums).to_batch()
 
         updated = checkpoint(self.table.mapInArrow(update, "block binary"))
         self.table.unpersist()
@@ -236,50 +255,58 @@ class Blocks:
 
 
 def count_feature_values(
-    rows: DataFrame, partitions: int, fits: int
+    rows: DataFrame, partitions: int, users: Users
 ) -> dict[int, list[ValueCounts]]:
     """Per fit and feature, the counts that its bins are cut from. `rows` are as for `Blocks`.
 
     Further passes, at most eight and mostly none, count again inside the buckets that are crowded.
     """
-    size = fits * len(rows.columns) * MAX_COUNTS_BYTES
+    size = len(set().union(*users.values())) * len(rows.columns) * MAX_COUNTS_BYTES
     training = rows.where("NOT held_out")
 
-    def count(only: Mapping[int, _ByFeature] | None) -> dict[int, _ByFeature]:
-        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _ByFeature]]:
-            for fit_no, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
-                wanted = enumerate(values)
-                if only is not None:
-                    asked = only[fit_no]
-                    wanted = ((at, values[at][is_within(values[at], asked[at])]) for at in asked)
-                yield fit_no, {feature: count_values(some) for feature, some in wanted if len(some)}
-
-        return merge_partitions(training, partitions, size, summarize, _add_counts)
-
-    counts = count(None)
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _ByFeature]]:
+        for group, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
+            yield from zip(users[group], repeat(dict(enumerate(map(count_values, values)))))
+
+    def count_within(
+        buckets: Mapping[int, _ByFeature], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[int, _ByFeature]]:
+        for group, _, _, values in _chunks(batches, MAX_BLOCK_ROWS):
+            for no in users[group]:
+                asked = buckets[no]
+                inside = {at: values[at][is_within(values[at], asked[at])] for at in asked}
+                yield no, {at: count_values(some) for at, some in inside.items() if len(some)}
+
+    count = partial(merge_partitions, training, partitions, size, merge=_add_counts)
+    counts = count(count_all)
     while any((wanted := {no: _crowded_features(own) for no, own in counts.items()}).values()):
-        for no, finer in count(wanted).items():
+        for no, finer in count(partial(count_within, wanted)).items():
             counts[no] |= {at: refined(counts[no][at], finer[at]) for at in finer}
     return {no: list(own.values()) for no, own in counts.items()}
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for views in _stored_blocks(batches):
-        yield from views
+def read_blocks(batches: Iterator[pa.RecordBatch], fits: Container[int]) -> Iterator[Block]:
+    for block in _stored_blocks(batches):
+        yield from block.views(fits)
 
 
-def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Block]]:
-    """Each stored block, as each of the fits that use it sees it."""
-    for batch in batches:
-        for packed in batch["block"]:
-            held_out, targets, sums, codes, values = pickle.loads(packed.as_buffer())
-            wide = values.astype(np.float64)
-            yield [Block(no, held_out, targets, own, codes, wide) for no, own in sums.items()]
+def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_StoredBlock]:
+    for packed in (packed for batch in batches for packed in batch["block"]):
+        held_out, targets, leaf_sums, codes, values = pickle.loads(packed.as_buffer())
+        yield _StoredBlock(held_out, targets, leaf_sums, SharedCodes(*codes), values)
 
 
-def _to_batch(rows: Block, leaf_sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    fields = (rows.held_out, rows.targets, leaf_sums, rows.codes, rows.values.astype(np.float32))
-    return pa.record_batch({"block": [pickle.dumps(fields, pickle.HIGHEST_PROTOCOL)]})
+def _new_block(
+    stages: Mapping[int, Stage], held_out: bool, targets: np.ndarray, values: np.ndarray
+) -> _StoredBlock:
+    matrix, sums = values.astype(np.float64), {}
+    for no, stage in stages.items():
+        zeros = np.zeros((len(stage.model.base_margins), len(targets)))
+        sums[no] = add_trees(zeros, stage.model.trees, matrix)
+    bins = {no: stage.bins for no, stage in stages.items()}
+    codes = SharedCodes.of(values[:0] if held_out else values, bins)
+    needs_values = held_out or any(stage.exact for stage in stages.values())
+    return _StoredBlock(held_out, targets, sums, codes, values if needs_values else values[:0])
 
 
 def _crowded_features(counts: _ByFeature) -> _ByFeature:
@@ -304,24 +331,24 @@ def _add_totals(first: Totals, second: Totals) -> Totals:
 def _chunks(
     batches: Iterator[pa.RecordBatch], size: int
 ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-    """Regroup a partition into chunks of up to `size` rows that share `fit_no` and `held_out`."""
+    """Regroup a partition into chunks of up to `size` rows that share `group` and `held_out`."""
     largest = np.finfo(np.float32).max
     waiting: dict[int, np.ndarray] = {}
 
-    def chunk(group: int, rows: np.ndarray) -> tuple[int, bool, np.ndarray, np.ndarray]:
+    def chunk(kind: int, rows: np.ndarray) -> tuple[int, bool, np.ndarray, np.ndarray]:
         # Doubles beyond the range of floats arrive as infinities; adding 0 removes negative zeros.
         values = rows[1:].clip(-largest, largest) + np.float32(0)
-        return group // 2, bool(group % 2), rows[0].astype(np.uint8), values
+        return kind // 2, bool(kind % 2), rows[0].astype(np.uint8), values
 
     for batch in batches:
-        fit_no, held_out, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        groups, matrix = 2 * fit_no + held_out, np.array(columns, np.float32)
-        for group in np.unique(groups).tolist():
-            arrived = matrix.compress(groups == group, axis=1)
-            rows = np.hstack([waiting.get(group, matrix[:, :0]), arrived])
+        group, held_out, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        kinds, matrix = 2 * group + held_out, np.array(columns, np.float32)
+        for kind in np.unique(kinds).tolist():
+            arrived = matrix.compress(kinds == kind, axis=1)
+            rows = np.hstack([waiting.get(kind, matrix[:, :0]), arrived])
             while rows.shape[1] > size:
-                yield chunk(group, rows[:, :size])
+                yield chunk(kind, rows[:, :size])
                 rows = rows[:, size:]
-            waiting[group] = rows
-    for group, rows in waiting.items():
-        yield chunk(group, rows)
+            waiting[kind] = rows
+    for kind, rows in waiting.items():
+        yield chunk(kind, rows)

@@ -2,16 +2,16 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.boosting.bins import Bins
-from riskgrove.boosting.blocks import Blocks, Stage, count_feature_values
+from riskgrove.boosting.blocks import Blocks, Stage, Users, count_feature_values
 from riskgrove.boosting.booster import Booster
 from riskgrove.boosting.params import Fit, FitRequest, Params
 from riskgrove.boosting.splits import binned_splits, exact_splits
@@ -27,12 +27,13 @@ MAX_WAVE_MARGINS = 32
 
 
 class _Census(NamedTuple):
-    """Each fit's training rows by label and its held-out rows, which all fits may have `shared`."""
+    """Each fit's groups, training rows by label and held-out rows, and the size of each group."""
 
+    groups: list[frozenset[int]]
     class_rows: list[Counter]
     held_out_rows: Counter
+    group_rows: Counter
     partitions: int
-    shared: bool
 
 
 def fit(
@@ -57,31 +58,31 @@ def fit_many(
     features: Sequence[str],
     label: str,
     requests: Sequence[FitRequest],
-    fit_no: Column | None = None,
+    group: Column | None = None,
     held_out: Column | None = None,
+    groups_of: Sequence[Collection[int]] | None = None,
 ) -> list[Fit]:
-    """Fit one model per request, each on the rows whose `fit_no` is the request's position.
+    """Fit one model per request, each on the rows whose integer `group` is the request's position.
 
-    `fit_no` may be an `explode`, to give a row to several models. Every model has its own bins
-    and its rows are spread over many tasks, but all models advance in the same Spark jobs.
-    Without `fit_no`, all models get all rows, which are binned and stored only once.
+    `groups_of` may instead list the groups of each request, and without `group` all get all rows.
+    A row is stored once however many models learn from it, and these must have the same classes.
+    Every model cuts its bins from its own rows alone, but all advance in the same Spark jobs.
     """
     require_trainable(table, features, label)
-    shared = fit_no is None
-    if shared and len({(r.params.max_bins, r.params.method == "exact") for r in requests}) > 1:
-        raise ValueError("fits that share their rows must agree in max_bins and in being exact")
+    if groups_of is None:
+        groups_of = [[0 if group is None else no] for no in range(len(requests))]
     rows = table.select(
-        F.lit(0 if shared else fit_no).alias("fit_no"),
+        F.lit(0 if group is None else group).alias("group"),
         F.lit(False if held_out is None else held_out.eqNullSafe(True)).alias("held_out"),
         column(label).alias("target"),
         *(value.alias(f"x{position}") for position, value in enumerate(as_floats(features))),
         (all_finite(features) & column(label).isNotNull()).alias("usable"),
     )
-    census = _take_census(rows, len(requests), shared)
+    census = _take_census(rows, list(map(frozenset, groups_of)))
     label_type = table.schema[label].dataType.simpleString()
     starts = [
         _starting_point(request, features, label_type, class_rows)
-        for request, class_rows in zip(requests, census.class_rows)
+        for request, class_rows in zip(requests, census.class_rows, strict=True)
     ]
     widest = max((len(start.model.base_margins) for start in starts), default=1)
     wave_size = max(1, MAX_WAVE_MARGINS // widest)
@@ -89,20 +90,29 @@ def fit_many(
     fits = []
     for first in range(0, len(requests), wave_size):
         wave = range(first, min(first + wave_size, len(requests)))
-        own = rows.withColumn("fit_no", F.lit(first)) if shared else rows
-        fits += _fit_wave(_rows_of_wave(own, wave, census), wave, requests, starts, census)
+        fits += _fit_wave(rows, wave, requests, starts, census)
     return fits
 
 
-def _rows_of_wave(rows: DataFrame, wave: range, census: _Census) -> DataFrame:
-    """The rows of these fits, each with its label's position among its own fit's classes."""
-    label_type = rows.schema["target"].dataType.simpleString()
-    classes = constant_array((sorted(census.class_rows[no]) for no in wave), f"array<{label_type}>")
-    place = F.array_position(classes[F.col("fit_no") - wave[0]], F.col("target"))
+def _users(groups: Sequence[Collection[int]], fits: Iterable[int]) -> Users:
+    users: dict[int, list[int]] = {}
+    for no in fits:
+        for group in groups[no]:
+            users.setdefault(group, []).append(no)
+    return users
+
+
+def _rows_in_use(rows: DataFrame, users: Users, class_rows: Sequence[Counter]) -> DataFrame:
+    """The rows of these groups, each with its label's position among the classes of its fits."""
+    if any(len({frozenset(class_rows[no]) for no in fits}) > 1 for fits in users.values()):
+        raise ValueError("fits that share rows must have the same classes")
+    list_type = f"array<{rows.schema['target'].dataType.simpleString()}>"
+    classes = constant_array((sorted(class_rows[fits[0]]) for fits in users.values()), list_type)
+    group_place = F.array_position(constant_array(users, "bigint"), F.col("group"))
+    place = F.array_position(classes[group_place - 1], F.col("target"))
     # A held-out label that training never saw gets a position that no class has.
     target = F.when(place > 0, place - 1).otherwise(MAX_CLASSES)
-    in_wave = rows.where(F.col("fit_no").between(wave[0], wave[-1]))
-    return in_wave.withColumn("target", target).drop("usable")
+    return rows.where(F.col("group").isin(*users)).withColumn("target", target).drop("usable")
 
 
 def _fit_wave(
@@ -112,16 +122,24 @@ def _fit_wave(
     starts: Sequence[Fit],
     census: _Census,
 ) -> list[Fit]:
-    owners = wave[:1] if census.shared else wave
-    counts = count_feature_values(rows, census.partitions, len(owners))
+    users = _users(census.groups, wave)
+    rows = _rows_in_use(rows, users, census.class_rows)
+
+    # Of the fits that have the same rows, one counts their values for all.
+    counting = {census.groups[no]: no for no in wave}
+    counts = count_feature_values(rows, census.partitions, _users(census.groups, counting.values()))
+
+    @cache
+    def bins_for(groups: frozenset[int], max_bins: int) -> Bins:
+        return Bins(counts[counting[groups]], max_bins)
+
     boosters, stages = {}, {}
     for no in wave:
         params = requests[no].params
-        bins = Bins(counts[wave[0] if census.shared else no], params.max_bins)
+        bins = bins_for(census.groups[no], params.max_bins)
         boosters[no] = Booster(requests[no], starts[no], bins, census.held_out_rows[no])
         stages[no] = Stage(starts[no].model, bins, exact=params.method == "exact")
-    row_count = sum(starts[no].train_rows + census.held_out_rows[no] for no in owners)
-    with Blocks(rows, census.partitions, row_count, stages, census.shared) as blocks:
+    with Blocks(rows, census.partitions, census.group_rows, users, stages) as blocks:
         _boost(blocks, boosters)
     return [booster.fit for booster in boosters.values()]
 
@@ -139,30 +157,32 @@ def _boost(blocks: Blocks, boosters: Mapping[int, Booster]) -> None:
             running[no].absorb(totals[no], exact if stage.exact else binned_splits)
 
 
-def _take_census(rows: DataFrame, fits: int, shared: bool) -> _Census:
-    groups = (
+def _take_census(rows: DataFrame, groups: list[frozenset[int]]) -> _Census:
+    users = _users(groups, range(len(groups)))
+    tallies = (
         rows.withColumn("task", F.spark_partition_id())
-        .where(F.col("fit_no").between(0, fits - 1))
-        .groupBy("fit_no", "held_out", "target")
+        .where(F.col("group").isin(*users))
+        .groupBy("group", "held_out", "target")
         .agg(
             F.count("*").alias("rows"),
             F.count_if("usable").alias("usable"),
             F.max("task").alias("last_task"),
         )
     )
-    found = collect_bounded(groups, 2 * MAX_CLASSES * fits, "distinct labels")
-    unusable = sum(group["rows"] - group["usable"] for group in found)
+    found = collect_bounded(tallies, 2 * MAX_CLASSES * len(users), "distinct labels")
+    unusable = sum(tally["rows"] - tally["usable"] for tally in found)
     if unusable:
         raise ValueError(f"{unusable} rows have a null label or a null, NaN or infinite feature")
-    class_rows, held_out_rows = [Counter() for _ in range(fits)], Counter()
-    for group in found:
-        for no in range(fits) if shared else [group["fit_no"]]:
-            if group["held_out"]:
-                held_out_rows[no] += group["rows"]
+    class_rows, held_out_rows, group_rows = [Counter() for _ in groups], Counter(), Counter()
+    for tally in found:
+        group_rows[tally["group"]] += tally["rows"]
+        for no in users[tally["group"]]:
+            if tally["held_out"]:
+                held_out_rows[no] += tally["rows"]
             else:
-                class_rows[no][group["target"]] += group["rows"]
-    partitions = 1 + max((group["last_task"] for group in found), default=0)
-    return _Census(class_rows, held_out_rows, partitions, shared)
+                class_rows[no][tally["target"]] += tally["rows"]
+    partitions = 1 + max((tally["last_task"] for tally in found), default=0)
+    return _Census(groups, class_rows, held_out_rows, group_rows, partitions)
 
 
 def _starting_point(

@@ -162,8 +162,8 @@ def _rows_in_slots(
     doubles = ["value", "residual", "weight", "node_rows", "mean", "rows_before", "excess_before"]
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            if block.fit_no != fit_no or block.held_out:
+        for block in read_blocks(batches, [fit_no]):
+            if block.held_out:
                 continue
             gradients = stage.gradients(block, stage.probabilities(block))
             for lookup, (cell, residuals, weights) in zip(slot_of, gradients):

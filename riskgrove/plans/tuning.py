@@ -118,11 +118,16 @@ def cross_validate(
     folds: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Score every fold with a model fitted on the other folds. All are fitted side by side."""
+    """Score every fold with a model fitted on the other folds.
+
+    All are fitted side by side on one copy of the rows. A fold shapes neither the trees nor the
+    bins of the model that scores it.
+    """
     rows = assign_folds(table, folds, seed)
     own_model = F.col("fold") - 1
-    other_models = F.explode(F.array_remove(F.lit(list(range(folds))), own_model))
-    fits = fit_many(rows, features, label, [FitRequest(params)] * folds, other_models)
+    others = [set(range(folds)) - {own} for own in range(folds)]
+    requests = [FitRequest(params)] * folds
+    fits = fit_many(rows, features, label, requests, own_model, groups_of=others)
 
     models = [fitted.model for fitted in fits]
     margin = scoring.routed_prediction(models, own_model)["margin"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskgrove.boosting import fit as fitting
 from riskgrove.boosting import partials
-from riskgrove.boosting.bins import Bins, count_values, merge_counts
+from riskgrove.boosting.bins import Bins, SharedCodes, count_values, merge_counts
 from riskgrove.boosting.blocks import count_feature_values
 from riskgrove.boosting.fit import fit, fit_many
 from riskgrove.boosting.params import METHODS, FitRequest, Params
@@ -183,8 +183,9 @@ def test_outliers_do_not_squeeze_a_crowded_range_into_one_bin(spark, tmp_path):
     x = np.r_[random.uniform(1000, 1001, 392_000), random.lognormal(7, 3, 8_000)].astype(np.float32)
     pd.DataFrame({"x": x, "label": x > 1000.4}).to_parquet(tmp_path / "rows.parquet")
     table = spark.read.parquet(str(tmp_path))
-    rows = table.selectExpr("0 AS fit_no", "false AS held_out", "0 AS target", "x")
-    one, other = (Bins(count_feature_values(rows.repartition(n), n, 1)[0], 256) for n in (2, 5))
+    rows = table.selectExpr("0 AS group", "false AS held_out", "0 AS target", "x")
+    counts = (count_feature_values(rows.repartition(n), n, {0: [0]})[0] for n in (2, 5))
+    one, other = (Bins(own, 256) for own in counts)
     assert np.bincount(one.encode(x[None])[0]).max() <= 2 * len(x) / 256
     assert one.high.tolist() == other.high.tolist()
 
@@ -203,3 +204,31 @@ def test_fits_that_share_their_rows_equal_separate_ones(spark, monkeypatch):
     together = fit_many(table, NAMES, "label", list(map(FitRequest, trials)))
     for params, shared in zip(trials, together, strict=True):
         assert shared.train_loss == pytest.approx(fit(table, NAMES, "label", params).train_loss)
+
+
+def test_fits_on_overlapping_groups_never_see_the_group_left_out(spark, monkeypatch):
+    monkeypatch.setattr("riskgrove.boosting.booster.SEGMENT_ROUNDS", 2)
+    table, group = frame_of(spark, *made_up_rows(1_500)), F.expr("pmod(hash(a), 3)")
+    trials = [Params(3), Params(3, max_bins=16), Params(1, max_depth=2, method="exact")]
+    requests, others = list(map(FitRequest, trials)), [[1, 2], [0, 2], [0, 1]]
+    together = fit_many(table, NAMES, "label", requests, group, groups_of=others)
+    for left_out, (params, fitted) in enumerate(zip(trials, together, strict=True)):
+        alone = fit(table.where(group != left_out), NAMES, "label", params)
+        assert_same_rows(brute_force.nodes_of(fitted.model), brute_force.nodes_of(alone.model))
+
+
+def test_fits_that_share_rows_but_not_classes_are_refused(spark):
+    table = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], "x int, label string")
+    requests = [FitRequest(Params(1))] * 2
+    with pytest.raises(ValueError, match="same classes"):
+        fit_many(table, ["x"], "label", requests, F.col("x"), groups_of=[[0], [0, 1]])
+
+
+@settings(max_examples=25, deadline=None, database=None)
+@given(st.integers(0, 2**32), st.lists(st.integers(2, 256), min_size=1, max_size=6))
+def test_shared_codes_give_each_fit_its_own(seed, sizes):
+    matrix = np.random.default_rng(seed).normal(size=(3, 2_000)).astype(np.float32)
+    bins = {no: Bins(list(map(count_values, matrix)), size) for no, size in enumerate(sizes)}
+    codes = SharedCodes.of(matrix, bins)
+    assert codes.joint.nbytes == matrix.size * min(2, len(bins))
+    assert all((codes.seen_by(no) == own.encode(matrix)).all() for no, own in bins.items())
