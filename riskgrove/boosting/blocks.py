@@ -1,15 +1,15 @@
 """The training rows as Spark holds them during a fit: binned, packed into blocks and cached.
 
 A row takes one byte per feature, one for its class and eight per margin. Blocks are checkpointed
-in the shared folder, so a lost executor costs one read of its blocks and no earlier work. A row
-that several fits learn from is stored once, with margins for each of them.
+in the shared folder, so a lost executor costs one read of its blocks and a walk of the latest
+trees. A row that several fits learn from is stored once, with margins for each of them.
 """
 
 import math
 import pickle
 from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -48,6 +48,10 @@ MAX_BLOCK_ROWS = 1 << 15
 # Counted in rows times margins. Below the first size a task costs more to start than to run.
 MIN_TASK_SIZE, MAX_TASK_SIZE = 40_000, 4_000_000
 
+# The blocks are written anew after this many segments. Until then only their cache is brought up to
+# date, which bounds the trees to walk again without writing every row for each segment.
+SEGMENTS_PER_CHECKPOINT = 5
+
 # The planes of a histogram. Only the exact search asks for the last.
 ROWS, RESIDUAL, WEIGHT, POSITIVE_RESIDUAL = range(4)
 
@@ -207,7 +211,9 @@ class Blocks:
         row_count = sum(group_rows[group] for group in users)
         size = sum(group_rows[group] * margins[no] for group in users for no in users[group])
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, size // MIN_TASK_SIZE), math.ceil(size / MAX_TASK_SIZE))
+        # A task returns histograms for all fits that share its rows, so these earn no more tasks.
+        worthwhile = row_count * max(margins.values()) // MIN_TASK_SIZE
+        tasks = max(2, min(cores, worthwhile), math.ceil(size / MAX_TASK_SIZE))
         task_rows = math.ceil(row_count / tasks)
         block_rows = math.ceil(task_rows / math.ceil(task_rows / MAX_BLOCK_ROWS))
 
@@ -222,7 +228,9 @@ class Blocks:
         # Which block a row joins depends on the order of the rows. The blocks are therefore stored
         # before they are dealt out, or a task that is redone could send rows twice or not at all.
         packed = checkpoint(rows.mapInArrow(pack, "block binary, task int"))
-        self.table = checkpoint(packed.repartitionById(tasks, "task").drop("task")).persist()
+        self._written = checkpoint(packed.repartitionById(tasks, "task").drop("task"))
+        self._unwritten: tuple[Mapping[int, Stage], ...] = ()
+        self.table = self._written.persist()
 
     def __enter__(self) -> "Blocks":
         return self
@@ -234,22 +242,25 @@ class Blocks:
         """One pass over the rows of the given fits. No row is shuffled."""
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Totals]]:
-            for block in read_blocks(batches, stages):
+            for block in _filled_up(read_blocks(batches, stages)):
                 yield block.fit_no, stages[block.fit_no].totals(block)
 
         size = sum(stage.histogram_bytes for stage in stages.values())
         return merge_partitions(self.table, self._tasks, size, summarize, _add_totals)
 
     def advance(self, stages: Mapping[int, Stage]) -> None:
-        """Add the stages' trees to the stored leaf sums, and let go of all other fits' rows."""
+        """Add the stages' trees to the cached leaf sums, and let go of all other fits' rows."""
+        self._unwritten = segments = (*self._unwritten, stages)
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _stored_blocks(batches):
-                views = block.views(stages)
-                if sums := {view.fit_no: stages[view.fit_no].leaf_sums(view) for view in views}:
-                    yield block._replace(leaf_sums=sums).to_batch()
+                if (advanced := reduce(_with_trees, segments, block)).leaf_sums:
+                    yield advanced.to_batch()
 
-        updated = checkpoint(self.table.mapInArrow(update, "block binary"))
+        updated = self._written.mapInArrow(update, "block binary")
+        if len(segments) == SEGMENTS_PER_CHECKPOINT:
+            updated = checkpoint(updated)
+            self._written, self._unwritten = updated, ()
         self.table.unpersist()
         self.table = updated.persist()
 
@@ -290,6 +301,22 @@ def read_blocks(batches: Iterator[pa.RecordBatch], fits: Container[int]) -> Iter
         yield from block.views(fits)
 
 
+def _filled_up(blocks: Iterator[Block]) -> Iterator[Block]:
+    """Join each fit's small blocks, since a histogram has a cost however few rows it counts."""
+
+    def joined(some: list[Block]) -> Block:
+        arrays = (np.concatenate(parts, axis=-1) for parts in zip(*(block[2:] for block in some)))
+        return some[0] if len(some) == 1 else Block(some[0].fit_no, some[0].held_out, *arrays)
+
+    waiting: dict[tuple, list[Block]] = {}
+    for block in blocks:
+        kind = block.fit_no, block.held_out, len(block.values)
+        waiting.setdefault(kind, []).append(block)
+        if 2 * sum(len(one.targets) for one in waiting[kind]) > MAX_BLOCK_ROWS:
+            yield joined(waiting.pop(kind))
+    yield from map(joined, waiting.values())
+
+
 def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_StoredBlock]:
     for packed in (packed for batch in batches for packed in batch["block"]):
         held_out, targets, leaf_sums, codes, values = pickle.loads(packed.as_buffer())
@@ -309,6 +336,11 @@ def _new_block(
     return _StoredBlock(held_out, targets, sums, codes, values if needs_values else values[:0])
 
 
+def _with_trees(block: _StoredBlock, stages: Mapping[int, Stage]) -> _StoredBlock:
+    sums = {view.fit_no: stages[view.fit_no].leaf_sums(view) for view in block.views(stages)}
+    return block._replace(leaf_sums=sums)
+
+
 def _crowded_features(counts: _ByFeature) -> _ByFeature:
     buckets = {feature: crowded(own) for feature, own in counts.items()}
     return {feature: own for feature, own in buckets.items() if len(own.rows)}

@@ -2,6 +2,7 @@
 
 import math
 from functools import reduce
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,13 +12,14 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from riskgrove.boosting import blocks, partials
 from riskgrove.boosting import fit as fitting
-from riskgrove.boosting import partials
 from riskgrove.boosting.bins import Bins, SharedCodes, count_values, merge_counts
 from riskgrove.boosting.blocks import count_feature_values
 from riskgrove.boosting.fit import fit, fit_many
 from riskgrove.boosting.params import METHODS, FitRequest, Params
 from riskgrove.operators.predict import predict
+from riskgrove.sources.scratch import checkpoint
 from tests import brute_force
 from tests.support import NAMES, assert_same_rows, frame_of, made_up_rows
 
@@ -115,6 +117,19 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
     assert disturbed == fit(table, NAMES, "label", Params(3))
 
 
+def test_blocks_are_written_rarely_and_rebuilt_from_the_last_writing(spark, monkeypatch):
+    monkeypatch.setattr("riskgrove.boosting.booster.SEGMENT_ROUNDS", 1)
+    monkeypatch.setattr(blocks, "checkpoint", writes := Mock(wraps=checkpoint))
+    x, labels = made_up_rows(400)
+    x, params = x.round(), Params(8, max_depth=1, method="greedy")
+    table = frame_of(spark, x, labels)
+    fitted = fit(table, NAMES, "label", params, should_stop=lambda _: spark.catalog.clearCache())
+    expected = brute_force.boost(x, labels, 8, depth=1)[0]
+    assert_same_rows(brute_force.nodes_of(fitted.model), expected)
+    # Twice to pack and deal the blocks, and once after the fifth segment.
+    assert writes.call_count == 3
+
+
 def test_a_fit_survives_tasks_that_fail_after_their_work(spark, monkeypatch):
     table = frame_of(spark, *made_up_rows(500))
     undisturbed = fit(table, NAMES, "label", Params(2, method="exact"))
