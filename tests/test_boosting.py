@@ -247,3 +247,23 @@ def test_shared_codes_give_each_fit_its_own(seed, sizes):
     codes = SharedCodes.of(matrix, bins)
     assert codes.joint.nbytes == matrix.size * min(2, len(bins))
     assert all((codes.seen_by(no) == own.encode(matrix)).all() for no, own in bins.items())
+
+
+def test_small_groups_are_fitted_in_tasks_and_only_the_others_in_waves(spark, monkeypatch):
+    table, held_out = frame_of(spark, *made_up_rows(3_000, 3)), F.col("b") > 3
+    group, progress = F.expr("least(pmod(hash(b, a), 12), 5)"), []
+    requests = [FitRequest(Params(2 + no % 2, max_bins=16 << no % 5)) for no in range(6)]
+    requests[0] = FitRequest(Params(22, max_depth=2))
+    requests[1] = FitRequest(Params(2), on_progress=progress.append)
+    in_one_wave = fit_many(table, NAMES, "label", requests, group, held_out)
+
+    monkeypatch.setattr(fitting, "MAX_WAVE_MARGINS", 6)
+    monkeypatch.setattr(fitting, "MAX_SMALL_GROUP_VALUES", 7_000)
+    monkeypatch.setattr(fitting, "_fit_wave", waves := Mock(wraps=fitting._fit_wave))
+    dealt_out = fit_many(table, NAMES, "label", requests, group, held_out)
+    assert [list(call.args[1]) for call in waves.call_args_list] == [[1, 5]]
+    assert len(progress) == 2
+    for one, other in zip(dealt_out, in_one_wave, strict=True):
+        assert_same_rows(brute_force.nodes_of(one.model), brute_force.nodes_of(other.model))
+        assert one.train_loss == pytest.approx(other.train_loss)
+        assert one.held_out_loss == pytest.approx(other.held_out_loss)

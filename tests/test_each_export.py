@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrove.boosting.params import Params
+from riskgrove.functions import csv_fields
 from riskgrove.operators.tracking import run_summary
 from riskgrove.plans.each_export import prepare_each, train_each
 from riskgrove.sources.csv_read import CsvFiles, read_exports
@@ -73,3 +74,14 @@ def test_each_export_gets_a_model_of_its_own_columns_or_fails_alone(spark, works
     assert sorted(saved) == [("on", "on.1"), ("size",)]
     reasons = workspace.quarantine(1).read().groupBy("reason").count()
     assert rows_of(reasons) == [("bad_feature", 1), ("bad_label", 3), ("bad_quotes", 1)]
+
+
+def test_whole_lines_are_read_as_their_single_fields_are(spark):
+    texts = ["1", "-2.5e3", "inf", "-inf", "40d", "0x1p3", "1,2", " 1", "1 ", "a b", "NA", "N", ""]
+    rows = [([one, other],) for one in texts for other in texts]
+    table, fields = spark.createDataFrame(rows, "fields array<string>"), F.col("fields")
+    unchanged = F.transform(fields, csv_fields.to_text) == fields
+    assert table.where(csv_fields.are_plain(fields) != unchanged).isEmpty()
+    numbers = table.where(csv_fields.all_numbers(fields))
+    alike = fields.try_cast("array<double>") == F.transform(fields, csv_fields.to_double)
+    assert numbers.count() == numbers.where(alike).count() == 16
