@@ -11,7 +11,7 @@ from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import repeat
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +102,10 @@ class Totals(NamedTuple):
     histograms: list[np.ndarray]
 
 
+# Turns a fit's number and its totals into the little that has to leave the executors.
+Conclude = Callable[[int, Totals], Any]
+
+
 @dataclass
 class Stage:
     """How far one fit has come, as the tasks need to know it.
@@ -239,15 +243,17 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self.table.unpersist()
 
-    def scan(self, stages: Mapping[int, Stage]) -> dict[int, Totals]:
-        """One pass over the rows of the given fits. No row is shuffled."""
+    def scan(self, stages: Mapping[int, Stage], conclude: Conclude) -> dict[int, Any]:
+        """One pass over the rows of the given fits, and what it concludes. No row is shuffled."""
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Totals]]:
             for block in _filled_up(read_blocks(batches, stages)):
                 yield block.fit_no, stages[block.fit_no].totals(block)
 
         size = sum(stage.histogram_bytes for stage in stages.values())
-        return merge_partitions(self.table, self._tasks, size, summarize, _add_totals)
+        return merge_partitions(
+            self.table, self._tasks, size, summarize, _add_totals, conclude, len(stages)
+        )
 
     def advance(self, stages: Mapping[int, Stage]) -> None:
         """Add the stages' trees to the cached leaf sums, and let go of all other fits' rows."""
@@ -273,10 +279,10 @@ class TaskBlocks:
         chunks = _chunks(rows.to_batches(MAX_BLOCK_ROWS), MAX_BLOCK_ROWS)
         self._blocks = [_new_block(stages, *chunk) for _, *chunk in chunks]
 
-    def scan(self, stages: Mapping[int, Stage]) -> dict[int, Totals]:
+    def scan(self, stages: Mapping[int, Stage], conclude: Conclude) -> dict[int, Any]:
         views = (view for block in self._blocks for view in block.views(stages))
         totals = ((view.fit_no, stages[view.fit_no].totals(view)) for view in views)
-        return fold(totals, _add_totals)
+        return {no: conclude(no, whole) for no, whole in fold(totals, _add_totals).items()}
 
     def advance(self, stages: Mapping[int, Stage]) -> None:
         self._blocks = [_with_trees(block, stages) for block in self._blocks]
@@ -289,9 +295,10 @@ def count_feature_values(
 
     Further passes, at most eight and mostly none, count again inside the buckets that are crowded.
     """
-    size = len(set().union(*users.values())) * len(rows.columns) * MAX_COUNTS_BYTES
+    fits = len(set().union(*users.values()))
+    size = fits * len(rows.columns) * MAX_COUNTS_BYTES
     training = rows.where("NOT held_out")
-    count = partial(merge_partitions, training, partitions, size, merge=_add_counts)
+    count = partial(merge_partitions, training, partitions, size, merge=_add_counts, key_count=fits)
     return _count_until_fine(count, users)
 
 

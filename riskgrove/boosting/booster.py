@@ -21,85 +21,37 @@ SplitSearch = Callable[[Mapping[NodeKey, NodeHistogram]], Mapping[NodeKey, Split
 
 
 @dataclass
-class _GrowingRound:
+class GrowingRound:
     trees: list[Tree]
     depth: int = 0
 
 
-class Booster:
-    """Turns the totals of each pass into one more level of every growing tree."""
+@dataclass(frozen=True)
+class Growth:
+    """A fit's unfinished rounds, and all that a task needs to add a level to their trees."""
 
-    def __init__(self, request: FitRequest, start: Fit, bins: Bins, held_out_rows: int):
-        self.fit = start
-        self.done = False
-        self._request, self._params = request, request.params
-        self._bins = bins
-        self._held_out_rows = held_out_rows
-        self._first_round = self._stored_rounds = start.model.rounds
-        self._last_round = self._first_round + self._params.n_estimators
-        self._growing: list[_GrowingRound] = []
+    rounds: list[GrowingRound]
+    bins: Bins
+    learning_rate: float
+    classes: int
 
-    def next_stage(self) -> Stage | None:
-        """What the next pass must measure; None when the fit or its segment is complete."""
-        if self.done:
-            return None
-        segment_end = min(self._stored_rounds + SEGMENT_ROUNDS, self._last_round)
-        if self.fit.model.rounds + len(self._growing) < segment_end and self._has_room():
-            self._growing.append(_GrowingRound([{1: Node()} for _ in self.fit.model.base_margins]))
-        only_loss_is_left = self.fit.model.rounds == self._last_round
-        return self._stage() if self._growing or only_loss_is_left else None
-
-    def end_segment(self) -> Stage:
-        """The trees to add to the stored leaf sums, which from now on count as added."""
-        stage = self._stage()
-        self._stored_rounds = self.fit.model.rounds
-        return stage
+    def by_margin(self) -> list[tuple[Tree, ...]]:
+        return list(zip(*(growing.trees for growing in self.rounds)))
 
-    def absorb(self, totals: Totals, search: SplitSearch) -> None:
-        """Take in the pass that `next_stage` asked for."""
-        if len(self.fit.train_loss) == self.fit.model.rounds - self._first_round:
-            self._record_loss(totals)
-        if self.done:
-            return
+    def deepened(self, histograms: list[np.ndarray], search: SplitSearch) -> list[GrowingRound]:
+        """The rounds with one more level, from the histograms of a pass over their trees."""
         # One axis per growing tree, between the planes and the bins.
         joint = [
             sums.reshape(len(sums), *(len(leaves_of(tree)) for tree in trees), -1).copy()
-            for sums, trees in zip(totals.histograms, self._growing_by_margin())
+            for sums, trees in zip(histograms, self.by_margin())
         ]
-        for axis, growing in enumerate(self._growing, start=1):
+        rounds = [GrowingRound(list(growing.trees), growing.depth) for growing in self.rounds]
+        for axis, growing in enumerate(rounds, start=1):
             self._deepen(growing, joint, axis, search)
-        if self._growing[0].depth == self._params.max_depth:
-            trees = (*self.fit.model.trees, *self._growing.pop(0).trees)
-            self.fit = replace(self.fit, model=replace(self.fit.model, trees=trees))
-
-    def _has_room(self) -> bool:
-        return not self._growing or self._params.method == "staggered"
-
-    def _growing_by_margin(self) -> list[tuple[Tree, ...]]:
-        return list(zip(*(growing.trees for growing in self._growing)))
-
-    def _stage(self) -> Stage:
-        model = self.fit.model
-        recent = replace(model, trees=model.trees[self._stored_rounds * len(model.base_margins) :])
-        return Stage(recent, self._bins, self._params.method == "exact", self._growing_by_margin())
-
-    def _record_loss(self, totals: Totals) -> None:
-        fit, request = self.fit, self._request
-        held_out = (totals.held_out_loss / self._held_out_rows,) if self._held_out_rows else ()
-        self.fit = fit = replace(
-            fit,
-            train_loss=(*fit.train_loss, totals.train_loss / fit.train_rows),
-            held_out_loss=fit.held_out_loss + held_out,
-        )
-        rounds = fit.model.rounds
-        is_resumable = rounds in (self._stored_rounds, self._last_round)
-        if request.on_progress and is_resumable and rounds > self._first_round:
-            request.on_progress(fit)
-        told_to_stop = request.should_stop is not None and request.should_stop(fit)
-        self.done = told_to_stop or rounds == self._last_round
+        return rounds
 
     def _deepen(
-        self, growing: _GrowingRound, joint: list[np.ndarray], axis: int, search: SplitSearch
+        self, growing: GrowingRound, joint: list[np.ndarray], axis: int, search: SplitSearch
     ) -> None:
         """Add a level to one round's trees, whose leaves run along `axis` of the histograms."""
         other_axes = tuple(other for other in range(1, joint[0].ndim - 1) if other != axis)
@@ -107,7 +59,7 @@ class Booster:
         leaf_sums: list[list[np.ndarray]] = []
         for margin, tree in enumerate(growing.trees):
             by_leaf = joint[margin].sum(axis=other_axes).swapaxes(0, 1)
-            histograms = [NodeHistogram(sums, self._bins) for sums in by_leaf]
+            histograms = [NodeHistogram(sums, self.bins) for sums in by_leaf]
             leaf_sums.append([histogram.total for histogram in histograms])
             self._anticipate(joint[margin], axis, leaf_sums[margin])
             for place, number in enumerate(leaves_of(tree)):
@@ -128,7 +80,7 @@ class Booster:
         """
         steps = np.array([self._newton_step(sums) for sums in leaf_sums])
         steps = steps.reshape(-1, *[1] * (joint.ndim - axis - 1))
-        joint[RESIDUAL] -= self.fit.model.learning_rate * steps * joint[WEIGHT]
+        joint[RESIDUAL] -= self.learning_rate * steps * joint[WEIGHT]
 
     def _grown(self, tree: Tree, leaf_sums: list[np.ndarray], splits: list[Split | None]) -> Tree:
         """The tree with its leaves split, and every node's value and rows as of this pass."""
@@ -151,6 +103,77 @@ class Booster:
     def _newton_step(self, sums: np.ndarray) -> float:
         if sums[WEIGHT] < MIN_WEIGHT:
             return 0.0
-        classes = len(self.fit.model.classes)
-        damping = 1.0 if classes == 2 else (classes - 1) / classes
+        damping = 1.0 if self.classes == 2 else (self.classes - 1) / self.classes
         return float(damping * sums[RESIDUAL] / sums[WEIGHT])
+
+
+class Booster:
+    """Turns the totals of each pass into one more level of every growing tree."""
+
+    def __init__(self, request: FitRequest, start: Fit, bins: Bins, held_out_rows: int):
+        self.fit = start
+        self.done = False
+        self._request, self._params = request, request.params
+        self._bins = bins
+        self._held_out_rows = held_out_rows
+        self._first_round = self._stored_rounds = start.model.rounds
+        self._last_round = self._first_round + self._params.n_estimators
+        self._growing: list[GrowingRound] = []
+
+    @property
+    def growth(self) -> Growth:
+        model = self.fit.model
+        return Growth(self._growing, self._bins, model.learning_rate, len(model.classes))
+
+    def next_stage(self) -> Stage | None:
+        """What the next pass must measure; None when the fit or its segment is complete."""
+        if self.done:
+            return None
+        segment_end = min(self._stored_rounds + SEGMENT_ROUNDS, self._last_round)
+        if self.fit.model.rounds + len(self._growing) < segment_end and self._has_room():
+            self._growing.append(GrowingRound([{1: Node()} for _ in self.fit.model.base_margins]))
+        only_loss_is_left = self.fit.model.rounds == self._last_round
+        return self._stage() if self._growing or only_loss_is_left else None
+
+    def end_segment(self) -> Stage:
+        """The trees to add to the stored leaf sums, which from now on count as added."""
+        stage = self._stage()
+        self._stored_rounds = self.fit.model.rounds
+        return stage
+
+    def absorb(self, totals: Totals, grown: list[GrowingRound] | None, search: SplitSearch) -> None:
+        """Take in the pass that `next_stage` asked for.
+
+        `grown` holds the deepened rounds. If the pass has left that undone, `search` does it.
+        """
+        if len(self.fit.train_loss) == self.fit.model.rounds - self._first_round:
+            self._record_loss(totals)
+        if self.done:
+            return
+        self._growing = self.growth.deepened(totals.histograms, search) if grown is None else grown
+        if self._growing[0].depth == self._params.max_depth:
+            trees = (*self.fit.model.trees, *self._growing.pop(0).trees)
+            self.fit = replace(self.fit, model=replace(self.fit.model, trees=trees))
+
+    def _has_room(self) -> bool:
+        return not self._growing or self._params.method == "staggered"
+
+    def _stage(self) -> Stage:
+        model = self.fit.model
+        recent = replace(model, trees=model.trees[self._stored_rounds * len(model.base_margins) :])
+        return Stage(recent, self._bins, self._params.method == "exact", self.growth.by_margin())
+
+    def _record_loss(self, totals: Totals) -> None:
+        fit, request = self.fit, self._request
+        held_out = (totals.held_out_loss / self._held_out_rows,) if self._held_out_rows else ()
+        self.fit = fit = replace(
+            fit,
+            train_loss=(*fit.train_loss, totals.train_loss / fit.train_rows),
+            held_out_loss=fit.held_out_loss + held_out,
+        )
+        rounds = fit.model.rounds
+        is_resumable = rounds in (self._stored_rounds, self._last_round)
+        if request.on_progress and is_resumable and rounds > self._first_round:
+            request.on_progress(fit)
+        told_to_stop = request.should_stop is not None and request.should_stop(fit)
+        self.done = told_to_stop or rounds == self._last_round

@@ -17,11 +17,12 @@ from riskgrove.boosting.blocks import (
     Blocks,
     Stage,
     TaskBlocks,
+    Totals,
     Users,
     count_feature_values,
     count_task_values,
 )
-from riskgrove.boosting.booster import Booster
+from riskgrove.boosting.booster import Booster, GrowingRound, Growth
 from riskgrove.boosting.params import Fit, FitRequest, Params
 from riskgrove.boosting.splits import binned_splits, exact_splits
 from riskgrove.boosting.trees import Model, Node
@@ -221,10 +222,20 @@ def _boost(blocks: Blocks | TaskBlocks, boosters: Mapping[int, Booster]) -> None
         if not stages:
             blocks.advance({no: booster.end_segment() for no, booster in running.items()})
             continue
-        totals = blocks.scan(stages)
+        binned = {no: running[no].growth for no, stage in stages.items() if not stage.exact}
+        outcomes = blocks.scan(stages, partial(_grow, binned))
         for no, stage in stages.items():
             exact = partial(exact_splits, blocks=blocks, fit_no=no, stage=stage)
-            running[no].absorb(totals[no], exact if stage.exact else binned_splits)
+            running[no].absorb(*outcomes[no], exact)
+
+
+def _grow(
+    binned: Mapping[int, Growth], no: int, totals: Totals
+) -> tuple[Totals, list[GrowingRound] | None]:
+    """Trade a fit's histograms for its deeper trees. The exact search needs more jobs for that."""
+    if no not in binned:
+        return totals, None
+    return totals._replace(histograms=[]), binned[no].deepened(totals.histograms, binned_splits)
 
 
 def _take_census(rows: DataFrame, groups: list[frozenset[int]]) -> _Census:

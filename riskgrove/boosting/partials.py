@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 MAX_FAN_IN = 64
 MAX_MERGED_BYTES = 128 << 20
 
+# Summaries up to this size in all are collected as they are, which spares a shuffle.
+MAX_COLLECTED_BYTES = 2 << 20
+
 _SCHEMA = StructType().add("key", "long").add("task", "long").add("summary", "binary")
 
 Summaries = Iterable[tuple[int, Any]]
@@ -33,9 +36,14 @@ def merge_partitions(
     bytes_per_partition: int,
     summarize: Callable[[Iterator[pa.RecordBatch]], Summaries],
     merge: Callable[[Any, Any], Any],
+    conclude: Callable[[int, Any], Any] = lambda _, summary: summary,
+    key_count: int = 1,
 ) -> dict[int, Any]:
     """Run `summarize` over each partition and merge the summaries that it yields, key by key.
 
+    Returns what `conclude` makes of each key and its merged summary. Unless the summaries are tiny,
+    executors merge and conclude them, in up to `key_count` tasks, and only that is collected.
+
     Sending a histogram as one value is far cheaper than sending one row per bin to a `groupBy`.
     """
 
@@ -55,10 +63,21 @@ def merge_partitions(
     def merge_group(key: tuple, packed: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(pack(fold(unpack(packed), merge), key[1].as_py())))
 
+    def concluded(packed: pa.Table) -> dict[int, Any]:
+        return {key: conclude(key, whole) for key, whole in fold(unpack(packed), merge).items()}
+
+    def conclude_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            yield from pack(concluded(pa.Table.from_batches(arrived)), 0)
+
     fan_in = max(2, min(MAX_FAN_IN, MAX_MERGED_BYTES // max(bytes_per_partition, 1)))
     packed = table.mapInArrow(summarize_partition, _SCHEMA)
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         groups = packed.withColumn("group", F.floor(F.col("task") / fan_in))
         packed = groups.groupBy("key", "group").applyInArrow(merge_group, _SCHEMA)
-    return fold(unpack(packed.toArrow()), merge)
+    if partitions * bytes_per_partition <= MAX_COLLECTED_BYTES:
+        return concluded(packed.toArrow())
+    tasks = min(key_count, table.sparkSession.sparkContext.defaultParallelism)
+    conclusions = packed.repartitionById(tasks, (F.col("key") % tasks).cast("int"))
+    return dict(unpack(conclusions.mapInArrow(conclude_partition, _SCHEMA).toArrow()))
