@@ -9,6 +9,7 @@ from riskgrove.functions import csv_fields
 from riskgrove.operators.tracking import run_summary
 from riskgrove.plans.each_export import prepare_each, train_each
 from riskgrove.sources.csv_read import CsvFiles, read_exports
+from riskgrove.sources.csv_write import write_csv_tables
 from riskgrove.sources.model_files import has_model, load_model
 from tests.support import assert_same_rows, rows_of
 
@@ -85,3 +86,28 @@ def test_whole_lines_are_read_as_their_single_fields_are(spark):
     numbers = table.where(csv_fields.all_numbers(fields))
     alike = fields.try_cast("array<double>") == F.transform(fields, csv_fields.to_double)
     assert numbers.count() == numbers.where(alike).count() == 16
+
+
+def test_small_tables_get_one_file_each_however_their_rows_lie(spark, tmp_path):
+    rows = spark.range(0, 120, numPartitions=6).selectExpr(
+        "string(id % 4) AS table", "array('a') AS column_names", "array(string(id)) AS fields"
+    )
+    write_csv_tables(rows, str(tmp_path / "out"))
+    for table in range(4):
+        (file,) = (tmp_path / "out" / f"table={table}").glob("part-*")
+        header, *lines = file.read_text().split()
+        assert (header, sorted(map(int, lines))) == ("a", list(range(table, 120, 4)))
+
+
+def test_only_fields_that_need_quotes_get_them(spark):
+    lines = {
+        "a b,,1": ["a b", None, "1"],
+        ",x": [None, "x"],
+        '1,"\t"': ["1", "\t"],
+        '"",1': ["", "1"],
+        '"1,2","\r"': ["1,2", "\r"],
+        ",": [None, None],
+        "NA": [None],
+    }
+    table = spark.createDataFrame(list(lines.items()), "line string, fields array<string>")
+    assert table.where(csv_fields.joined_fields(F.col("fields")) == F.col("line")).count() == 7
