@@ -1,6 +1,6 @@
 """Plumbing that the text operators share: working columns, stored steps and Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import starmap
 
 import numpy as np
@@ -15,6 +15,7 @@ from riskgrove.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ROWS_READ_AT_ONCE = "spark.sql.parquet.columnarReaderBatchSize"
 BATCH_BYTES = 2 << 20
 ROWS_CONVERTED_AT_ONCE = 256
 
@@ -57,16 +58,22 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
 
 
-def stored(table: DataFrame) -> DataFrame:
-    """Run a step now, keep its result in the shared folder, and free its shuffle files."""
+def stored(table: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Run a step now, keep its result in the shared folder, and free its shuffle files.
+
+    The session has the given `settings` for this step only.
+    """
     spark = table.sparkSession
     use_small_batches(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true", **(settings or {})}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return materialize(table)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def values_of(arrays: Sequence[pa.Array]) -> Iterator[tuple]:

@@ -15,6 +15,9 @@ from riskgrove.llm.words import normalised
 # Small enough for a text's slot in its shard to fit 16 bits.
 MAX_SHARD_TEXTS = 1 << 13
 
+# Working arrays take some 50 bytes per posting, so lists are worked on in stretches of this size.
+POSTINGS_AT_ONCE = 1 << 16
+
 # The large arrays are packed into blobs, which Spark moves without looking at each element.
 SHARD = (
     "ids array<long>, lengths array<long>, terms binary, sizes binary, slots binary, counts binary"
@@ -25,7 +28,7 @@ class Shard(NamedTuple):
     """The texts' ids and lengths in words by slot, and one posting list for each term.
 
     The lists lie end to end, and `sizes` says how long each is. A posting is the slot of a text and
-    the count of the term in it.
+    the count of the term in it. Counts take as few bytes as the shard's greatest needs.
     """
 
     ids: pa.Array
@@ -38,12 +41,15 @@ class Shard(NamedTuple):
     @classmethod
     def of(cls, row: pa.StructScalar) -> "Shard":
         """A view of a row that `inverted` made."""
+        slots = np.frombuffer(row["slots"].as_buffer(), np.uint16)
+        counts = row["counts"].as_buffer()
+        count_bytes = len(counts) // len(slots) if len(counts) else 1
         return cls(
             row["ids"].values,
             row["lengths"].values.to_numpy(),
             *_vocabulary(row["terms"], row["sizes"]),
-            np.frombuffer(row["slots"].as_buffer(), np.uint16),
-            np.frombuffer(row["counts"].as_buffer(), np.uint32),
+            slots,
+            np.frombuffer(counts, f"u{count_bytes}"),
         )
 
 
@@ -61,6 +67,8 @@ def inverted(texts: DataFrame, shard_bytes: int) -> DataFrame:
                 ids, worded, size = [], [], 0
         if ids:
             yield _invert(ids, worded)
+        # Workers are reused, and Arrow would hold on to the room that the words took.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(shards, SHARD).withColumn("number", F.monotonically_increasing_id())
 
@@ -85,6 +93,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return places
 
 
+def stretches(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of whole lists that have about POSTINGS_AT_ONCE postings between them."""
+    borders = np.flatnonzero(np.diff(sizes.cumsum() // POSTINGS_AT_ONCE)) + 1
+    return map(slice, [0, *borders], [*borders, len(sizes)])
+
+
 def _vocabulary(terms: pa.BinaryScalar, sizes: pa.BinaryScalar) -> tuple[pa.Array, np.ndarray]:
     counted = np.frombuffer(sizes.as_buffer(), np.uint16).astype(np.int64)
     return pc.split_pattern(terms, " ").values[: len(counted)], counted
@@ -106,7 +120,8 @@ def _invert(ids: list[int | None], texts: list[bytes | None]) -> pa.RecordBatch:
     lists = [pa.array(ids, pa.int64()).take(order), pa.array(lengths[order])]
     terms = pc.binary_join(_as_one_list(coded.dictionary), " ").view(pa.binary())
     slots = np.argsort(order).astype(np.uint16)[owners]
-    numbers = [sizes.astype(np.uint16), slots, counts.astype(np.uint32)]
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    numbers = [sizes.astype(np.uint16), slots, counts]
     blobs = [pa.array([values.tobytes()], pa.binary()) for values in numbers]
     return pa.record_batch([*map(_as_one_list, lists), terms, *blobs], Shard._fields)
 

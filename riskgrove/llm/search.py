@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrove.llm.frames import batch_mapped, bytes_of, stored
-from riskgrove.llm.postings import MAX_SHARD_TEXTS, Shard, inverted, ranges, vocabularies
+from riskgrove.llm.frames import ROWS_READ_AT_ONCE, batch_mapped, bytes_of, stored
+from riskgrove.llm.postings import MAX_SHARD_TEXTS, Shard, inverted, ranges, stretches, vocabularies
 from riskgrove.llm.wand import BlockMaxIndex, Queries
 from riskgrove.operators.ordered import top_per_group
 
@@ -102,7 +102,9 @@ def search(
     lanes = max(tasks / max(1, blocks.rdd.getNumPartitions()), partitions / MAX_PARTITIONS_PER_TASK)
     shards = index.shards.select(F.struct("*").alias("shard")).coalesce(math.ceil(lanes))
     visits = shards.join(blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
-    hits = stored(visits.mapInArrow(partial(_search_shards, scoring, k), HITS))
+    searched = visits.mapInArrow(partial(_search_shards, scoring, k), HITS)
+    # A row is a whole shard, so a task must not read thousands of rows ahead as it usually does.
+    hits = stored(searched, {ROWS_READ_AT_ONCE: "1"})
 
     best = top_per_group(hits, ["block", "slot"], [F.desc("score"), "doc_id"], k, "rank")
     return best.select("query_id", "rank", "doc_id", "score")
@@ -116,7 +118,9 @@ def _query_blocks(index: SearchIndex, queries: DataFrame, block_bytes: int) -> D
 
     # Blocks are planned a tenth short, so that chance rarely spills one into a tiny second block.
     wanted = 1 + int(1.1 * max((size or 0) / block_bytes, count / MAX_SHARD_TEXTS))
-    blocks = stored(inverted(texts.repartition(wanted), block_bytes))
+    blocks = inverted(texts.repartition(wanted), block_bytes)
+    # A query is a set of words, so their counts need not travel to every shard.
+    blocks = stored(blocks.withColumn("counts", F.lit(b"")))
     statistics = (
         vocabularies(blocks)
         .join(index.frequencies, "term", "left")
@@ -154,13 +158,15 @@ def _weighted(shard: Shard, terms: pa.Array, df: np.ndarray, scoring: Bm25) -> B
     """The shard's lists for `terms`, weighted by the statistics of the whole corpus."""
     lists = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy()
     sizes = np.append(shard.sizes, 0)[lists]
-    postings = ranges(np.append(0, np.cumsum(shard.sizes))[lists], sizes)
-    slots, counts = shard.slots.take(postings).astype(np.intp), shard.counts.take(postings)
-
-    # These arrays are the task's largest, so the weights are worked out in place.
-    weights = scoring.damping(shard.lengths).take(slots)
-    weights += counts
-    np.divide(counts, weights, out=weights)
-    weights *= np.repeat(scoring.idf(df) * ((scoring.k1 + 1) * SCORE_PARTS), sizes)
-    np.ceil(weights, out=weights)
+    starts = np.append(0, np.cumsum(shard.sizes))[lists]
+    damping = scoring.damping(shard.lengths)
+    scales = scoring.idf(df) * ((scoring.k1 + 1) * SCORE_PARTS)
+
+    slots, weights, done = np.empty(sizes.sum(), np.uint16), np.empty(sizes.sum()), 0
+    for some in stretches(sizes):
+        postings = ranges(starts[some], sizes[some])
+        own, counts = slice(done, done := done + len(postings)), shard.counts.take(postings)
+        slots[own] = shard.slots.take(postings)
+        shares = counts / (damping.take(slots[own]) + counts)
+        weights[own] = np.ceil(shares * scales[some].repeat(sizes[some]))
     return BlockMaxIndex(shard.ids.to_numpy(), sizes, slots, weights)

@@ -15,7 +15,7 @@ a whole block and many queries, where the textbook form moves one cursor by one
 
 import numpy as np
 
-from riskgrove.llm.postings import Shard, ranges
+from riskgrove.llm.postings import Shard, ranges, stretches
 
 BLOCK_DOCUMENTS = 128
 QUERIES_AT_ONCE = 256
@@ -69,10 +69,11 @@ class BlockMaxIndex:
         self.long_rows[long] = np.arange(len(long))
         self.short_sizes = np.where(self.long_rows < 0, sizes, 0)
 
-        postings = ranges(self.starts[long], sizes[long])
-        block, place = np.divmod(self.slots[postings], BLOCK_DOCUMENTS)
         self.blocks = np.zeros((-(-len(ids) // BLOCK_DOCUMENTS), len(long), BLOCK_DOCUMENTS))
-        self.blocks[block, np.repeat(np.arange(len(long)), sizes[long]), place] = weights[postings]
+        for some in (long[stretch] for stretch in stretches(sizes[long])):
+            postings = ranges(self.starts[some], sizes[some])
+            block, place = np.divmod(self.slots[postings], BLOCK_DOCUMENTS)
+            self.blocks[block, self.long_rows[some].repeat(sizes[some]), place] = weights[postings]
         self.block_maxima = self.blocks.max(axis=2).T
 
     def search(self, queries: Queries) -> int:

@@ -1,5 +1,6 @@
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from riskgrove.llm import queries
 from riskgrove.llm.postings import Shard
-from riskgrove.llm.search import build_index, search
+from riskgrove.llm.search import Bm25, _weighted, build_index, search
 from riskgrove.llm.wand import BLOCK_DOCUMENTS, BlockMaxIndex, Queries
 from riskgrove.sources.tables import local_table
 from tests.llm.support import prose, with_clashing_columns
@@ -84,3 +85,25 @@ def test_either_table_may_be_empty(spark):
     for documents, asked in [(nothing, something), (something, nothing), ([(1, "")], something)]:
         index = build_index(local_table(spark, documents, DOCUMENTS))
         assert search(index, local_table(spark, asked, QUERIES)).count() == 0
+
+
+def test_weighting_a_shard_takes_little_more_memory_than_its_result():
+    texts, lists = 2_048, 1_000
+    terms, sizes = pa.array([b"%d" % term for term in range(lists)]), np.full(lists, texts)
+    slots = np.tile(np.arange(texts, dtype=np.uint16), lists)
+    lengths, counts = np.full(texts, lists), np.ones(len(slots), np.uint8)
+    shard = Shard(pa.array(range(texts)), lengths, terms, sizes, slots, counts)
+    tracemalloc.start()
+    try:
+        index = _weighted(shard, terms, sizes, Bm25(texts, lists, 1.2, 0.75))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * (index.slots.nbytes + index.weights.nbytes + index.blocks.nbytes)
+
+
+def test_counts_of_any_size_are_kept_whole(spark):
+    documents = [(count, "echo " * count + "end") for count in (1, 255, 256, 65_536)]
+    index, asked = build_index(local_table(spark, documents, DOCUMENTS), 1), [(0, "echo")]
+    found = search(index, local_table(spark, asked, QUERIES))
+    assert_same_hits(found, best_by_scoring_everything(documents, asked, 10))
