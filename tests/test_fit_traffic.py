@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from riskgrove.boosting import blocks
 from riskgrove.boosting.params import Params
 from riskgrove.plans.refresh import fit_per_group
+from riskgrove.plans.tuning import cross_validate
 
 FEATURES = [f"f{place}" for place in range(40)]
 PARAMS = Params(2)
@@ -25,7 +26,7 @@ def table(spark) -> DataFrame:
 
 @pytest.fixture
 def collected(table, monkeypatch) -> list[int]:
-    """The bytes that each pass collects, with the rows spread over ten or more tasks."""
+    """The bytes that each pass collects, with the rows spread over many tasks."""
     sizes, scan, to_arrow = [], blocks.Blocks.scan, type(table).toArrow
 
     def measured(rows: DataFrame) -> pa.Table:
@@ -46,3 +47,8 @@ def test_a_fit_per_group_collects_no_histogram(table, collected, tmp_path):
     fits = fit_per_group(table, "band", FEATURES, "label", str(tmp_path), PARAMS)
     assert fits.where("status = 'fitted'").count() == 3
     assert max(collected) < SMALLEST_HISTOGRAM_BYTES
+
+
+def test_cross_validation_collects_no_histogram(table, collected):
+    assert cross_validate(table, FEATURES, "label", PARAMS, folds=2).count() == 2
+    assert max(collected) < SMALLEST_HISTOGRAM_BYTES
