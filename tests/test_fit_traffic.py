@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskgrove.boosting import blocks
 from riskgrove.boosting.params import Params
 from riskgrove.plans.refresh import fit_per_group
-from riskgrove.plans.tuning import cross_validate
+from riskgrove.plans.tuning import cross_validate, search_learning_rate
 
 FEATURES = [f"f{place}" for place in range(40)]
 PARAMS = Params(2)
@@ -52,3 +52,9 @@ def test_a_fit_per_group_collects_no_histogram(table, collected, tmp_path):
 def test_cross_validation_collects_no_histogram(table, collected):
     assert cross_validate(table, FEATURES, "label", PARAMS, folds=2).count() == 2
     assert max(collected) < SMALLEST_HISTOGRAM_BYTES
+
+
+def test_a_rate_search_collects_no_histogram(workspace, table, collected):
+    trials = search_learning_rate(workspace, 1, table, FEATURES, "label", (0.1, 0.5), PARAMS)
+    assert trials.where("is_best").first().learning_rate == 0.5
+    assert max(collected) < SMALLEST_HISTOGRAM_BYTES
