@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from riskgrove.boosting import blocks
 from riskgrove.boosting.params import Params
 from riskgrove.plans.refresh import fit_per_group
+from riskgrove.plans.training import train_on_table
 from riskgrove.plans.tuning import cross_validate, search_learning_rate
 
 FEATURES = [f"f{place}" for place in range(40)]
@@ -58,3 +59,9 @@ def test_a_rate_search_collects_no_histogram(workspace, table, collected):
     trials = search_learning_rate(workspace, 1, table, FEATURES, "label", (0.1, 0.5), PARAMS)
     assert trials.where("is_best").first().learning_rate == 0.5
     assert max(collected) < SMALLEST_HISTOGRAM_BYTES
+
+
+def test_training_on_a_text_label_collects_no_histogram(workspace, table, collected):
+    trained = train_on_table(workspace, 1, table, "band", "bands", features=FEATURES, params=PARAMS)
+    assert trained.metrics["training_samples"] == 1_500
+    assert max(collected) < SMALLEST_HISTOGRAM_BYTES
