@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskgrove.boosting import blocks
+from riskgrove.boosting.fit import fit
 from riskgrove.boosting.params import Params
 from riskgrove.plans.refresh import fit_per_group
 from riskgrove.plans.training import train_on_table
@@ -65,3 +66,8 @@ def test_training_on_a_text_label_collects_no_histogram(workspace, table, collec
     trained = train_on_table(workspace, 1, table, "band", "bands", features=FEATURES, params=PARAMS)
     assert trained.metrics["training_samples"] == 1_500
     assert max(collected) < SMALLEST_HISTOGRAM_BYTES
+
+
+def test_a_fit_of_three_classes_collects_no_histogram(table, collected):
+    assert len(fit(table, FEATURES, "band", PARAMS).model.trees) == 6
+    assert max(collected) < SMALLEST_HISTOGRAM_BYTES
