@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from riskgrove.boosting import blocks
+from riskgrove.boosting import blocks, partials
 from riskgrove.boosting.fit import fit
 from riskgrove.boosting.params import Params
 from riskgrove.plans.refresh import fit_per_group
@@ -71,3 +71,11 @@ def test_training_on_a_text_label_collects_no_histogram(workspace, table, collec
 def test_a_fit_of_three_classes_collects_no_histogram(table, collected):
     assert len(fit(table, FEATURES, "band", PARAMS).model.trees) == 6
     assert max(collected) < SMALLEST_HISTOGRAM_BYTES
+
+
+def test_a_single_fit_gets_the_same_trees_without_collecting(table, collected, monkeypatch):
+    on_executors = fit(table, FEATURES, "label", PARAMS)
+    assert max(collected) < SMALLEST_HISTOGRAM_BYTES
+    monkeypatch.setattr(partials, "MAX_COLLECTED_BYTES", 1 << 30)
+    assert fit(table, FEATURES, "label", PARAMS) == on_executors
+    assert max(collected) > SMALLEST_HISTOGRAM_BYTES
